@@ -196,12 +196,19 @@ def counting_rows(exam: DataFrame, census: DataFrame, attributes: Iterable[str]
 
 
 def profile_measures(rows: DataFrame) -> DataFrame:
-    """Means, count and socio index per school key, from exam rows."""
+    """Means, count and socio index per school key, from exam rows.
+
+    Also keeps each subject's score sum and count (`sum_<s>`, `n_<s>`), so
+    boards, municipalities and cards roll up exact candidate-level means
+    from school rows instead of scanning exam rows again.
+    """
     return rows.groupBy(*SCHOOL_KEY).agg(
         *[F.avg(f"nota_{s}").alias(f"avg_{s}") for s in SUBJECTS],
         F.count(F.lit(1)).alias("count_inscritos"),
         F.avg("socio_row").alias("socio_index"),
         F.count("socio_row").alias("students_with_index"),
+        *[F.sum(f"nota_{s}").alias(f"sum_{s}") for s in SUBJECTS],
+        *[F.count(f"nota_{s}").alias(f"n_{s}") for s in SUBJECTS],
     )
 
 
@@ -227,15 +234,24 @@ PROFILE_COLUMNS = (
 )
 
 
-def school_profile(exam: DataFrame, census: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def school_profile(
+    exam: DataFrame,
+    census: DataFrame,
+    rows: DataFrame | None = None,
+    with_sums: bool = False,
+) -> DataFrame:
     """The school-year profile the dashboard reads: one row per current census row.
 
     Mart measures plus name, network, board and socio-economic index.
     Schools without counting candidates keep NULL measures and count.
-    `rows` lets a caller pass pre-filtered exam rows (see `exam_rows`).
+    `rows` lets a caller pass pre-filtered exam rows (see `exam_rows`);
+    `with_sums` keeps the per-subject sums and counts for roll-ups.
     """
     measures = profile_measures(rows if rows is not None else exam_rows(exam))
-    return current_schools(census).join(measures, SCHOOL_KEY, "left").select(*PROFILE_COLUMNS)
+    cols = list(PROFILE_COLUMNS)
+    if with_sums:
+        cols += [f"sum_{s}" for s in SUBJECTS] + [f"n_{s}" for s in SUBJECTS]
+    return current_schools(census).join(measures, SCHOOL_KEY, "left").select(*cols)
 
 
 def socio_index(exam: DataFrame, census: DataFrame) -> DataFrame:
