@@ -30,32 +30,45 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def _norm(v, digits):
+def _key(v):
+    """A sort key that is insensitive to float noise."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else f"{v:.4e}"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_key(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), digits) + 0.0
+        return f"{float(v):.4e}"
     return v
 
 
-def normalised(rows, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+def _close(a, b, rel) -> bool:
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    numeric = (float, int)
+    if isinstance(a, numeric) and isinstance(b, numeric) and not isinstance(a, bool) and not isinstance(b, bool):
+        if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    if hasattr(a, "__float__") and hasattr(b, "__float__") and not isinstance(a, str):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
-def assert_same_rows(df, sql: str, data_dir: str, digits: int = 6) -> None:
+def sorted_rows(rows):
+    return sorted(rows, key=lambda r: repr(tuple(_key(v) for v in r)))
+
+
+def assert_same_rows(df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
     """The Spark DataFrame and the DuckDB statement give the same rows and columns."""
     names, expected = duckdb_rows(sql, data_dir)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
-    a, b = normalised(got, digits), normalised(expected, digits)
-    if a != b:
-        missing = [r for r in b if r not in a][:5]
-        extra = [r for r in a if r not in b][:5]
-        raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")
+    a, b = sorted_rows(got), sorted_rows(expected)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ; first (spark, duckdb): {bad[:3]}")
