@@ -27,10 +27,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from boletim.functions.shipping import ship_with_tasks
+
 from boletim.functions import SUBJECTS, band_start, mean_of_present
 
 FACTORS = ("has_lab", "has_library", "has_internet", "infra_index")
 
+ship_with_tasks(__name__)
+
 
 def _score(subject: str) -> str:
     if subject not in SUBJECTS:
