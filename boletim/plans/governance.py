@@ -32,3 +32,10 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footer facts of the exam and census tables, with this library's version."""
     return quality.dataset_metadata(tables.exam(spark, data_dir), tables.census(spark, data_dir), __version__)
+
+
+def orchestrated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh over the landing tables; one row per step."""
+    from boletim.plans.refresh import refresh
+
+    return refresh(spark, data_dir)

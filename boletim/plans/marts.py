@@ -136,3 +136,43 @@ def _sample_partitions(census: DataFrame) -> tuple[list[int], list[str]]:
         for r in census.where(F.col("DIRETORIA") == board).select("CO_MUNICIPIO").distinct().collect()
     ]
     return years, municipios
+
+
+def etl_end_to_end(
+    spark: SparkSession,
+    exam_path: str,
+    census_path: str,
+    output_path: str,
+    years: Iterable[int] | None = None,
+    municipios: Iterable[str] | None = None,
+    year: int | None = None,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Exam and census CSV deliveries to the partitioned mart, for chosen years and municipalities.
+
+    Both inputs are read as text with a header; `year` stamps deliveries
+    that carry no `ano` column.  Returns the loaded partitions read back.
+    """
+    from boletim.sources.csv_files import read_csv
+
+    exam = read_csv(spark, exam_path, sep=sep, encoding=encoding)
+    census = read_csv(spark, census_path, sep=sep, encoding=encoding)
+    if year is not None:
+        exam = normalize.stamp_year(exam, year)
+        census = normalize.stamp_year(census, year)
+    else:
+        exam = exam.withColumn("ano", exam["ano"].try_cast("int"))
+        census = census.withColumn("ano", census["ano"].try_cast("int"))
+    load_school_mart(exam, census, output_path, years, municipios)
+    return read_mart(spark, output_path, years, municipios)
+
+
+def agg_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score means and candidate count per school, year and exam municipality."""
+    return marts.agg_school_year(normalize.normalize_exam(tables.exam(spark, data_dir)))
+
+
+def agg_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score means and candidate count per exam municipality and year."""
+    return marts.agg_municipality_year(normalize.normalize_exam(tables.exam(spark, data_dir)))

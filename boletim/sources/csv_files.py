@@ -30,6 +30,8 @@ def read_csv(
     """
     reader = (
         spark.read.option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", False)
@@ -75,6 +77,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
