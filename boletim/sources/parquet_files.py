@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,11 +58,48 @@ def read_partitions(
 
     The schema is always given, so partition values keep their declared
     type: a municipality `0012` stays the text `0012`.  Each filter becomes
-    a partition filter, pruned before any file is opened.
+    a partition filter.  When the filters name values of the leading
+    partition columns, only those folders are listed (a path glob), so the
+    cost of a read does not grow with the number of partitions on disk.
     """
-    df = spark.read.schema(schema).parquet(path)
-    for column, values in (filters or {}).items():
-        if values is None:
-            continue
+    filters = {k: v for k, v in (filters or {}).items() if v is not None}
+    df = _scan(spark, path, schema, filters)
+    for column, values in filters.items():
         df = df.where(F.col(column).isin(list(values)))
     return df.select(*schema.fieldNames())
+
+
+_GLOB_SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
+def _partition_glob(path: str, schema: StructType, filters: dict[str, Sequence]) -> str | None:
+    """A glob over the folders of the filtered leading partition columns, when one is safe."""
+    names = schema.fieldNames()
+    parts = []
+    for column in [c for c in names if c in filters]:
+        values = [str(v) for v in filters[column]]
+        if not values or not all(_GLOB_SAFE.match(v) for v in values):
+            break
+        parts.append(f"{column}={{{','.join(sorted(set(values)))}}}")
+    if not parts:
+        return None
+    return path.rstrip("/") + "/" + "/".join(parts)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, filters: dict[str, Sequence]) -> DataFrame:
+    glob = _partition_glob(path, schema, filters) if filters else None
+    if glob is None or not _leading(schema, filters):
+        return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(glob)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _leading(schema: StructType, filters: dict[str, Sequence]) -> bool:
+    """True when the filtered columns are the first partition folders of the layout."""
+    partition_order = [c for c in schema.fieldNames() if c in ("ano", "codigo_municipio")]
+    filtered = [c for c in partition_order if c in filters]
+    return bool(filtered) and partition_order[: len(filtered)] == filtered
