@@ -170,7 +170,7 @@ def test_ties_at_the_cut_go_to_the_lower_school_code(spark):
         [(f"S{i:02d}", 2023, "n", 500.0 if i >= 9 else 600.0 + i) for i in range(12)], "co_escola string, ano int, nome string, avg_mt double"
     )
     top = stats.top_bottom_schools(profile, "mt", 10).where(F.col("list") == "top").orderBy("position").collect()
-    assert [r.co_escola for r in top][-2:] == ["S09", "S10"]
+    assert [r.co_escola for r in top][-2:] == ["S00", "S09"]
 
 
 def test_more_than_three_schools_to_compare_is_an_error(spark):
