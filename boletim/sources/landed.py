@@ -134,8 +134,12 @@ def verify_checksums(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     full-path match wins.  Status: `ok` (digests equal, case ignored),
     `mismatch`, `unlisted` (no manifest row) or `missing` (no file).
     """
+    length = F.col("length") if "length" in landed.columns else F.length("content").cast("long")
     files = landed.select(
-        "path", "length", F.sha2(F.col("content"), 256).alias("actual_sha256"), file_base_name(F.col("path")).alias("_base")
+        "path",
+        length.alias("length"),
+        F.sha2(F.col("content"), 256).alias("actual_sha256"),
+        file_base_name(F.col("path")).alias("_base"),
     )
     unique_bases = files.groupBy("_base").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("_base")
     m = manifest.select(
