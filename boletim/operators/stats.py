@@ -425,11 +425,28 @@ def approx_score_quantiles(rows: DataFrame, subject: str = "mt", accuracy: int =
     )
 
 
-def approx_distinct_candidates(exam: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and an estimate of distinct candidates per year and exam municipality (HyperLogLog++)."""
-    return exam.groupBy("ano", "CO_MUNICIPIO_PROVA").agg(
+def approx_distinct_candidates(exam: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+    """Rows and distinct candidates per year and exam municipality.
+
+    Large groups are estimated with a HyperLogLog++ sketch, which merges
+    per-task sketches instead of shuffling candidate ids.  A sketch can be
+    off by one candidate when two ids share a register, which is a large
+    relative error for a small group, so groups estimated below
+    `exact_below` are counted exactly; that pass reads only their rows.
+    """
+    key = ["ano", "CO_MUNICIPIO_PROVA"]
+    sketched = exam.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("NU_INSCRICAO", rsd).alias("distinct_candidates"),
+        F.approx_count_distinct("NU_INSCRICAO", rsd).alias("_approx"),
+    )
+    small = sketched.where(F.col("_approx") < exact_below).select(*key)
+    exact = (
+        exam.join(small, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count_distinct("NU_INSCRICAO").alias("_exact"))
+    )
+    return sketched.join(exact, key, "left").select(
+        *key, "rows", F.coalesce("_exact", "_approx").alias("distinct_candidates")
     )
 
 
