@@ -425,28 +425,35 @@ def approx_score_quantiles(rows: DataFrame, subject: str = "mt", accuracy: int =
     )
 
 
-def approx_distinct_candidates(exam: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_candidates(
+    exam: DataFrame, rsd: float = 0.005, sketch_from: int | None = None
+) -> DataFrame:
     """Rows and distinct candidates per year and exam municipality.
 
-    Large groups are estimated with a HyperLogLog++ sketch, which merges
-    per-task sketches instead of shuffling candidate ids.  A sketch can be
-    off by one candidate when two ids share a register, which is a large
-    relative error for a small group, so groups estimated below
-    `exact_below` are counted exactly; that pass reads only their rows.
+    By default the distinct count is exact: a two-phase aggregate that
+    de-duplicates (group, id) pairs on each task and shuffles only those,
+    keyed on the id as well, so no group lands whole on one task.  With
+    `sketch_from`, groups with at least that many rows are estimated with a
+    HyperLogLog++ sketch of relative error `rsd` instead, and smaller groups
+    stay exact (a sketch can miss an id when two share a register, a large
+    relative error in a small group).  At 2% accuracy the sketch's state is
+    tens of kilobytes per group, so it pays only for very large groups.
     """
     key = ["ano", "CO_MUNICIPIO_PROVA"]
-    sketched = exam.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("NU_INSCRICAO", rsd).alias("_approx"),
-    )
-    small = sketched.where(F.col("_approx") < exact_below).select(*key)
-    exact = (
-        exam.join(small, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count_distinct("NU_INSCRICAO").alias("_exact"))
-    )
-    return sketched.join(exact, key, "left").select(
-        *key, "rows", F.coalesce("_exact", "_approx").alias("distinct_candidates")
+    ids = exam.select(*key, "NU_INSCRICAO")
+    if sketch_from is None:
+        return ids.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("NU_INSCRICAO").alias("distinct_candidates")
+        )
+    counts = ids.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    small = counts.where(F.col("rows") < sketch_from).select(*key)
+    large = counts.where(F.col("rows") >= sketch_from).select(*key)
+    exact = ids.join(small, key, "left_semi").groupBy(*key).agg(F.count_distinct("NU_INSCRICAO").alias("_d"))
+    sketched = (
+        ids.join(large, key, "left_semi").groupBy(*key).agg(F.approx_count_distinct("NU_INSCRICAO", rsd).alias("_d"))
+    )
+    return counts.join(exact.unionByName(sketched), key, "left").select(
+        *key, "rows", F.coalesce("_d", F.lit(0)).cast("long").alias("distinct_candidates")
     )
 
 

@@ -48,7 +48,7 @@ def publish_profile(spark: SparkSession, exam: DataFrame, census: DataFrame, tab
         write_partitioned(profile, path, ("ano",))
         return path
     (
-        profile.repartition("ano")
+        profile.repartition(max(1, spark.sparkContext.defaultParallelism), "ano")
         .write.mode("overwrite")
         .option("path", path)
         .option("compression", "snappy")
@@ -106,7 +106,7 @@ def build_students(spark: SparkSession, exam: DataFrame, salt: str) -> str:
     """Write the pseudonymised candidate table partitioned by year; return its path."""
     privacy.hide_secret(spark, salt)
     path = run_folder(spark, "students") + "/students"
-    write_partitioned(privacy.students_table(exam, salt), path, ("ano",))
+    write_partitioned(privacy.students_table(exam, salt), path, ("ano",), cluster=False)
     return path
 
 
@@ -167,7 +167,7 @@ def census_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     census = tables.census(spark, data_dir)
     state = merge.merge_census_releases(None, census)
     path = run_folder(spark, "census_dimension") + "/state"
-    write_partitioned(state, path, ("ano",))
+    write_partitioned(state, path, ("ano",), cluster=False)
     return merge.census_dimension(spark.read.parquet(path), census.columns)
 
 
@@ -176,7 +176,7 @@ def exam_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     exam = tables.exam(spark, data_dir)
     state = merge.merge_exam_corrections(None, exam)
     path = run_folder(spark, "exam_current") + "/state"
-    write_partitioned(state, path, ("ano",))
+    write_partitioned(state, path, ("ano",), cluster=False)
     return merge.exam_current(spark.read.parquet(path), exam.columns)
 
 

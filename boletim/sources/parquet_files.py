@@ -27,21 +27,33 @@ def write_partitioned(
     partition_by: Sequence[str] = DEFAULT_PARTITIONS,
     mode: str = "overwrite",
     compression: str = "snappy",
+    cluster: bool = True,
+    max_records_per_file: int = 5_000_000,
 ) -> list[str]:
     """Write Snappy Parquet partitioned by the given columns that exist.
 
     Overwrite is dynamic: only the partitions present in `df` are replaced,
-    so loading one year or municipality never erases the others.  Rows are
-    clustered by the partition columns first, so each partition is written
-    by few tasks instead of every task writing a small file into each.
+    so loading one year or municipality never erases the others.
+
+    `cluster` suits outputs of one row per school or school-year: rows are
+    hash-partitioned by the partition columns over the cluster's cores (an
+    explicit count, which adaptive execution keeps), so each partition
+    folder gets one file and the folders are written in parallel.  Large
+    candidate-level tables use `cluster=False`: no shuffle, each task sorts
+    its rows by the partition columns and writes one file per value it
+    holds, so a year holding a third of the rows is still written by every
+    task.  Files are capped at `max_records_per_file` rows either way.
     """
     cols = partition_columns(df, partition_by)
+    if cluster:
+        parallelism = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        df = df.repartition(parallelism, *cols)
     (
-        df.repartition(*cols)
-        .sortWithinPartitions(*cols)
+        df.sortWithinPartitions(*cols)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*cols)
         .parquet(path)
     )

@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from boletim.functions import fold_python, fold_text
@@ -59,9 +60,11 @@ def test_approximate_quartiles_are_within_rank_tolerance(spark, sf01):
             assert min(abs(rk - p * n) for rk in ranks) <= max(0.01 * n, 1), (key, p)
 
 
-def test_approximate_distinct_candidates_within_two_percent(spark, sf01):
+@pytest.mark.parametrize("sketch_from", [None, 200])
+def test_approximate_distinct_candidates_within_two_percent(spark, sf01, sketch_from):
     exam = tables.exam(spark, sf01)
-    got = {(r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.distinct_candidates) for r in stats.approx_distinct_candidates(exam).collect()}
+    result = stats.approx_distinct_candidates(exam, sketch_from=sketch_from)
+    got = {(r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.distinct_candidates) for r in result.collect()}
     exact = {
         (r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.d)
         for r in exam.groupBy("ano", "CO_MUNICIPIO_PROVA").agg(F.count("*").alias("rows"), F.count_distinct("NU_INSCRICAO").alias("d")).collect()
