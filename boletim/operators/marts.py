@@ -150,9 +150,28 @@ def latest_release(census: DataFrame, key=("CO_ENTIDADE", "ano"), order=CENSUS_T
     )
 
 
+CURRENT_SCHOOL_COLUMNS = (
+    "CO_ENTIDADE",
+    "ano",
+    "updated_at",
+    "LABORATORIO_CIENCIAS",
+    "BIBLIOTECA",
+    "INTERNET",
+    "NO_ENTIDADE",
+    "CO_MUNICIPIO",
+    "NO_MUNICIPIO",
+    "DIRETORIA",
+    "TP_DEPENDENCIA",
+)
+
+
 def current_schools(census: DataFrame) -> DataFrame:
-    """The current census, one row per school and year, with the attributes jobs use."""
-    cur = latest_release(census)
+    """The current census, one row per school and year, with the attributes jobs use.
+
+    Only the columns used here enter the latest-release aggregate, so the
+    census scan reads just those.
+    """
+    cur = latest_release(census.select(*CURRENT_SCHOOL_COLUMNS))
     return cur.select(
         F.col("CO_ENTIDADE").alias("co_escola"),
         "ano",

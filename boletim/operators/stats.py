@@ -355,14 +355,22 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
 def score_boxplot(rows: DataFrame, subject: str = "mt") -> DataFrame:
     """Box plot per school-year: interpolated quartiles, whiskers within 1.5 IQR, outliers.
 
-    `percentile` keeps one counter per distinct score, so its state is
-    bounded by the score scale, not by the size of the school.
+    Rows are first reduced to a frequency table, one row per school, year
+    and distinct score.  Its size is bounded by the score scale (scores have
+    one decimal between 0 and 1000), not by the size of a school, so a very
+    large school costs no more than a small one after the first aggregate;
+    quartiles (`percentile` with frequencies), whiskers and outliers are all
+    computed from that table.
     """
     score = _score(subject)
-    scored = rows.where(F.col(score).isNotNull()).select("co_escola", "ano", F.col(score).alias("s"))
-    q = scored.groupBy("co_escola", "ano").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("s", [0.25, 0.5, 0.75]).alias("_q"),
+    freq = (
+        rows.where(F.col(score).isNotNull())
+        .groupBy("co_escola", "ano", F.col(score).alias("s"))
+        .agg(F.count(F.lit(1)).alias("f"))
+    )
+    q = freq.groupBy("co_escola", "ano").agg(
+        F.sum("f").alias("n"),
+        F.percentile("s", [0.25, 0.5, 0.75], F.col("f")).alias("_q"),
     ).select(
         "co_escola",
         "ano",
@@ -373,31 +381,49 @@ def score_boxplot(rows: DataFrame, subject: str = "mt") -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
-    fences = scored.join(q.select("co_escola", "ano", low.alias("_lo"), high.alias("_hi")), ["co_escola", "ano"])
-    whiskers = fences.groupBy("co_escola", "ano").agg(
-        F.min(F.when(F.col("s") >= F.col("_lo"), F.col("s"))).alias("lower_whisker"),
-        F.max(F.when(F.col("s") <= F.col("_hi"), F.col("s"))).alias("upper_whisker"),
-        F.count(F.when((F.col("s") < F.col("_lo")) | (F.col("s") > F.col("_hi")), 1)).alias("outliers"),
+    fenced = freq.join(q, ["co_escola", "ano"])
+    out = fenced.groupBy("co_escola", "ano", "n", "q1", "median", "q3", "iqr").agg(
+        F.min(F.when(F.col("s") >= low, F.col("s"))).alias("lower_whisker"),
+        F.max(F.when(F.col("s") <= high, F.col("s"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((F.col("s") < low) | (F.col("s") > high), F.col("f"))), F.lit(0)).alias("outliers"),
     )
-    return q.join(whiskers, ["co_escola", "ano"]).select(
-        "co_escola", "ano", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
+    return out.select(
+        "co_escola",
+        "ano",
+        F.col("n").cast("long").alias("n"),
+        "q1",
+        "median",
+        "q3",
+        "iqr",
+        "lower_whisker",
+        "upper_whisker",
+        F.col("outliers").cast("long").alias("outliers"),
     )
 
 
 def top_bottom_schools(profile: DataFrame, subject: str = "mt", k: int = 10) -> DataFrame:
     """The k best and k worst schools per year by mean score; ties by school code.
 
-    A filtered row_number plans as a group limit, so each task keeps only
-    its k best rows per year before the shuffle.
+    One pass: both positions are numbered over the same per-year window (one
+    row per school), and each row is emitted once per list it makes.
     """
     v = _avg(subject)
     scored = profile.where(F.col(v).isNotNull()).select("ano", "co_escola", "nome", F.col(v).alias("score"))
-    lists = []
-    for name, order in (("top", F.desc("score")), ("bottom", F.asc("score"))):
-        w = Window.partitionBy("ano").orderBy(order, F.asc("co_escola"))
-        ranked = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-        lists.append(ranked.select("ano", F.lit(name).alias("list"), "position", "co_escola", "nome", "score"))
-    return lists[0].unionByName(lists[1])
+    by_year = Window.partitionBy("ano")
+    ranked = scored.select(
+        "*",
+        F.row_number().over(by_year.orderBy(F.desc("score"), F.asc("co_escola"))).alias("_top"),
+        F.row_number().over(by_year.orderBy(F.asc("score"), F.asc("co_escola"))).alias("_bottom"),
+    ).where((F.col("_top") <= k) | (F.col("_bottom") <= k))
+    lists = F.array(
+        F.struct(F.lit("top").alias("list"), F.col("_top").alias("position")),
+        F.struct(F.lit("bottom").alias("list"), F.col("_bottom").alias("position")),
+    )
+    return (
+        ranked.select("ano", "co_escola", "nome", "score", F.explode(lists).alias("l"))
+        .where(F.col("l.position") <= k)
+        .select("ano", F.col("l.list").alias("list"), F.col("l.position").alias("position"), "co_escola", "nome", "score")
+    )
 
 
 def approx_score_quantiles(rows: DataFrame, subject: str = "mt", accuracy: int = 10000) -> DataFrame:
