@@ -1,23 +1,29 @@
 """Hourly report access counts maintained from the access log as a stream.
 
-Events arriving more than `lateness` after they happened are dropped and
-kept in a side table.  Redelivered copies of an event share its log_id
-and count once.  Each micro-batch:
+Redelivered copies of an event share its log_id; the event is
+represented by its earliest-received copy, and counts only when that
+copy arrived at most `lateness` after the access.  The log arrives in
+`received_at` order, so a log_id's representative is in the first batch
+that holds it.  Each micro-batch:
 
-1. splits on-time from late rows (received_at - accessed_at <= lateness);
-2. keeps, per log_id, the earliest-received on-time copy not already in
-   the events table (an anti join that reads only the months the batch
-   touches, since copies of one event share its access time);
-3. appends those events, then recomputes the hourly counts of the
-   touched months from the events table and overwrites those months.
+1. keeps, per log_id, its earliest-received copy in the batch, unless an
+   earlier batch already represented that log_id.  Earlier
+   representatives are looked up only among those received within
+   `redelivery_days` before the batch (the events table is partitioned by
+   month of receipt), so the lookup does not grow with the history;
+2. appends the representatives to the events table, on time or late
+   (late ones are the dropped events, kept as a side table);
+3. recomputes the hourly counts of the access months it touched from the
+   on-time events and overwrites those months in the counts table.
 
 Counting distinct users per hour needs the events themselves, which a
-streaming aggregate cannot keep exactly; the events table is that exact
-state, partitioned by month so every batch touches only its own months.
+streaming aggregate cannot keep exactly; the events table is that state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +39,10 @@ def hourly_access_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def _month(col: F.Column) -> F.Column:
+    return F.date_format(col, "yyyy-MM")
+
+
 def maintain_access_counts(
     log_stream: DataFrame,
     events_path: str,
@@ -40,43 +50,63 @@ def maintain_access_counts(
     counts_path: str,
     checkpoint: str,
     lateness_seconds: int = 3600,
+    redelivery_days: int = 31,
 ) -> None:
     """Run the access-count stream over the rows available now (see module docs)."""
     spark = log_stream.sparkSession
     on_time = F.col("received_at") <= F.col("accessed_at") + F.make_dt_interval(secs=F.lit(lateness_seconds))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("month", F.date_format("accessed_at", "yyyy-MM"))
-        late = batch.where(~on_time).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_path)
-
-        w = Window.partitionBy("log_id").orderBy("received_at", "accessed_at", "report")
-        first = (
-            batch.where(on_time)
-            .withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") == 1)
-            .drop("_r")
-        )
-        months = [r.month for r in first.select("month").distinct().collect()]
-        if not months:
+        first = Window.partitionBy("log_id").orderBy("received_at", "accessed_at", "report")
+        reps = batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+        bounds = reps.agg(F.min("received_at").alias("lo")).first()
+        if bounds is None or bounds.lo is None:
             return
         if path_exists(spark, events_path):
+            since = bounds.lo - dt.timedelta(days=redelivery_days)
+            since_ts = F.lit(since.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
             seen = (
                 spark.read.parquet(events_path)
-                .where(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
+                .where(
+                    (F.col("received_month") >= since.strftime("%Y-%m"))
+                    & (F.col("received_at") >= since_ts)
+                    & (F.col("batch_id") != batch_id)
+                )
                 .select("log_id")
             )
-            first = first.join(seen, "log_id", "left_anti")
+            reps = reps.join(seen, "log_id", "left_anti")
+        reps = reps.select(
+            "*",
+            on_time.alias("on_time"),
+            _month(F.col("received_at")).alias("received_month"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
         (
-            first.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            reps.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
+            .partitionBy("received_month", "batch_id")
             .parquet(events_path)
         )
-        touched = spark.read.parquet(events_path).where(F.col("month").isin(months))
-        counts = hourly_access_counts(touched).withColumn("month", F.date_format("window_start", "yyyy-MM"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(counts_path)
+        written = spark.read.parquet(events_path).where(F.col("batch_id") == batch_id)
+        written.where(~F.col("on_time")).drop("on_time").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(late_path)
+        months = sorted(r.m for r in written.where("on_time").select(_month(F.col("accessed_at")).alias("m")).distinct().collect())
+        if not months:
+            return
+        # An on-time event is received at most `lateness` after its access, so
+        # it sits in its access month's partition or the next one; the month
+        # before is read too, for clocks that stamp receipt before access.
+        receipt = sorted({x for m in months for x in (_shift_month(m, -1), m, _shift_month(m, 1))})
+        events = (
+            spark.read.parquet(events_path)
+            .where(F.col("received_month").isin(receipt) & F.col("on_time"))
+            .where(_month(F.col("accessed_at")).isin(months))
+        )
+        counts = hourly_access_counts(events).withColumn("month", _month(F.col("window_start")))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
+            counts_path
+        )
 
     query = (
         log_stream.writeStream.foreachBatch(process)
@@ -85,3 +115,9 @@ def maintain_access_counts(
         .start()
     )
     run_available(query)
+
+
+def _shift_month(month: str, step: int) -> str:
+    year, mon = (int(x) for x in month.split("-"))
+    index = year * 12 + (mon - 1) + step
+    return f"{index // 12:04d}-{index % 12 + 1:02d}"
