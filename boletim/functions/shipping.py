@@ -3,7 +3,7 @@
 Functions handed to `mapInPandas` or `applyInPandas` run in executor
 Python processes.  Registering their module for pickling by value sends
 the code with each task, so executors need no installed copy of this
-library and always run the same version as the driver.
+library and always run the same version as the Spark driver process.
 """
 
 from __future__ import annotations

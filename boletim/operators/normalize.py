@@ -164,14 +164,21 @@ def conform_schema(df: DataFrame, target: StructType) -> DataFrame:
     with `unionByName`.
     """
     by_lower = {c.lower(): c for c in df.columns}
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in target.fields:
         src = by_lower.get(field.name.lower())
-        cols.append(_typed(F.col(src) if src else F.lit(None), field.dataType).alias(field.name))
+        if src is None:
+            col = F.lit(None).cast(field.dataType)
+        elif types[src] == field.dataType:
+            col = F.col(src)
+        else:
+            col = _typed(F.col(src), field.dataType)
+        cols.append(col.alias(field.name))
     return df.select(*cols)
 
 
 def _typed(col: Column, data_type: DataType) -> Column:
     if data_type.simpleString() == "string":
         return col.cast("string")
-    return col.cast("string").try_cast(data_type) if data_type.simpleString() != "binary" else col
+    return col.cast("string").try_cast(data_type)

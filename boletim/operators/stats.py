@@ -320,7 +320,7 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
             xty = np.array([row[f"xy_{i}"] for i in range(5)])
             coef, r2 = None, None
             if n >= 5:
-                # Unique iff X'X is non-singular; judge rank on the correlation
+                # Unique iff X'X is non-singular; test the rank on the correlation
                 # scale so the units of the regressors do not matter.
                 mean = xtx[0] / n
                 cov = xtx[1:, 1:] / n - np.outer(mean[1:], mean[1:])
