@@ -69,7 +69,7 @@ def stamp_year(df: DataFrame, year: int | None) -> DataFrame:
     if year is None:
         if "ano" not in df.columns:
             raise ValueError("no year given and the rows carry no ano column")
-        return df.withColumn("ano", F.col("ano").cast("int"))
+        return df.withColumn("ano", F.col("ano").try_cast("int"))
     return df.withColumn("ano", F.lit(int(year)).cast("int"))
 
 
