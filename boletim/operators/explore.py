@@ -185,16 +185,21 @@ def student_distribution(rows: DataFrame, co_escola: str, ano: int, width: float
     )
 
 
-def map_features(rows: DataFrame, municipalities: DataFrame, ano: int) -> DataFrame:
+def map_features(schools: DataFrame, municipalities: DataFrame, ano: int) -> DataFrame:
     """One GeoJSON Feature per municipality with its mean maths score and candidate count.
 
-    The geometry text is embedded as given, so coordinates keep their
-    exact digits; municipalities without data keep NULL scores and 0.
+    Candidate-level means are rolled up from the school rows of the year
+    (`marts.school_stats`).  The geometry text is embedded as given, so
+    coordinates keep their exact digits; municipalities without data keep
+    NULL scores and 0 candidates.
     """
     stats = (
-        rows.where(F.col("ano") == ano)
+        schools.where(F.col("ano") == ano)
         .groupBy("codigo_municipio")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(f"nota_{s}").alias(f"_{s}") for s in SUBJECTS])
+        .agg(
+            F.sum("count_inscritos").alias("_n"),
+            *[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"_{s}") for s in SUBJECTS],
+        )
     )
     base = municipalities.select(
         F.col("CO_MUNICIPIO").alias("codigo_municipio"), F.col("NO_MUNICIPIO").alias("nome"), "geometry"

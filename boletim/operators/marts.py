@@ -217,9 +217,10 @@ def counting_rows(exam: DataFrame, census: DataFrame, attributes: Iterable[str]
 def profile_measures(rows: DataFrame) -> DataFrame:
     """Means, count and socio index per school key, from exam rows.
 
-    Also keeps each subject's score sum and count (`sum_<s>`, `n_<s>`), so
-    boards, municipalities and cards roll up exact candidate-level means
-    from school rows instead of scanning exam rows again.
+    Also keeps each subject's score sum, count and sample variance
+    (`sum_<s>`, `n_<s>`, `var_<s>`), so boards, municipalities, flags and
+    cards roll up exact candidate-level means and variances from school
+    rows instead of joining every exam row to its school.
     """
     return rows.groupBy(*SCHOOL_KEY).agg(
         *[F.avg(f"nota_{s}").alias(f"avg_{s}") for s in SUBJECTS],
@@ -228,9 +229,13 @@ def profile_measures(rows: DataFrame) -> DataFrame:
         F.count("socio_row").alias("students_with_index"),
         *[F.sum(f"nota_{s}").alias(f"sum_{s}") for s in SUBJECTS],
         *[F.count(f"nota_{s}").alias(f"n_{s}") for s in SUBJECTS],
+        *[F.var_samp(f"nota_{s}").alias(f"var_{s}") for s in SUBJECTS],
     )
 
 
+ROLLUP_COLUMNS = tuple(f"{kind}_{s}" for kind in ("sum", "n", "var") for s in SUBJECTS)
+
+
 PROFILE_COLUMNS = (
     "co_escola",
     "ano",
@@ -267,12 +272,40 @@ def school_profile(
     `with_sums` keeps the per-subject sums and counts for roll-ups.
     """
     measures = profile_measures(rows if rows is not None else exam_rows(exam))
-    cols = list(PROFILE_COLUMNS)
-    if with_sums:
-        cols += [f"sum_{s}" for s in SUBJECTS] + [f"n_{s}" for s in SUBJECTS]
+    cols = list(PROFILE_COLUMNS) + (list(ROLLUP_COLUMNS) if with_sums else [])
     return current_schools(census).join(measures, SCHOOL_KEY, "left").select(*cols)
 
 
+def school_stats(exam: DataFrame, census: DataFrame) -> DataFrame:
+    """Profile rows of school-years with counting candidates, with roll-up sums and variances.
+
+    Exam rows are aggregated per (school, year, exam municipality) before
+    the join, so only one row per school-year meets the census; a school
+    holding a third of all candidates is reduced on every task first.
+    """
+    return school_profile(exam, census, with_sums=True).where(F.col("count_inscritos").isNotNull())
+
+
+def score_frequencies(exam: DataFrame, census: DataFrame, subject: str = "mt") -> DataFrame:
+    """Per counting school-year and distinct score, the number of candidates with it.
+
+    Exam rows are reduced to (school, year, municipality, score) counts
+    before the join; the table is bounded by schools times the score scale.
+    """
+    if subject not in SUBJECTS:
+        raise ValueError(f"unknown subject {subject!r}")
+    score = F.col(f"nota_{subject}")
+    freq = (
+        exam_rows(exam)
+        .where(score.isNotNull())
+        .groupBy(*SCHOOL_KEY, score.alias("s"))
+        .agg(F.count(F.lit(1)).alias("f"))
+    )
+    return freq.join(current_schools(census).select(*SCHOOL_KEY), SCHOOL_KEY, "left_semi").select(
+        "co_escola", "ano", "s", "f"
+    )
+
+
 def socio_index(exam: DataFrame, census: DataFrame) -> DataFrame:
     """Socio-economic index per school-year with at least one counting row."""
     measures = profile_measures(exam_rows(exam))

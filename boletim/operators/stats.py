@@ -1,9 +1,15 @@
 """Dashboard statistics over the school-year profile and the counting rows.
 
-Inputs are the two shapes built in `boletim.operators.marts`:
+Inputs are the shapes built in `boletim.operators.marts`:
 
 * `profile` - one row per current census school-year with its measures;
-* `rows`    - exam rows that count towards a school, with its attributes.
+* `schools` - profile rows of school-years with counting candidates, plus
+  per-subject score sums, counts and sample variances (`school_stats`);
+  candidate-level means and variances of any group of schools are rolled
+  up from these, so exam rows are aggregated before they meet the census;
+* `freq`    - counting candidates per school-year and distinct score;
+* `rows`    - exam rows joined to their school, only where a statistic
+  needs the scores themselves (approximate quantiles, one school's bins).
 
 Every statistic is an algebraic Spark aggregate (count, avg, var_samp,
 covar_samp, percentile) that is combined partially before its shuffle,
@@ -47,29 +53,56 @@ def _avg(subject: str) -> str:
     return f"avg_{subject}"
 
 
-def _sd_or_null(var: Column) -> Column:
-    return F.when(var.isNotNull(), F.sqrt(var))
-
-
 # ---------------------------------------------------------------------------
 # Means per level
 # ---------------------------------------------------------------------------
 
 
-def kpi_subject_means(rows: DataFrame) -> DataFrame:
+def per_school(rows: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """The `schools` shape from row-level scores (`nota_<s>` columns) grouped by school and year."""
+    subjects = [s for s in SUBJECTS if f"nota_{s}" in rows.columns]
+    return rows.groupBy("co_escola", "ano", *attributes).agg(
+        F.count(F.lit(1)).alias("count_inscritos"),
+        *[F.sum(f"nota_{s}").alias(f"sum_{s}") for s in subjects],
+        *[F.count(f"nota_{s}").alias(f"n_{s}") for s in subjects],
+        *[F.var_samp(f"nota_{s}").alias(f"var_{s}") for s in subjects],
+    )
+
+
+def _pooled(subject: str, condition: Column | None = None) -> tuple[Column, Column, Column]:
+    """Aggregates (count, mean, sample variance) of the candidates of a group of schools.
+
+    Combines per-school counts, sums and variances exactly: the pooled sum
+    of squared deviations is the within-school part plus the between-school
+    part, sum(M2_i) + sum(sum_i^2 / n_i) - S^2 / N.
+    """
+    _score(subject)
+    n, total, var = F.col(f"n_{subject}"), F.col(f"sum_{subject}"), F.col(f"var_{subject}")
+    keep = (n > 0) if condition is None else (condition & (n > 0))
+    big_n = F.sum(F.when(keep, n))
+    big_s = F.sum(F.when(keep, total))
+    within = F.sum(F.when(keep, F.coalesce(var * (n - 1), F.lit(0.0))))
+    between = F.sum(F.when(keep, total * total / n))
+    mean = F.try_divide(big_s, big_n)
+    m2 = within + between - F.try_divide(big_s * big_s, big_n)
+    variance = F.try_divide(F.greatest(m2, F.lit(0.0)), big_n - 1)
+    return F.coalesce(big_n, F.lit(0)).cast("long"), mean, variance
+
+
+def kpi_subject_means(schools: DataFrame) -> DataFrame:
     """Mean score per subject and year: overall, per board and per municipality.
 
-    One grouping-sets aggregate: a single shuffle computes all three levels.
-    `rows` needs `diretoria`.
+    Candidate-level means rolled up from school sums in one grouping-sets
+    aggregate: a single shuffle of school rows computes all three levels.
     """
-    agg = rows.groupingSets(
+    agg = schools.groupingSets(
         [["ano"], ["ano", "diretoria"], ["ano", "codigo_municipio"]],
         "ano",
         "diretoria",
         "codigo_municipio",
     ).agg(
-        *[F.avg(f"nota_{s}").alias(f"avg_{s}") for s in SUBJECTS],
-        F.count(F.lit(1)).alias("candidates"),
+        *[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"avg_{s}") for s in SUBJECTS],
+        F.sum("count_inscritos").cast("long").alias("candidates"),
         F.grouping_id().alias("_gid"),
     )
     level = (
@@ -86,7 +119,7 @@ def kpi_subject_means(rows: DataFrame) -> DataFrame:
 
 
 def kpi_yoy_delta(
-    rows: DataFrame,
+    schools: DataFrame,
     subject: str = "mt",
     by: str | None = None,
     years: Sequence[int] | None = None,
@@ -98,8 +131,11 @@ def kpi_yoy_delta(
     """
     if by not in (None, "diretoria", "codigo_municipio", "co_escola"):
         raise ValueError(f"cannot group by {by!r}")
+    _score(subject)
     group = F.col(by).cast("string") if by else F.lit(None).cast("string")
-    means = rows.groupBy(group.alias("group_code"), "ano").agg(F.avg(_score(subject)).alias("mean"))
+    means = schools.groupBy(group.alias("group_code"), "ano").agg(
+        F.try_divide(F.sum(f"sum_{subject}"), F.sum(f"n_{subject}")).alias("mean")
+    )
     w = Window.partitionBy("group_code").orderBy("ano")
     prev_mean = F.lag("mean").over(w)
     prev_ano = F.lag("ano").over(w)
@@ -114,28 +150,29 @@ def kpi_yoy_delta(
     return out
 
 
-def kpi_lab_effect(rows: DataFrame, subject: str = "mt", flag: str = "has_lab") -> DataFrame:
+def kpi_lab_effect(schools: DataFrame, subject: str = "mt", flag: str = "has_lab") -> DataFrame:
     """Score gap between candidates of schools with and without a facility, and Cohen's d.
 
-    The effect size divides the gap by the pooled sample standard
-    deviation; NULL when a side has fewer than two scores or no spread.
+    Both sides are pooled from school counts, sums and variances.  The
+    effect size divides the gap by the pooled sample standard deviation;
+    NULL when a side has fewer than two scores or no spread.
     """
     if flag not in ("has_lab", "has_library", "has_internet"):
         raise ValueError(f"unknown flag {flag!r}")
-    score = F.col(_score(subject))
-    on, off = F.when(F.col(flag) == 1, score), F.when(F.col(flag) == 0, score)
-    stats = rows.groupBy("ano").agg(
-        F.count(on).alias("n_with"),
-        F.count(off).alias("n_without"),
-        F.avg(on).alias("mean_with"),
-        F.avg(off).alias("mean_without"),
-        F.var_samp(on).alias("_v1"),
-        F.var_samp(off).alias("_v0"),
-    )
-    n1, n0 = F.col("n_with"), F.col("n_without")
-    pooled = F.sqrt(F.try_divide((n1 - 1) * F.col("_v1") + (n0 - 1) * F.col("_v0"), n1 + n0 - 2))
+    n1, m1, v1 = _pooled(subject, F.col(flag) == 1)
+    n0, m0, v0 = _pooled(subject, F.col(flag) == 0)
+    stats = schools.groupBy("ano").agg(
+        n1.alias("n_with"),
+        n0.alias("n_without"),
+        m1.alias("mean_with"),
+        m0.alias("mean_without"),
+        v1.alias("_v1"),
+        v0.alias("_v0"),
+    )
+    a, b = F.col("n_with"), F.col("n_without")
+    pooled = F.sqrt(F.try_divide((a - 1) * F.col("_v1") + (b - 1) * F.col("_v0"), a + b - 2))
     gap = F.col("mean_with") - F.col("mean_without")
-    d = F.when((n1 >= 2) & (n0 >= 2) & (pooled > 0), F.try_divide(gap, pooled))
+    d = F.when((a >= 2) & (b >= 2) & (pooled > 0), F.try_divide(gap, pooled))
     return stats.select(
         "ano", "n_with", "n_without", "mean_with", "mean_without", gap.alias("gap"), d.alias("cohen_d")
     )
@@ -154,20 +191,16 @@ def kpi_socio(profile: DataFrame) -> DataFrame:
     )
 
 
-def school_score_spread(rows: DataFrame, subject: str = "mt") -> DataFrame:
-    """Per school-year: number of scores and their sample standard deviation."""
-    score = F.col(_score(subject))
-    return rows.groupBy("co_escola", "ano").agg(
-        F.count(score).alias("n"), F.stddev_samp(score).alias("sd")
-    )
+def kpi_intra_school(schools: DataFrame, subject: str = "mt") -> DataFrame:
+    """Mean over schools of the within-school score standard deviation, per year.
 
-
-def kpi_intra_school(rows: DataFrame, subject: str = "mt") -> DataFrame:
-    """Mean over schools of the within-school score standard deviation, per year."""
-    spread = school_score_spread(rows, subject).where(F.col("n") >= 2)
-    return spread.groupBy("ano").agg(
-        F.count(F.lit(1)).alias("schools"), F.avg("sd").alias("mean_sd")
-    )
+    Each school's deviation comes from its own sample variance, computed
+    while its exam rows were aggregated; schools with fewer than two scores
+    drop out.
+    """
+    _score(subject)
+    spread = schools.where(F.col(f"n_{subject}") >= 2).select("ano", F.sqrt(f"var_{subject}").alias("sd"))
+    return spread.groupBy("ano").agg(F.count(F.lit(1)).alias("schools"), F.avg("sd").alias("mean_sd"))
 
 
 def kpi_inter_school(profile: DataFrame, subject: str = "mt") -> DataFrame:
@@ -352,22 +385,16 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
 # ---------------------------------------------------------------------------
 
 
-def score_boxplot(rows: DataFrame, subject: str = "mt") -> DataFrame:
+def score_boxplot(freq: DataFrame) -> DataFrame:
     """Box plot per school-year: interpolated quartiles, whiskers within 1.5 IQR, outliers.
 
-    Rows are first reduced to a frequency table, one row per school, year
-    and distinct score.  Its size is bounded by the score scale (scores have
-    one decimal between 0 and 1000), not by the size of a school, so a very
-    large school costs no more than a small one after the first aggregate;
-    quartiles (`percentile` with frequencies), whiskers and outliers are all
-    computed from that table.
+    `freq` holds, per school-year and distinct score `s`, its number of
+    candidates `f` (see `marts.score_frequencies`).  Its size is bounded by
+    the score scale (one decimal between 0 and 1000), not by the size of a
+    school, so a very large school costs no more than a small one; the
+    quartiles (`percentile` with frequencies), whiskers and outliers are
+    all computed from it.
     """
-    score = _score(subject)
-    freq = (
-        rows.where(F.col(score).isNotNull())
-        .groupBy("co_escola", "ano", F.col(score).alias("s"))
-        .agg(F.count(F.lit(1)).alias("f"))
-    )
     q = freq.groupBy("co_escola", "ano").agg(
         F.sum("f").alias("n"),
         F.percentile("s", [0.25, 0.5, 0.75], F.col("f")).alias("_q"),
@@ -516,15 +543,17 @@ def maths_decline_low_infra(profile: DataFrame, low: int = 1, z: float = -0.8) -
     )
 
 
-def _gap(rows: DataFrame, condition: Column, name: str) -> DataFrame:
-    score = F.col("nota_mt")
-    return rows.groupBy("ano").agg(
-        (F.avg(F.when(condition, score)) - F.avg(F.when(~condition, score))).alias(name)
-    )
+def _gap(schools: DataFrame, condition: Column, name: str) -> DataFrame:
+    _, mean_in, _ = _pooled("mt", condition)
+    _, mean_out, _ = _pooled("mt", ~condition)
+    return schools.groupBy("ano").agg((mean_in - mean_out).alias(name))
+
 
+def automatic_insights(profile: DataFrame, schools: DataFrame, low: int = 1, z: float = -0.8) -> DataFrame:
+    """Storytelling findings per year: maths falls at low-infrastructure schools and two gaps.
 
-def automatic_insights(profile: DataFrame, rows: DataFrame, low: int = 1, z: float = -0.8) -> DataFrame:
-    """Storytelling findings per year: maths falls at low-infrastructure schools and two gaps."""
+    The gaps compare candidate-level maths means, rolled up from `schools`.
+    """
     years = profile.select("ano").distinct()
     with_prev = years.join(years.select((F.col("ano") + 1).alias("ano")), "ano")
     flagged = maths_decline_low_infra(profile, low, z).groupBy("ano").agg(
@@ -546,8 +575,8 @@ def automatic_insights(profile: DataFrame, rows: DataFrame, low: int = 1, z: flo
         ),
     )
     gaps = (
-        _gap(rows, F.col("infra_index") <= low, "low_infra_gap")
-        .join(_gap(rows, F.col("has_lab") == 1, "lab_gap"), "ano", "full")
+        _gap(schools, F.col("infra_index") <= low, "low_infra_gap")
+        .join(_gap(schools, F.col("has_lab") == 1, "lab_gap"), "ano", "full")
         .join(years, "ano", "right")
     )
     low_gap = gaps.select(
@@ -625,41 +654,33 @@ def prioritize_interventions(profile: DataFrame, ano: int | None = None, k: int
 
 
 def kpi_cards(
-    profile: DataFrame,
-    rows: DataFrame,
+    schools: DataFrame,
     ano: int,
     rede: str | None = None,
     diretoria: str | None = None,
 ) -> DataFrame:
-    """The four headline cards for one year and filter, as one row."""
-
-    def keep(df: DataFrame) -> DataFrame:
-        if rede is not None:
-            df = df.where(F.col("rede") == rede)
-        if diretoria is not None:
-            df = df.where(F.col("diretoria") == diretoria)
-        return df.where(F.col("ano").isin(ano, ano - 1))
-
-    r = keep(rows)
-    p = keep(profile)
-    mt = F.col("nota_mt")
-    by_year = r.groupBy("ano").agg(
-        F.avg(mt).alias("mean_mt"),
-        (F.avg(F.when(F.col("has_lab") == 1, mt)) - F.avg(F.when(F.col("has_lab") == 0, mt))).alias("lab_gap"),
+    """The four headline cards for one year and filter, as one row.
+
+    Every card is rolled up from the school rows of `ano` and `ano - 1`
+    that match the filters in their own year.
+    """
+    s = schools.where(F.col("ano").isin(ano, ano - 1))
+    if rede is not None:
+        s = s.where(F.col("rede") == rede)
+    if diretoria is not None:
+        s = s.where(F.col("diretoria") == diretoria)
+    _, mean_mt, _ = _pooled("mt")
+    _, with_lab, _ = _pooled("mt", F.col("has_lab") == 1)
+    _, without_lab, _ = _pooled("mt", F.col("has_lab") == 0)
+    by_year = s.groupBy("ano").agg(
+        mean_mt.alias("mean_mt"),
+        (with_lab - without_lab).alias("lab_gap"),
+        F.avg("socio_index").alias("mean_socio"),
+        F.avg(F.when(F.col("n_mt") >= 2, F.sqrt("var_mt"))).alias("intra_sd"),
     )
     prev = by_year.select((F.col("ano") + 1).alias("ano"), F.col("mean_mt").alias("_prev"))
-    socio = p.groupBy("ano").agg(F.avg("socio_index").alias("mean_socio"))
-    intra = kpi_intra_school(r, "mt").select("ano", F.col("mean_sd").alias("intra_sd"))
-    years = p.select("ano").union(r.select("ano")).distinct().where(F.col("ano") == ano)
-    target = years.unionByName(
-        profile.sparkSession.range(1).select(F.lit(ano).cast(profile.schema["ano"].dataType).alias("ano"))
-    ).distinct()
-    out = (
-        target.join(by_year, "ano", "left")
-        .join(prev, "ano", "left")
-        .join(socio, "ano", "left")
-        .join(intra, "ano", "left")
-    )
+    target = schools.sparkSession.range(1).select(F.lit(ano).cast(schools.schema["ano"].dataType).alias("ano"))
+    out = target.join(by_year, "ano", "left").join(prev, "ano", "left")
     return out.select(
         "ano",
         "mean_mt",

@@ -30,6 +30,11 @@ def _rows(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     return marts.counting_rows(exam, census, attributes)
 
 
+def _schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    exam, census = _exam_census(spark, data_dir)
+    return marts.school_stats(exam, census)
+
+
 def latest_year(census: DataFrame) -> int:
     """The latest census year."""
     return census.agg(F.max("ano")).first()[0]
@@ -51,17 +56,17 @@ def busiest_school(spark: SparkSession, data_dir: str) -> tuple[str, int]:
 
 def kpi_subject_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per subject and year, overall, per board and per municipality."""
-    return stats.kpi_subject_means(_rows(spark, data_dir, "diretoria"))
+    return stats.kpi_subject_means(_schools(spark, data_dir))
 
 
 def kpi_yoy_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall maths mean per year and its change on the previous year."""
-    return stats.kpi_yoy_delta(_rows(spark, data_dir), "mt", None)
+    return stats.kpi_yoy_delta(_schools(spark, data_dir), "mt", None)
 
 
 def kpi_lab_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maths gap between candidates of schools with and without a laboratory, with Cohen's d."""
-    return stats.kpi_lab_effect(_rows(spark, data_dir, "has_lab", "has_library", "has_internet"))
+    return stats.kpi_lab_effect(_schools(spark, data_dir))
 
 
 def kpi_socio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def kpi_socio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_intra_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean within-school standard deviation of maths scores per year."""
-    return stats.kpi_intra_school(_rows(spark, data_dir))
+    return stats.kpi_intra_school(_schools(spark, data_dir))
 
 
 def kpi_inter_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +87,7 @@ def kpi_inter_school(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards for the latest year, unfiltered."""
     exam, census = _exam_census(spark, data_dir)
-    rows = marts.counting_rows(exam, census, ("rede", "diretoria", "has_lab"))
-    return stats.kpi_cards(marts.school_profile(exam, census), rows, latest_year(census))
+    return stats.kpi_cards(marts.school_stats(exam, census), latest_year(census))
 
 
 # ---------------------------------------------------------------------------
@@ -108,7 +112,8 @@ def infra_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maths box plot figures per school and year."""
-    return stats.score_boxplot(_rows(spark, data_dir))
+    exam, census = _exam_census(spark, data_dir)
+    return stats.score_boxplot(marts.score_frequencies(exam, census, "mt"))
 
 
 def top_bottom_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +139,7 @@ def maths_decline_low_infra(spark: SparkSession, data_dir: str) -> DataFrame:
 def automatic_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly storytelling findings."""
     exam, census = _exam_census(spark, data_dir)
-    rows = marts.counting_rows(exam, census, ("infra_index", "has_lab"))
-    return stats.automatic_insights(marts.school_profile(exam, census), rows)
+    return stats.automatic_insights(marts.school_profile(exam, census), marts.school_stats(exam, census))
 
 
 def prioritize_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +208,8 @@ def school_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal map layer of the latest year."""
     exam, census = _exam_census(spark, data_dir)
-    rows = marts.counting_rows(exam, census)
-    return explore.map_features(rows, tables.municipalities(spark, data_dir), latest_year(census))
+    schools = marts.school_stats(exam, census)
+    return explore.map_features(schools, tables.municipalities(spark, data_dir), latest_year(census))
 
 
 DEMO_FILTERS = {

@@ -148,15 +148,16 @@ def test_header_order_differing_from_schema_is_an_error(spark):
 
 def test_gap_between_years_gives_null_change(spark):
     rows = spark.createDataFrame([("A", 2020, 500.0), ("A", 2022, 520.0), ("A", 2023, 530.0)], "co_escola string, ano int, nota_mt double")
-    got = {r.ano: (r.prev_mean, r.delta) for r in stats.kpi_yoy_delta(rows, "mt", "co_escola").collect()}
+    got = {r.ano: (r.prev_mean, r.delta) for r in stats.kpi_yoy_delta(stats.per_school(rows), "mt", "co_escola").collect()}
     assert got == {2020: (None, None), 2022: (None, None), 2023: (520.0, 10.0)}
 
 
 def test_constant_flag_and_single_scores_give_null_statistics(spark):
     rows = spark.createDataFrame([("A", 2023, 500.0, 1), ("B", 2023, 600.0, 1)], "co_escola string, ano int, nota_mt double, has_lab int")
-    effect = stats.kpi_lab_effect(rows).first()
+    schools = stats.per_school(rows, ["has_lab"])
+    effect = stats.kpi_lab_effect(schools).first()
     assert effect.n_without == 0 and effect.cohen_d is None and effect.gap is None
-    assert stats.kpi_intra_school(rows).count() == 0
+    assert stats.kpi_intra_school(schools).count() == 0
     profile = spark.createDataFrame(
         [("A", 2023, 1, 1, 1, 3, 500.0, 500.0, 500.0, 500.0, 500.0, 0.5)],
         "co_escola string, ano int, has_lab int, has_library int, has_internet int, infra_index int, avg_mt double, avg_cn double, avg_ch double, avg_lc double, avg_redacao double, socio_index double",

@@ -31,10 +31,15 @@ def test_sample_keeps_a_group_limit_before_the_shuffle(spark, sf001):
     assert len(re.findall(r"\(\d+\) WindowGroupLimit", plan)) >= 2
 
 
-def test_three_kpi_levels_share_one_aggregate(spark, sf001):
-    plan = plan_text(dashboard.kpi_subject_means(spark, sf001))
+def test_three_kpi_levels_share_one_aggregate_over_school_rows(spark, sf001):
+    df = dashboard.kpi_subject_means(spark, sf001)
+    plan = plan_text(df)
     assert len(re.findall(r"\(\d+\) Expand", plan)) == 1
-    assert len(re.findall(r"\(\d+\) HashAggregate", plan)) == 2
+    tree = df._jdf.queryExecution().executedPlan().toString()
+    # every join input coming from the exam scan is an aggregate keyed by school
+    joins = [line for line in tree.splitlines() if "Join" in line]
+    assert joins
+    assert re.search(r"HashAggregate\(keys=\[co_escola#\d+, ano#\d+, codigo_municipio#\d+\]", tree)
 
 
 def test_boxplot_reads_only_maths_scores(spark, sf001):

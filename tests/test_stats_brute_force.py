@@ -115,3 +115,25 @@ def test_search_finds_accented_names_from_plain_text(spark, sf01):
     for h in hits:
         by_type[h.entity_type].append(h.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_type.values())
+
+
+def test_rolled_up_statistics_equal_row_level_ones(spark, sf01):
+    """Pooling school sums and variances gives the candidate-level figures."""
+    exam, census = tables.exam(spark, sf01), tables.census(spark, sf01)
+    rows = marts.counting_rows(exam, census, ("has_lab", "diretoria", "infra_index"))
+    pooled = {r.ano: r for r in stats.kpi_lab_effect(marts.school_stats(exam, census)).collect()}
+    direct = {
+        r.ano: r
+        for r in rows.groupBy("ano").agg(
+            F.count(F.when(F.col("has_lab") == 1, F.col("nota_mt"))).alias("n1"),
+            F.avg(F.when(F.col("has_lab") == 1, F.col("nota_mt"))).alias("m1"),
+            F.var_samp(F.when(F.col("has_lab") == 1, F.col("nota_mt"))).alias("v1"),
+            F.var_samp(F.when(F.col("has_lab") == 0, F.col("nota_mt"))).alias("v0"),
+            F.count(F.when(F.col("has_lab") == 0, F.col("nota_mt"))).alias("n0"),
+        ).collect()
+    }
+    for ano, d in direct.items():
+        p = pooled[ano]
+        assert p.n_with == d.n1 and math.isclose(p.mean_with, d.m1, rel_tol=1e-12)
+        pooled_sd = math.sqrt(((d.n1 - 1) * d.v1 + (d.n0 - 1) * d.v0) / (d.n1 + d.n0 - 2))
+        assert math.isclose(p.cohen_d, (p.mean_with - p.mean_without) / pooled_sd, rel_tol=1e-9)
