@@ -177,3 +177,19 @@ def test_ties_at_the_cut_go_to_the_lower_school_code(spark):
 def test_more_than_three_schools_to_compare_is_an_error(spark):
     with pytest.raises(ValueError):
         explore.compare_schools(spark.createDataFrame([], "co_escola string, ano int"), ["a", "b", "c", "d"])
+
+
+def test_min_count_hides_measures_of_small_schools(spark):
+    profile = spark.createDataFrame(
+        [("A", 2023, "a", "1", 500.0, 1, 0.5, 2), ("B", 2023, "b", "1", 600.0, 30, 0.4, 1), ("C", 2023, "c", "1", None, None, None, 0)],
+        "co_escola string, ano int, nome string, codigo_municipio string, avg_mt double, count_inscritos long, socio_index double, infra_index int",
+    )
+    for s in ("cn", "ch", "lc", "redacao"):
+        profile = profile.withColumn(f"avg_{s}", F.col("avg_mt"))
+    got = {r.co_escola: (r.avg_mt, r.socio_index, r.count_inscritos) for r in explore.school_aggregates(profile, 2023, "1", min_count=5).collect()}
+    assert got == {"A": (None, None, 1), "B": (600.0, 0.4, 30), "C": (None, None, None)}
+    rows = spark.createDataFrame([("A", 2023, 510.0), ("A", 2023, 520.0), ("A", 2023, 900.0)], "co_escola string, ano int, nota_mt double")
+    for s in ("cn", "ch", "lc", "redacao"):
+        rows = rows.withColumn(f"nota_{s}", F.lit(None).cast("double"))
+    bins = [(r.subject, r.bin_start, r.students) for r in explore.student_distribution(rows, "A", 2023, 50, min_count=2).collect()]
+    assert bins == [("mt", 500.0, 2)]
