@@ -72,3 +72,15 @@ def test_incremental_ingest_resumes_and_stages_each_file_once(spark):
         ("landing/exam/2021/b.csv", 2021, 2, "4", "610"),
     ]
     assert [r.path for r in spark.read.parquet(f"{out}/bad").collect()] == ["landing/exam/2020/bad.zip"]
+
+
+def test_refresh_runs_every_step_and_writes_the_mart(spark, sf001):
+    from boletim.plans.refresh import refresh
+
+    steps = {r.step: r for r in refresh(spark, sf001).collect()}
+    assert steps["quality_gate"].status == "passed"
+    for step in ("stage_landed_files", "apply_corrections", "school_mart", "students", "profile", "report_sample"):
+        assert step in steps and steps[step].rows > 0
+    students = spark.read.parquet(steps["students"].path)
+    assert "NU_INSCRICAO" not in students.columns
+    assert steps["school_mart"].rows == tables.census(spark, sf001).select("CO_ENTIDADE", "ano").distinct().count()
