@@ -44,8 +44,8 @@ def busiest_school(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     """The school with most counting candidates in the latest year (ties: lowest code)."""
     exam, census = _exam_census(spark, data_dir)
     ano = latest_year(census)
-    rows = marts.counting_rows(exam.where(F.col("ano") == ano), census.where(F.col("ano") == ano))
-    top = rows.groupBy("co_escola").count().orderBy(F.desc("count"), "co_escola").first()
+    schools = marts.school_stats(exam.where(F.col("ano") == ano), census.where(F.col("ano") == ano))
+    top = schools.orderBy(F.desc("count_inscritos"), "co_escola").select("co_escola").first()
     return top["co_escola"], ano
 
 
@@ -144,7 +144,8 @@ def automatic_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prioritize_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five schools with the best expected maths gain in the latest year."""
-    return stats.prioritize_interventions(_profile(spark, data_dir))
+    exam, census = _exam_census(spark, data_dir)
+    return stats.prioritize_interventions(marts.school_profile(exam, census), latest_year(census))
 
 
 def board_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -307,7 +307,8 @@ def export_plan(plan: DataFrame, path: str) -> DataFrame:
 def intervention_plan_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest year's intervention plan as CSV and return it read back."""
     exam, census = tables.exam(spark, data_dir), tables.census(spark, data_dir)
-    plan = stats.prioritize_interventions(marts.school_profile(exam, census)).select(*PLAN_SCHEMA.fieldNames())
+    ano = census.agg(F.max("ano")).first()[0]
+    plan = stats.prioritize_interventions(marts.school_profile(exam, census), ano).select(*PLAN_SCHEMA.fieldNames())
     return export_plan(plan, run_folder(spark, "exports") + "/intervention_plan")
 
 
