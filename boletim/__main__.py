@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boletim.plans import dashboard, governance, ingest, marts, publish, streams
 
@@ -28,7 +28,8 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "data_dir"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if code is not None and code.co_varnames[:2] == ("spark", "data_dir") and returns in ("DataFrame", DataFrame):
                     found[name] = fn
     return found
 
