@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boletim.sources.storage import path_exists
+
 DEFAULT_PARTITIONS = ("ano", "codigo_municipio")
 
 
@@ -45,13 +47,16 @@ def write_partitioned(
     task.  Files are capped at `max_records_per_file` rows either way.
     """
     cols = partition_columns(df, partition_by)
+    spark = df.sparkSession
     if cluster:
-        parallelism = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        df = df.repartition(parallelism, *cols)
+        df = df.repartition(max(1, spark.sparkContext.defaultParallelism), *cols)
+    # Into a new folder, replacing nothing, files are committed in place
+    # instead of being staged and moved partition by partition.
+    overwrite = "dynamic" if mode != "overwrite" or path_exists(spark, path) else "static"
     (
         df.sortWithinPartitions(*cols)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite)
         .option("compression", compression)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*cols)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from boletim.sources.storage import path_exists
+
+__all__ = ["binary_file_stream", "path_exists", "run_available", "table_stream"]
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing table read as a stream of newly arriving Parquet files.
@@ -37,10 +41,3 @@ def run_available(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on the file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
