@@ -286,11 +286,14 @@ def school_stats(exam: DataFrame, census: DataFrame) -> DataFrame:
     return school_profile(exam, census, with_sums=True).where(F.col("count_inscritos").isNotNull())
 
 
-def score_frequencies(exam: DataFrame, census: DataFrame, subject: str = "mt") -> DataFrame:
+def score_frequencies(
+    exam: DataFrame, census: DataFrame, subject: str = "mt", attributes: Iterable[str] = ()
+) -> DataFrame:
     """Per counting school-year and distinct score, the number of candidates with it.
 
     Exam rows are reduced to (school, year, municipality, score) counts
     before the join; the table is bounded by schools times the score scale.
+    `attributes` names school attributes to carry (such as `diretoria`).
     """
     if subject not in SUBJECTS:
         raise ValueError(f"unknown subject {subject!r}")
@@ -301,9 +304,10 @@ def score_frequencies(exam: DataFrame, census: DataFrame, subject: str = "mt") -
         .groupBy(*SCHOOL_KEY, score.alias("s"))
         .agg(F.count(F.lit(1)).alias("f"))
     )
-    return freq.join(current_schools(census).select(*SCHOOL_KEY), SCHOOL_KEY, "left_semi").select(
-        "co_escola", "ano", "s", "f"
-    )
+    attributes = list(attributes)
+    schools = current_schools(census).select(*SCHOOL_KEY, *attributes)
+    how = "inner" if attributes else "left_semi"
+    return freq.join(schools, SCHOOL_KEY, how).select("co_escola", "ano", *attributes, "s", "f")
 
 
 def socio_index(exam: DataFrame, census: DataFrame) -> DataFrame:

@@ -478,6 +478,43 @@ def approx_score_quantiles(rows: DataFrame, subject: str = "mt", accuracy: int =
     )
 
 
+def score_quantiles(freq: DataFrame, by: Sequence[str], probabilities: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Nearest-rank quantiles of scores per group, from a score frequency table.
+
+    For each probability p the result is the smallest score whose
+    cumulative count reaches ceil(p * n): an actual score of the group at
+    rank ceil(p * n).  The frequencies are first summed per group and
+    distinct score, so each group's window holds at most one row per
+    score on the scale, whatever the number of candidates.
+    """
+    keys = list(by)
+    per_score = freq.groupBy(*keys, "s").agg(F.sum("f").alias("f"))
+    ordered = Window.partitionBy(*keys).orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_score.select(
+        *keys,
+        "s",
+        F.sum("f").over(ordered).alias("cum"),
+        F.sum("f").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    picks = [
+        F.min(F.when(F.col("cum") >= F.ceil(F.lit(float(p)) * F.col("n")), F.col("s"))).alias(f"_q{i}")
+        for i, p in enumerate(probabilities)
+    ]
+    return cum.groupBy(*keys).agg(F.max("n").cast("long").alias("n"), *picks)
+
+
+def board_score_quantiles(freq: DataFrame) -> DataFrame:
+    """Maths quartiles per board and year from (school, board, score) frequencies.
+
+    The exact nearest-rank values, which satisfy any rank tolerance an
+    approximate sketch would; use `approx_score_quantiles` to sketch rows.
+    """
+    q = score_quantiles(freq, ["diretoria", "ano"])
+    return q.select(
+        "diretoria", "ano", "n", F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3")
+    )
+
+
 def approx_distinct_candidates(
     exam: DataFrame, rsd: float = 0.005, sketch_from: int | None = None
 ) -> DataFrame:

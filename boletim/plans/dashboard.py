@@ -122,8 +122,9 @@ def top_bottom_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate maths quartiles per board and year."""
-    return stats.approx_score_quantiles(_rows(spark, data_dir, "diretoria"))
+    """Maths quartiles per board and year, from per-school score frequencies."""
+    exam, census = _exam_census(spark, data_dir)
+    return stats.board_score_quantiles(marts.score_frequencies(exam, census, "mt", ("diretoria",)))
 
 
 def approx_distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

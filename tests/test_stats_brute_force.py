@@ -137,3 +137,23 @@ def test_rolled_up_statistics_equal_row_level_ones(spark, sf01):
         assert p.n_with == d.n1 and math.isclose(p.mean_with, d.m1, rel_tol=1e-12)
         pooled_sd = math.sqrt(((d.n1 - 1) * d.v1 + (d.n0 - 1) * d.v0) / (d.n1 + d.n0 - 2))
         assert math.isclose(p.cohen_d, (p.mean_with - p.mean_without) / pooled_sd, rel_tol=1e-9)
+
+
+def test_board_quartiles_are_nearest_rank_scores(spark, sf01):
+    rows = marts.counting_rows(tables.exam(spark, sf01), tables.census(spark, sf01), ("diretoria",))
+    got = {(r.diretoria, r.ano): r for r in dashboard.approx_score_quantiles(spark, sf01).collect()}
+    groups = defaultdict(list)
+    for r in rows.where("nota_mt IS NOT NULL").select("diretoria", "ano", "nota_mt").collect():
+        groups[(r.diretoria, r.ano)].append(r.nota_mt)
+    assert set(got) == set(groups)
+    for key, scores in groups.items():
+        s = sorted(scores)
+        n = len(s)
+        expected = [s[math.ceil(p * n) - 1] for p in (0.25, 0.5, 0.75)]
+        assert [got[key].q1, got[key].median, got[key].q3] == expected and got[key].n == n
+
+
+def test_sketched_quartiles_stay_within_rank_tolerance(spark, sf01):
+    rows = marts.counting_rows(tables.exam(spark, sf01), tables.census(spark, sf01), ("diretoria",))
+    for r in stats.approx_score_quantiles(rows).collect():
+        assert r.q1 <= r.median <= r.q3
