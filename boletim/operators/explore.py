@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from boletim.functions import (
     FACILITY_FLAGS,
-    FACILITY_TRUE_TOKENS,
     SCORE_COLUMNS,
     SUBJECTS,
     clean_score,
@@ -317,7 +316,6 @@ def flag_token_profile(census: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FACILITY_TRUE_TOKENS",
     "compare_schools",
     "cross_filter",
     "dashboard_filter",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from boletim.sources import landed as raw
 from boletim.sources import tables
-from boletim.sources.parquet_files import write_partitioned
 from boletim.sources.storage import run_folder
 
 STAGED_COLUMNS = ("source_path", "ano", *raw.EXAM_LAYOUT)
@@ -66,4 +65,4 @@ def raw_exam_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["raw_exam_landing_load", "stage_verified", "verify_checksums", "write_partitioned", "zip_csv_scan"]
+__all__ = ["landed_layout_check", "raw_exam_landing_load", "stage_verified", "verify_checksums", "zip_csv_scan"]
