@@ -389,39 +389,46 @@ def score_boxplot(freq: DataFrame) -> DataFrame:
     """Box plot per school-year: interpolated quartiles, whiskers within 1.5 IQR, outliers.
 
     `freq` holds, per school-year and distinct score `s`, its number of
-    candidates `f` (see `marts.score_frequencies`).  Its size is bounded by
-    the score scale (one decimal between 0 and 1000), not by the size of a
-    school, so a very large school costs no more than a small one; the
-    quartiles (`percentile` with frequencies), whiskers and outliers are
-    all computed from it.
+    candidates `f` (see `marts.score_frequencies`).  A school's rows are at
+    most one per score on the scale, so every step is bounded whatever the
+    school's size.  Cumulative counts over each school give the score at any
+    rank; quartiles interpolate linearly at position p * (n - 1); whiskers
+    and outliers are then one aggregate on the same partitioning, so the
+    frequencies are shuffled once and read once.
     """
-    q = freq.groupBy("co_escola", "ano").agg(
-        F.sum("f").alias("n"),
-        F.percentile("s", [0.25, 0.5, 0.75], F.col("f")).alias("_q"),
-    ).select(
-        "co_escola",
-        "ano",
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    key = ["co_escola", "ano"]
+    school = Window.partitionBy(*key)
+    upto = school.orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = freq.select(*key, "s", "f", F.sum("f").over(upto).alias("cum"), F.sum("f").over(school).alias("n"))
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum") > rank, F.col("s"))).over(school)
+
+    def quantile(p: float) -> Column:
+        position = F.lit(p) * (F.col("n") - 1)
+        lower, upper = F.floor(position), F.ceil(position)
+        low_value, high_value = at_rank(lower), at_rank(upper)
+        return F.when(lower == upper, low_value).otherwise(
+            (upper - position) * low_value + (position - lower) * high_value
+        )
+
+    boxed = ranked.select(
+        *key, "s", "f", "n", quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
-    fenced = freq.join(q, ["co_escola", "ano"])
-    out = fenced.groupBy("co_escola", "ano", "n", "q1", "median", "q3", "iqr").agg(
+    out = boxed.groupBy(*key, "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("s") >= low, F.col("s"))).alias("lower_whisker"),
         F.max(F.when(F.col("s") <= high, F.col("s"))).alias("upper_whisker"),
         F.coalesce(F.sum(F.when((F.col("s") < low) | (F.col("s") > high), F.col("f"))), F.lit(0)).alias("outliers"),
     )
     return out.select(
-        "co_escola",
-        "ano",
+        *key,
         F.col("n").cast("long").alias("n"),
-        "q1",
-        "median",
-        "q3",
-        "iqr",
+        F.col("q1").cast("double").alias("q1"),
+        F.col("median").cast("double").alias("median"),
+        F.col("q3").cast("double").alias("q3"),
+        F.col("iqr").cast("double").alias("iqr"),
         "lower_whisker",
         "upper_whisker",
         F.col("outliers").cast("long").alias("outliers"),
