@@ -26,8 +26,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def binary_file_stream(spark: SparkSession, landing_path: str, glob: str = "*") -> DataFrame:
     """Raw files landing under a folder, one row per new file with its bytes."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
     return (
         spark.readStream.format("binaryFile")
+        .schema(schema)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .load(landing_path)

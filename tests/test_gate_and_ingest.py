@@ -84,3 +84,22 @@ def test_refresh_runs_every_step_and_writes_the_mart(spark, sf001):
     students = spark.read.parquet(steps["students"].path)
     assert "NU_INSCRICAO" not in students.columns
     assert steps["school_mart"].rows == tables.census(spark, sf001).select("CO_ENTIDADE", "ano").distinct().count()
+
+
+def test_raw_files_stream_from_a_landing_folder(spark):
+    from boletim.streaming.sources import binary_file_stream
+
+    landing = run_folder(spark, "test_landing_folder").removeprefix("file:")
+    year = os.path.join(landing, "exam", "2022")
+    os.makedirs(year)
+    # Made-up delivery rows.
+    with open(os.path.join(year, "part1.csv"), "w", encoding="utf-8") as f:
+        f.write("NU_INSCRICAO,CO_ESCOLA,NU_NOTA_MT\n9,X,700\n")
+    out = run_folder(spark, "test_landing_out")
+    args = (f"{out}/staged", f"{out}/bad", f"{out}/cp")
+    exams.ingest_landed_files(binary_file_stream(spark, landing, "*.csv"), *args)
+    with open(os.path.join(year, "part2.csv"), "w", encoding="utf-8") as f:
+        f.write("NU_INSCRICAO,CO_ESCOLA,NU_NOTA_MT\n10,Y,650\n")
+    exams.ingest_landed_files(binary_file_stream(spark, landing, "*.csv"), *args)
+    staged = sorted((r.ano, r.NU_INSCRICAO, r.NU_NOTA_MT) for r in spark.read.parquet(f"{out}/staged").collect())
+    assert staged == [(2022, "10", "650"), (2022, "9", "700")]
