@@ -27,9 +27,7 @@ from boletim.functions import (
 )
 from boletim.operators.normalize import (
     census_school_key,
-    filter_values,
     filter_years,
-    infra_flags,
     infra_index,
     normalize_census,
     normalize_exam,
@@ -317,9 +315,3 @@ def socio_index(exam: DataFrame, census: DataFrame) -> DataFrame:
     return measures.join(schools, SCHOOL_KEY, "inner").select(
         "co_escola", "ano", "socio_index", "students_with_index"
     )
-
-
-def normalized_census_flags(census: DataFrame, municipios: Iterable[str] | None = None) -> DataFrame:
-    """Census rows of the chosen municipalities with flags (see `normalize_census`)."""
-    df = census.withColumnRenamed("CO_MUNICIPIO", "codigo_municipio")
-    return infra_flags(filter_values(df, "codigo_municipio", municipios))

@@ -80,3 +80,17 @@ def test_csv_export_round_trips_quotes_commas_breaks_and_nulls(spark):
     back = read_csv_back(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     assert df.exceptAll(back).count() == 0 and back.where(F.col("score").isNull()).count() == 1
+
+
+def test_cast_scores_cleans_present_score_columns_in_place(spark):
+    df = spark.createDataFrame([("612,5", " 700 ", "x")], "NU_NOTA_MT string, NU_NOTA_CN string, other string")
+    row = normalize.cast_scores(df, ["NU_NOTA_MT", "NU_NOTA_CN", "NU_NOTA_LC"]).first()
+    assert (row.NU_NOTA_MT, row.NU_NOTA_CN, row.other) == (None, 700.0, "x")
+
+
+def test_remove_pii_keeps_only_allowed_columns(spark):
+    from boletim.operators import privacy
+
+    # Made-up personal columns that an allow-list must drop.
+    df = spark.createDataFrame([("h", 2023, "Maria", "123")], "aluno_anon_id string, ano int, NOME string, NU_INSCRICAO string")
+    assert privacy.remove_pii(df).columns == ["aluno_anon_id", "ano"]
