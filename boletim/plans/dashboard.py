@@ -140,7 +140,8 @@ def maths_decline_low_infra(spark: SparkSession, data_dir: str) -> DataFrame:
 def automatic_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly storytelling findings."""
     exam, census = _exam_census(spark, data_dir)
-    return stats.automatic_insights(marts.school_profile(exam, census), marts.school_stats(exam, census))
+    profile = marts.school_profile(exam, census, with_sums=True)
+    return stats.automatic_insights(profile, profile.where(F.col("count_inscritos").isNotNull()))
 
 
 def prioritize_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
