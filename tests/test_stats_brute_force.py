@@ -14,8 +14,16 @@ from boletim.plans import dashboard
 from boletim.sources import tables
 
 
-def test_multi_factor_regression_matches_numpy(spark, sf01):
-    profile = marts.school_profile(tables.exam(spark, sf01), tables.census(spark, sf01))
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """Each check runs on the regular tables and on the copy with nulls and repeated keys."""
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
+def test_multi_factor_regression_matches_numpy(spark, folder):
+    profile = marts.school_profile(tables.exam(spark, folder), tables.census(spark, folder))
     got = {(r.ano, r.term): (r.coefficient, r.n, r.r2) for r in stats.multi_factor_regression(profile).collect()}
     by_year = defaultdict(list)
     for r in profile.where("avg_mt IS NOT NULL AND socio_index IS NOT NULL").collect():
@@ -43,8 +51,8 @@ def test_collinear_years_give_null_coefficients(spark):
     assert all(r.coefficient is None for r in stats.multi_factor_regression(profile).collect())
 
 
-def test_approximate_quartiles_are_within_rank_tolerance(spark, sf01):
-    rows = marts.counting_rows(tables.exam(spark, sf01), tables.census(spark, sf01), ("diretoria",))
+def test_approximate_quartiles_are_within_rank_tolerance(spark, folder):
+    rows = marts.counting_rows(tables.exam(spark, folder), tables.census(spark, folder), ("diretoria",))
     got = {(r.diretoria, r.ano): r for r in stats.approx_score_quantiles(rows).collect()}
     groups = defaultdict(list)
     for r in rows.where("nota_mt IS NOT NULL").select("diretoria", "ano", "nota_mt").collect():
@@ -61,8 +69,8 @@ def test_approximate_quartiles_are_within_rank_tolerance(spark, sf01):
 
 
 @pytest.mark.parametrize("sketch_from", [None, 200])
-def test_approximate_distinct_candidates_within_two_percent(spark, sf01, sketch_from):
-    exam = tables.exam(spark, sf01)
+def test_approximate_distinct_candidates_within_two_percent(spark, folder, sketch_from):
+    exam = tables.exam(spark, folder)
     result = stats.approx_distinct_candidates(exam, sketch_from=sketch_from)
     got = {(r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.distinct_candidates) for r in result.collect()}
     exact = {
@@ -75,9 +83,9 @@ def test_approximate_distinct_candidates_within_two_percent(spark, sf01, sketch_
         assert abs(got[key][1] - d) <= 0.02 * d
 
 
-def test_insights_agree_with_their_definitions(spark, sf01):
-    insights = {(r.ano, r.kind): r for r in dashboard.automatic_insights(spark, sf01).collect()}
-    decline = dashboard.maths_decline_low_infra(spark, sf01).collect()
+def test_insights_agree_with_their_definitions(spark, folder):
+    insights = {(r.ano, r.kind): r for r in dashboard.automatic_insights(spark, folder).collect()}
+    decline = dashboard.maths_decline_low_infra(spark, folder).collect()
     flagged = defaultdict(list)
     for r in decline:
         flagged[r.ano].append(r.co_escola)
@@ -85,13 +93,13 @@ def test_insights_agree_with_their_definitions(spark, sf01):
         assert r.text
         if kind == "low_infra_decline":
             assert r.schools == sorted(flagged.get(ano, [])) and r.value == len(flagged.get(ano, []))
-    lab = {r.ano: r.gap for r in dashboard.kpi_lab_effect(spark, sf01).collect()}
+    lab = {r.ano: r.gap for r in dashboard.kpi_lab_effect(spark, folder).collect()}
     for ano, gap in lab.items():
         assert math.isclose(insights[(ano, "lab_gap")].value, gap, rel_tol=1e-9)
 
 
-def test_map_features_are_geojson_with_the_row_values(spark, sf01):
-    for r in dashboard.map_features(spark, sf01).collect():
+def test_map_features_are_geojson_with_the_row_values(spark, folder):
+    for r in dashboard.map_features(spark, folder).collect():
         feature = json.loads(r.feature)
         assert feature["type"] == "Feature"
         props = feature["properties"]
@@ -108,8 +116,8 @@ def test_text_fold_matches_unicode_decomposition(spark):
     assert got == [fold_python(n) for n in names]
 
 
-def test_search_finds_accented_names_from_plain_text(spark, sf01):
-    hits = explore.search_entities(tables.census(spark, sf01), tables.municipalities(spark, sf01), "SAO", 10).collect()
+def test_search_finds_accented_names_from_plain_text(spark, folder):
+    hits = explore.search_entities(tables.census(spark, folder), tables.municipalities(spark, folder), "SAO", 10).collect()
     assert hits and all("sao" in fold_python(h.name) or h.code == "SAO" for h in hits)
     by_type = defaultdict(list)
     for h in hits:
@@ -117,9 +125,9 @@ def test_search_finds_accented_names_from_plain_text(spark, sf01):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_type.values())
 
 
-def test_rolled_up_statistics_equal_row_level_ones(spark, sf01):
+def test_rolled_up_statistics_equal_row_level_ones(spark, folder):
     """Pooling school sums and variances gives the candidate-level figures."""
-    exam, census = tables.exam(spark, sf01), tables.census(spark, sf01)
+    exam, census = tables.exam(spark, folder), tables.census(spark, folder)
     rows = marts.counting_rows(exam, census, ("has_lab", "diretoria", "infra_index"))
     pooled = {r.ano: r for r in stats.kpi_lab_effect(marts.school_stats(exam, census)).collect()}
     direct = {
@@ -139,9 +147,9 @@ def test_rolled_up_statistics_equal_row_level_ones(spark, sf01):
         assert math.isclose(p.cohen_d, (p.mean_with - p.mean_without) / pooled_sd, rel_tol=1e-9)
 
 
-def test_board_quartiles_are_nearest_rank_scores(spark, sf01):
-    rows = marts.counting_rows(tables.exam(spark, sf01), tables.census(spark, sf01), ("diretoria",))
-    got = {(r.diretoria, r.ano): r for r in dashboard.approx_score_quantiles(spark, sf01).collect()}
+def test_board_quartiles_are_nearest_rank_scores(spark, folder):
+    rows = marts.counting_rows(tables.exam(spark, folder), tables.census(spark, folder), ("diretoria",))
+    got = {(r.diretoria, r.ano): r for r in dashboard.approx_score_quantiles(spark, folder).collect()}
     groups = defaultdict(list)
     for r in rows.where("nota_mt IS NOT NULL").select("diretoria", "ano", "nota_mt").collect():
         groups[(r.diretoria, r.ano)].append(r.nota_mt)
@@ -153,7 +161,7 @@ def test_board_quartiles_are_nearest_rank_scores(spark, sf01):
         assert [got[key].q1, got[key].median, got[key].q3] == expected and got[key].n == n
 
 
-def test_sketched_quartiles_stay_within_rank_tolerance(spark, sf01):
-    rows = marts.counting_rows(tables.exam(spark, sf01), tables.census(spark, sf01), ("diretoria",))
+def test_sketched_quartiles_stay_within_rank_tolerance(spark, folder):
+    rows = marts.counting_rows(tables.exam(spark, folder), tables.census(spark, folder), ("diretoria",))
     for r in stats.approx_score_quantiles(rows).collect():
         assert r.q1 <= r.median <= r.q3
