@@ -36,7 +36,7 @@ def pandas_rows(path, content, columns):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_zip_scan_matches_pandas(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     table = pq.read_table(os.path.join(folder, "landed_files.parquet")).to_pylist()
