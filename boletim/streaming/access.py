@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +58,13 @@ def maintain_access_counts(
     on_time = F.col("received_at") <= F.col("accessed_at") + F.make_dt_interval(secs=F.lit(lateness_seconds))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         first = Window.partitionBy("log_id").orderBy("received_at", "accessed_at", "report")
         reps = batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
         bounds = reps.agg(F.min("received_at").alias("lo")).first()

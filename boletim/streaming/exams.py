@@ -3,11 +3,13 @@
 All three are restartable: progress lives in a checkpoint folder, and
 every write is either Spark's exactly-once file sink or a per-batch
 partition overwrite, so a batch retried after a failure replaces its own
-output instead of adding to it.
+output instead of adding to it.  Micro-batches that feed several writes
+are persisted for the duration of the batch, so their files are read once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def ingest_landed_files(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _stage_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _stage_batch(batch: DataFrame, batch_id: int) -> None:
         rows = raw.parse_landed(batch, columns).select(
             F.col("path").alias("source_path"),
             raw.year_from_path(F.col("path")).alias("ano"),
@@ -116,6 +125,13 @@ def refresh_school_counts(
     columns = exam_stream.columns
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _upsert_batch(batch)
+        finally:
+            batch.unpersist()
+
+    def _upsert_batch(batch: DataFrame) -> None:
         years = [r.ano for r in batch.select("ano").distinct().collect()]
         if not years:
             return
