@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boletim.sources import landed as raw
 from boletim.sources import tables
-from boletim.sources.storage import run_folder
+from boletim.sources.storage import path_exists, run_folder
 
 STAGED_COLUMNS = ("source_path", "ano", *raw.EXAM_LAYOUT)
 
@@ -29,24 +29,29 @@ def landed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.layout_check(tables.landed_files(spark, data_dir))
 
 
-def stage_verified(landed: DataFrame, manifest: DataFrame, staged_path: str, quarantine_path: str) -> DataFrame:
+def stage_verified(
+    landed: DataFrame,
+    manifest: DataFrame,
+    staged_path: str,
+    quarantine_path: str,
+    report_path: str,
+) -> DataFrame:
     """Stage the rows of landed files that pass checksum verification, each file once.
 
-    Checksums are verified before any file is parsed; rejected files are
-    listed with their status in the quarantine table.  Files already in
-    the staged table are skipped, so a rerun stages nothing twice.  Returns
-    the staged table as read back.
+    Checksums are verified before any file is parsed: the check report is
+    written once (`report_path`), rejected files are listed with their
+    status in the quarantine table, and only files whose digest matched
+    are parsed.  Files already in the staged table are skipped, so a rerun
+    stages nothing twice.  Returns the staged table as read back.
     """
     spark = landed.sparkSession
-    checked = raw.verify_checksums(landed, manifest)
-    checked.where(F.col("status") != "ok").write.mode("append").parquet(quarantine_path)
-    accepted = landed.join(checked.where(F.col("status") == "ok").select("path"), "path", "left_semi")
-    try:
+    raw.verify_checksums(landed, manifest).write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    report.where(F.col("status") != "ok").write.mode("append").parquet(quarantine_path)
+    accepted = landed.join(report.where(F.col("status") == "ok").select("path"), "path", "left_semi")
+    if path_exists(spark, staged_path):
         done = spark.read.parquet(staged_path).select(F.col("source_path").alias("path")).distinct()
         accepted = accepted.join(done, "path", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     rows = raw.parse_landed(accepted).select(
         F.col("path").alias("source_path"), raw.year_from_path(F.col("path")).alias("ano"), *raw.EXAM_LAYOUT
     )
@@ -62,6 +67,7 @@ def raw_exam_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.manifest(spark, data_dir),
         f"{folder}/staged_exam",
         f"{folder}/quarantine",
+        f"{folder}/checksum_report",
     )
 
 

@@ -34,7 +34,9 @@ def refresh(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFr
     landed, manifest = tables.landed_files(spark, data_dir), tables.manifest(spark, data_dir)
     steps: list[tuple[str, str, int, str]] = []
 
-    staged = stage_verified(landed, manifest, f"{folder}/staged_exam", f"{folder}/quarantine")
+    staged = stage_verified(
+        landed, manifest, f"{folder}/staged_exam", f"{folder}/quarantine", f"{folder}/checksum_report"
+    )
     steps.append(("stage_landed_files", "ok", staged.count(), f"{folder}/staged_exam"))
 
     incoming = exam.unionByName(conform_staged(staged, landed, exam.schema))

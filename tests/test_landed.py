@@ -112,7 +112,7 @@ def test_staging_accepts_verified_files_once(spark):
         "landing/exam/2022/x/never.csv": "missing",
     }
     folder = run_folder(spark, "test_staging")
-    first = ingest.stage_verified(df, manifest, f"{folder}/staged", f"{folder}/quarantine").count()
-    again = ingest.stage_verified(df, manifest, f"{folder}/staged", f"{folder}/quarantine")
+    first = ingest.stage_verified(df, manifest, f"{folder}/staged", f"{folder}/quarantine", f"{folder}/r1").count()
+    again = ingest.stage_verified(df, manifest, f"{folder}/staged", f"{folder}/quarantine", f"{folder}/r2")
     assert first == 4 and again.count() == 4
     assert {r.ano for r in again.collect()} == {2019}
