@@ -16,6 +16,7 @@ from boletim.llm import (
     byte_pairs,
     language_id,
     quality_rules,
+    repeated_text,
     secret_scan,
     simhash,
     token_files,
@@ -110,3 +111,8 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(documents.where("not held_out"))
     found = language_id.identify(documents.drop("lang"), model)
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all strings of 200 bytes that repeat anywhere are cut out."""
+    return repeated_text.cut_repeats(_documents(spark, data_dir)).drop("kept")
