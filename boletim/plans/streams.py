@@ -52,7 +52,7 @@ def streaming_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/school_counts",
         f"{folder}/checkpoint",
     )
-    return spark.read.parquet(f"{folder}/school_counts").select("co_escola", "ano", "candidates", "avg_mt")
+    return exams.counted_schools(spark.read.parquet(f"{folder}/school_counts"))
 
 
 def access_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,12 @@ copy arrived at most `lateness` after the access.  The log arrives in
 that holds it.  Each micro-batch:
 
 1. keeps, per log_id, its earliest-received copy in the batch, unless an
-   earlier batch already represented that log_id.  Earlier
-   representatives are looked up only among those received within
-   `redelivery_days` before the batch (the events table is partitioned by
-   month of receipt), so the lookup does not grow with the history;
+   earlier batch already represented that log_id, at any time before;
 2. appends the representatives to the events table, on time or late
    (late ones are the dropped events, kept as a side table);
 3. recomputes the hourly counts of the access months it touched from the
-   on-time events and overwrites those months in the counts table.
+   on-time events and overwrites those months in the counts table.  Events
+   are partitioned by access month, so only those months are read.
 
 Counting distinct users per hour needs the events themselves, which a
 streaming aggregate cannot keep exactly; the events table is that state.
@@ -22,8 +20,6 @@ streaming aggregate cannot keep exactly; the events table is that state.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +47,6 @@ def maintain_access_counts(
     counts_path: str,
     checkpoint: str,
     lateness_seconds: int = 3600,
-    redelivery_days: int = 31,
 ) -> None:
     """Run the access-count stream over the rows available now (see module docs)."""
     spark = log_stream.sparkSession
@@ -67,50 +62,32 @@ def maintain_access_counts(
     def _process(batch: DataFrame, batch_id: int) -> None:
         first = Window.partitionBy("log_id").orderBy("received_at", "accessed_at", "report")
         reps = batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
-        bounds = reps.agg(F.min("received_at").alias("lo")).first()
-        if bounds is None or bounds.lo is None:
-            return
         if path_exists(spark, events_path):
-            since = bounds.lo - dt.timedelta(days=redelivery_days)
-            since_ts = F.lit(since.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-            seen = (
-                spark.read.parquet(events_path)
-                .where(
-                    (F.col("received_month") >= since.strftime("%Y-%m"))
-                    & (F.col("received_at") >= since_ts)
-                    & (F.col("batch_id") != batch_id)
-                )
-                .select("log_id")
-            )
+            seen = spark.read.parquet(events_path).where(F.col("batch_id") != batch_id).select("log_id")
             reps = reps.join(seen, "log_id", "left_anti")
         reps = reps.select(
             "*",
             on_time.alias("on_time"),
-            _month(F.col("received_at")).alias("received_month"),
+            _month(F.col("accessed_at")).alias("access_month"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         (
             reps.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("received_month", "batch_id")
+            .partitionBy("access_month", "batch_id")
             .parquet(events_path)
         )
-        written = spark.read.parquet(events_path).where(F.col("batch_id") == batch_id)
+        if not path_exists(spark, events_path):
+            return
+        events = spark.read.parquet(events_path)
+        written = events.where(F.col("batch_id") == batch_id)
         written.where(~F.col("on_time")).drop("on_time").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(late_path)
-        months = sorted(r.m for r in written.where("on_time").select(_month(F.col("accessed_at")).alias("m")).distinct().collect())
+        months = [row.access_month for row in written.where("on_time").select("access_month").distinct().collect()]
         if not months:
             return
-        # An on-time event is received at most `lateness` after its access, so
-        # it sits in its access month's partition or the next one; the month
-        # before is read too, for clocks that stamp receipt before access.
-        receipt = sorted({x for m in months for x in (_shift_month(m, -1), m, _shift_month(m, 1))})
-        events = (
-            spark.read.parquet(events_path)
-            .where(F.col("received_month").isin(receipt) & F.col("on_time"))
-            .where(_month(F.col("accessed_at")).isin(months))
-        )
+        events = events.where(F.col("access_month").isin(months) & F.col("on_time"))
         counts = hourly_access_counts(events).withColumn("month", _month(F.col("window_start")))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
             counts_path
@@ -123,9 +100,3 @@ def maintain_access_counts(
         .start()
     )
     run_available(query)
-
-
-def _shift_month(month: str, step: int) -> str:
-    year, mon = (int(x) for x in month.split("-"))
-    index = year * 12 + (mon - 1) + step
-    return f"{index // 12:04d}-{index % 12 + 1:02d}"

@@ -77,30 +77,36 @@ def ingest_landed_files(
 DEDUP_KEY = ("NU_INSCRICAO", "ano", "source_file")
 
 
-def dedup_deliveries(exam_stream: DataFrame, sink_path: str, checkpoint: str, horizon: str = "30 days") -> None:
-    """Stage exam rows once per (NU_INSCRICAO, ano, source_file), dropping files loaded twice.
+def dedup_deliveries(exam_stream: DataFrame, sink_path: str, checkpoint: str) -> None:
+    """Stage exam rows once per (NU_INSCRICAO, ano, source_file), however late a repeat arrives.
 
-    Streaming de-duplication keeps each key in state until the event-time
-    watermark on `ingested_at` passes it by `horizon`, so state stays
-    bounded; a repeat loaded within the horizon is dropped.  Output is an
-    append-only Parquet file sink partitioned by year (exactly once).
+    Each micro-batch keeps the keys that no earlier batch has staged, looked
+    up in the staged years it touches.  Nothing expires, so files may arrive
+    in any order.  Rows are partitioned by year and batch; a batch retried
+    after a failure replaces its own partitions.
     """
-    # Watermarks need a time-zoned timestamp; the NTZ load time is reinterpreted
-    # in the session zone, which keeps its order.
-    columns = exam_stream.columns
-    deduped = (
-        exam_stream.withColumn("_event_time", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_event_time", horizon)
-        .dropDuplicatesWithinWatermark(list(DEDUP_KEY))
-        .select(*columns)
-    )
+    spark = exam_stream.sparkSession
+    key = list(DEDUP_KEY)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(key)
+        if path_exists(spark, sink_path):
+            years = [row.ano for row in batch.select("ano").distinct().collect()]
+            staged = spark.read.parquet(sink_path).where(F.col("ano").isin(years) & (F.col("batch_id") != batch_id))
+            fresh = fresh.join(staged.select(*key), key, "left_anti")
+        (
+            fresh.select(*batch.columns, F.lit(batch_id).cast("long").alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ano", "batch_id")
+            .parquet(sink_path)
+        )
+
     query = (
-        deduped.writeStream.format("parquet")
+        exam_stream.writeStream.foreachBatch(stage)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("ano")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(sink_path)
+        .start()
     )
     run_available(query)
 
@@ -119,6 +125,11 @@ def refresh_school_counts(
     school-years of the years it touches are recomputed and overwritten in
     the target, partition by partition.  Corrections replace the earlier
     delivery; exact repeats count once.
+
+    State is written as a new version of each touched year, so a crash never
+    leaves it half replaced.  Every touched year also gets one target row
+    without a school and with no candidates, so that a year in which no
+    candidate counts any more is replaced too; `counted_schools` leaves it out.
     """
     spark = census.sparkSession
     schools = current_schools(census).select("co_escola", "ano", "codigo_municipio")
@@ -127,19 +138,27 @@ def refresh_school_counts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _upsert_batch(batch)
+            _upsert_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _upsert_batch(batch: DataFrame) -> None:
+    def _upsert_batch(batch: DataFrame, batch_id: int) -> None:
         years = [r.ano for r in batch.select("ano").distinct().collect()]
         if not years:
             return
         previous = None
         if path_exists(spark, state_path):
-            previous = spark.read.parquet(state_path).where(F.col("ano").isin(years))
+            versions = spark.read.parquet(state_path).where(F.col("ano").isin(years) & (F.col("version") < batch_id))
+            latest = versions.groupBy("ano").agg(F.max("version").alias("version"))
+            previous = versions.join(latest, ["ano", "version"]).drop("version")
         state = merge.merge_exam_corrections(previous, batch).checkpoint()
-        state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(state_path)
+        (
+            state.withColumn("version", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ano", "version")
+            .parquet(state_path)
+        )
         current = merge.exam_current(state, columns)
         counted = current.select(
             F.col("CO_ESCOLA").alias("co_escola"),
@@ -150,6 +169,10 @@ def refresh_school_counts(
         counts = counted.groupBy("co_escola", "ano").agg(
             F.count(F.lit(1)).alias("candidates"), F.avg("nota_mt").alias("avg_mt")
         )
+        touched = batch.select("ano").distinct().select(
+            F.lit(None).cast("string").alias("co_escola"), "ano", F.lit(0).cast("long").alias("candidates"), F.lit(None).cast("double").alias("avg_mt")
+        )
+        counts = counts.unionByName(touched)
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(target_path)
 
     query = (
@@ -159,3 +182,8 @@ def refresh_school_counts(
         .start()
     )
     run_available(query)
+
+
+def counted_schools(target: DataFrame) -> DataFrame:
+    """The school-years of a target table kept by `refresh_school_counts`."""
+    return target.where(F.col("candidates") > 0).select("co_escola", "ano", "candidates", "avg_mt")

@@ -13,15 +13,16 @@ __all__ = ["binary_file_stream", "path_exists", "run_available", "table_stream"]
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing table read as a stream of newly arriving Parquet files.
 
-    The schema is taken from the files already there, so the stream never
-    infers it per batch; only files named `<name>.parquet` or
-    `<name>*.parquet` in the folder belong to the table.
+    The table is one file or a folder of part files called `<name>.parquet`;
+    new deliveries land in that folder.  The schema is taken from the files
+    already there, so the stream never infers it per batch.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern the path may be a file; a plain path must be a folder.
+    return reader.parquet(path.removesuffix("t") + "[t]")
 
 
 def binary_file_stream(spark: SparkSession, landing_path: str, glob: str = "*") -> DataFrame:

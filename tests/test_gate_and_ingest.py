@@ -54,12 +54,13 @@ def test_incremental_ingest_resumes_and_stages_each_file_once(spark):
         z.writestr("DADOS/x.csv", "NU_INSCRICAO;CO_ESCOLA;NU_NOTA_MT\n1;A;500\n2;B;\n")
     first = [("landing/exam/2020/a.zip", buf.getvalue()), ("landing/exam/2020/bad.zip", b"PK broken")]
     second = [("landing/exam/2021/b.csv", b"NU_INSCRICAO,NU_NOTA_MT\n3,600\n\n4,610\n")]
-    landed_parquet(source, "landed_files.parquet", first)
+    os.makedirs(os.path.join(source, "landed_files.parquet"))
+    landed_parquet(source, "landed_files.parquet/1.parquet", first)
     out = run_folder(spark, "test_ingest")
     args = (f"{out}/staged", f"{out}/bad", f"{out}/cp")
     exams.ingest_landed_files(table_stream(spark, source, "landed_files"), *args)
     exams.ingest_landed_files(table_stream(spark, source, "landed_files"), *args)
-    landed_parquet(source, "landed_files_2.parquet", second)
+    landed_parquet(source, "landed_files.parquet/2.parquet", second)
     exams.ingest_landed_files(table_stream(spark, source, "landed_files"), *args)
     staged = sorted(
         (r.source_path, r.ano, r.line_no, r.NU_INSCRICAO, r.NU_NOTA_MT)
