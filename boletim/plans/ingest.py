@@ -47,7 +47,11 @@ def stage_verified(
     spark = landed.sparkSession
     raw.verify_checksums(landed, manifest).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
-    report.where(F.col("status") != "ok").write.mode("append").parquet(quarantine_path)
+    rejected = report.where(F.col("status") != "ok")
+    if path_exists(spark, quarantine_path):
+        listed = spark.read.parquet(quarantine_path).select("path", "status").distinct()
+        rejected = rejected.join(listed, ["path", "status"], "left_anti").select(*report.columns)
+    rejected.write.mode("append").parquet(quarantine_path)
     accepted = landed.join(report.where(F.col("status") == "ok").select("path"), "path", "left_semi")
     if path_exists(spark, staged_path):
         done = spark.read.parquet(staged_path).select(F.col("source_path").alias("path")).distinct()

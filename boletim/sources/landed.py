@@ -18,6 +18,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -70,11 +71,16 @@ def decode(data: bytes) -> tuple[str, str]:
         return data.decode("iso-8859-1"), "ISO-8859-1"
 
 
-def csv_members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, bytes]]:
-    """(member name, bytes) of each CSV in a landed file; member is None for a plain CSV.
+# Damaged, truncated, encrypted or oddly compressed archives and members.
+ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError)
+
+
+def members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, bytes | None]]:
+    """(member name, bytes) of each CSV in a landed file; bytes are None for what cannot be read.
 
-    A `.zip` yields its members whose names end in `.csv` (case ignored);
-    an archive that cannot be opened yields nothing.
+    The member is None for a plain CSV, and for a whole file that is neither
+    a CSV nor an archive that opens.  A `.zip` yields its members whose names
+    end in `.csv` (case ignored); a damaged member does not hide the others.
     """
     lower = path.lower()
     if lower.endswith(".csv"):
@@ -82,23 +88,23 @@ def csv_members(path: str, content: bytes, zip_members: bool = True) -> Iterator
     elif lower.endswith(".zip") and zip_members:
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
-            names = [n for n in archive.namelist() if n.lower().endswith(".csv")]
-            for name in names:
-                yield name, archive.read(name)
-        except (zipfile.BadZipFile, EOFError, OSError, zipfile.LargeZipFile, NotImplementedError):
+        except ZIP_ERRORS:
+            yield None, None
             return
+        for entry in archive.infolist():
+            if entry.filename.lower().endswith(".csv"):
+                try:
+                    data = archive.read(entry)
+                except ZIP_ERRORS:
+                    data = None
+                yield entry.filename, data
+    elif not lower.endswith(".zip"):
+        yield None, None
 
 
-def opens(path: str, content: bytes) -> bool:
-    """True when a landed file can be read: a CSV, or a ZIP archive that opens."""
-    lower = path.lower()
-    if lower.endswith(".zip"):
-        try:
-            zipfile.ZipFile(io.BytesIO(content)).namelist()
-            return True
-        except (zipfile.BadZipFile, EOFError, OSError, zipfile.LargeZipFile, NotImplementedError):
-            return False
-    return lower.endswith(".csv")
+def csv_members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, bytes]]:
+    """The CSVs of a landed file that can be read, as `members` gives them."""
+    return ((name, data) for name, data in members(path, content, zip_members) if data is not None)
 
 
 def split_header(text: str) -> tuple[str, list[str], str]:
@@ -111,6 +117,7 @@ def split_header(text: str) -> tuple[str, list[str], str]:
 
 
 def _rows_of(data: bytes) -> tuple[str, str, list[str], Iterator[list[str]]]:
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     text, encoding = decode(data)
     sep, header, rest = split_header(text)
     reader = csv.reader(io.StringIO(rest, newline=""), delimiter=sep, quotechar='"', doublequote=True)
@@ -263,7 +270,7 @@ def layout_check(landed: DataFrame, declared: Sequence[str] = EXAM_LAYOUT) -> Da
                 for member, data in csv_members(path, bytes(content)):
                     text, encoding = decode(data)
                     sep, header, rest = split_header(text)
-                    lines = sum(1 for line in rest.splitlines() if line.strip() != "")
+                    lines = sum(1 for line in rest.split("\n") if line.strip() != "")
                     out.append([path, member, sep, encoding, header, lines])
             yield pd.DataFrame(out, columns=LAYOUT_SCHEMA.fieldNames())
 
@@ -283,13 +290,14 @@ def layout_check(landed: DataFrame, declared: Sequence[str] = EXAM_LAYOUT) -> Da
 
 
 def unreadable_files(landed: DataFrame) -> DataFrame:
-    """Landed files that are neither a CSV nor an archive that opens."""
+    """Landed files that cannot be read, in whole (NULL member) or for one CSV member of an archive."""
 
     def check(batches):
         import pandas as pd
 
         for pdf in batches:
-            bad = [(p,) for p, c in zip(pdf["path"], pdf["content"]) if not opens(p, bytes(c))]
-            yield pd.DataFrame(bad, columns=["path"])
+            files = zip(pdf["path"], pdf["content"], strict=True)
+            bad = [(path, name) for path, content in files for name, data in members(path, bytes(content)) if data is None]
+            yield pd.DataFrame(bad, columns=["path", "member"], dtype=object)
 
-    return landed.select("path", "content").mapInPandas(check, "path string")
+    return landed.select("path", "content").mapInPandas(check, "path string, member string")

@@ -116,3 +116,23 @@ def test_staging_accepts_verified_files_once(spark):
     again = ingest.stage_verified(df, manifest, f"{folder}/staged", f"{folder}/quarantine", f"{folder}/r2")
     assert first == 4 and again.count() == 4
     assert {r.ano for r in again.collect()} == {2019}
+
+
+def test_a_damaged_member_does_not_hide_the_others(spark):
+    # Made-up archive whose second member is overwritten.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name in "abc":
+            z.writestr(f"{name}.csv", f"NU_INSCRICAO\n{name * 50}\n")
+    content = buf.getvalue().replace(b"b" * 50, b"x" * 50)
+    df = spark.createDataFrame([("landing/exam/2020/d.zip", content)], "path string, content binary")
+    assert [r.member for r in raw.parse_landed(df, ("NU_INSCRICAO",)).collect()] == ["a.csv", "c.csv"]
+    assert [tuple(r) for r in raw.unreadable_files(df).collect()] == [("landing/exam/2020/d.zip", "b.csv")]
+
+
+def test_long_fields_and_odd_line_breaks(spark):
+    # Made-up files: a field beyond the CSV module's default limit, and byte 0x85 inside a Latin-1 field.
+    files = [("a/long.csv", b"NU_INSCRICAO\n" + b"9" * 200_000), ("a/latin.csv", b"NU_INSCRICAO\n1\xe9\x852\n3\n")]
+    df = spark.createDataFrame(files, "path string, content binary")
+    assert max(len(r.NU_INSCRICAO) for r in raw.parse_landed(df, ("NU_INSCRICAO",)).collect()) == 200_000
+    assert {r.path: r.data_lines for r in raw.layout_check(df).collect()} == {"a/long.csv": 1, "a/latin.csv": 2}
