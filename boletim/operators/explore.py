@@ -121,7 +121,7 @@ def search_entities(census: DataFrame, municipalities: DataFrame, text: str, k:
     ).distinct()
     cands = school_names.unionByName(munis).unionByName(boards).withColumn("_f", fold_text("name"))
     match = F.coalesce(F.col("_f").contains(folded_needle), F.lit(False)) | (
-        (F.col("entity_type") == "escola") & (F.col("code") == needle)
+        (F.col("entity_type") == "escola") & (F.col("code") == folded_needle)
     )
     w = Window.partitionBy("entity_type").orderBy(F.asc_nulls_last("_f"), F.asc("code"))
     ranked = cands.where(match).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -133,25 +133,22 @@ def school_aggregates(
     ano: int,
     municipio: str,
     rede: str | None = None,
-    min_count: int | None = None,
 ) -> DataFrame:
     """The aggregates endpoint: one year, one municipality, optionally one network.
 
     Pseudonymised ids do not make a school with one candidate anonymous:
-    its means are that candidate's scores.  With `min_count`, school-years
-    with fewer counting candidates keep their row but show NULL measures.
+    its means are that candidate's scores.
     """
     out = profile.where((F.col("ano") == ano) & (F.col("codigo_municipio") == str(municipio)))
     if rede is not None:
         out = out.where(F.col("rede") == rede)
-    shown = F.lit(True) if min_count is None else F.coalesce(F.col("count_inscritos") >= min_count, F.lit(False))
     return out.select(
         "co_escola",
         "nome",
         "codigo_municipio",
-        *[F.when(shown, F.col(f"avg_{s}")).alias(f"avg_{s}") for s in SUBJECTS],
+        *[f"avg_{s}" for s in SUBJECTS],
         "infra_index",
-        F.when(shown, F.col("socio_index")).alias("socio_index"),
+        "socio_index",
         "count_inscritos",
     )
 
@@ -186,21 +183,14 @@ def scores_by_subject(exam: DataFrame) -> DataFrame:
     return scores_long(typed, ["NU_INSCRICAO", "ano", "CO_ESCOLA"])
 
 
-def student_distribution(
-    rows: DataFrame, co_escola: str, ano: int, width: float = 50.0, min_count: int | None = None
-) -> DataFrame:
-    """One school's score counts per subject and bin, without candidate ids.
-
-    With `min_count`, bins holding fewer candidates are left out, so a
-    rare score cannot single out a candidate.
-    """
+def student_distribution(rows: DataFrame, co_escola: str, ano: int, width: float = 50.0) -> DataFrame:
+    """One school's score counts per subject and bin, without candidate ids."""
     one = rows.where((F.col("co_escola") == str(co_escola)) & (F.col("ano") == ano))
     long = scores_long(one.select(*[f"nota_{s}" for s in SUBJECTS]), []).where(F.col("score").isNotNull())
     w = F.lit(float(width))
-    out = long.groupBy("subject", (F.floor(F.col("score") / w) * w).cast("double").alias("bin_start")).agg(
+    return long.groupBy("subject", (F.floor(F.col("score") / w) * w).cast("double").alias("bin_start")).agg(
         F.count(F.lit(1)).alias("students")
     )
-    return out if min_count is None else out.where(F.col("students") >= min_count)
 
 
 def map_features(schools: DataFrame, municipalities: DataFrame, ano: int) -> DataFrame:

@@ -216,7 +216,7 @@ def profile_measures(rows: DataFrame) -> DataFrame:
     """Means, count and socio index per school key, from exam rows.
 
     Also keeps each subject's score sum, count and sample variance
-    (`sum_<s>`, `n_<s>`, `var_<s>`), so boards, municipalities, flags and
+    (`sum_<s>`, `n_<s>`, `var_<s>`) and range (`min_<s>`, `max_<s>`), so boards, municipalities, flags and
     cards roll up exact candidate-level means and variances from school
     rows instead of joining every exam row to its school.
     """
@@ -228,10 +228,12 @@ def profile_measures(rows: DataFrame) -> DataFrame:
         *[F.sum(f"nota_{s}").alias(f"sum_{s}") for s in SUBJECTS],
         *[F.count(f"nota_{s}").alias(f"n_{s}") for s in SUBJECTS],
         *[F.var_samp(f"nota_{s}").alias(f"var_{s}") for s in SUBJECTS],
+        *[F.min(f"nota_{s}").alias(f"min_{s}") for s in SUBJECTS],
+        *[F.max(f"nota_{s}").alias(f"max_{s}") for s in SUBJECTS],
     )
 
 
-ROLLUP_COLUMNS = tuple(f"{kind}_{s}" for kind in ("sum", "n", "var") for s in SUBJECTS)
+ROLLUP_COLUMNS = tuple(f"{kind}_{s}" for kind in ("sum", "n", "var", "min", "max") for s in SUBJECTS)
 
 
 PROFILE_COLUMNS = (

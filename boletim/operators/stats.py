@@ -66,6 +66,8 @@ def per_school(rows: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
         *[F.sum(f"nota_{s}").alias(f"sum_{s}") for s in subjects],
         *[F.count(f"nota_{s}").alias(f"n_{s}") for s in subjects],
         *[F.var_samp(f"nota_{s}").alias(f"var_{s}") for s in subjects],
+        *[F.min(f"nota_{s}").alias(f"min_{s}") for s in subjects],
+        *[F.max(f"nota_{s}").alias(f"max_{s}") for s in subjects],
     )
 
 
@@ -74,7 +76,8 @@ def _pooled(subject: str, condition: Column | None = None) -> tuple[Column, Colu
 
     Combines per-school counts, sums and variances exactly: the pooled sum
     of squared deviations is the within-school part plus the between-school
-    part, sum(M2_i) + sum(sum_i^2 / n_i) - S^2 / N.
+    part, sum(M2_i) + sum(sum_i^2 / n_i) - S^2 / N.  It is exactly 0 when all
+    scores agree, where the subtraction would leave rounding noise.
     """
     _score(subject)
     n, total, var = F.col(f"n_{subject}"), F.col(f"sum_{subject}"), F.col(f"var_{subject}")
@@ -85,7 +88,8 @@ def _pooled(subject: str, condition: Column | None = None) -> tuple[Column, Colu
     between = F.sum(F.when(keep, total * total / n))
     mean = F.try_divide(big_s, big_n)
     m2 = within + between - F.try_divide(big_s * big_s, big_n)
-    variance = F.try_divide(F.greatest(m2, F.lit(0.0)), big_n - 1)
+    alike = F.min(F.when(keep, F.col(f"min_{subject}"))) == F.max(F.when(keep, F.col(f"max_{subject}")))
+    variance = F.try_divide(F.when(alike, 0.0).otherwise(F.greatest(m2, F.lit(0.0))), big_n - 1)
     return F.coalesce(big_n, F.lit(0)).cast("long"), mean, variance
 
 
@@ -311,7 +315,8 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
     Each year reduces to its normal equations (X'X, X'y, y'y): one
     aggregate of 21 sums that Spark combines partially, whatever the
     number of schools.  Each year's 5x5 system is then solved by numpy in
-    a task of its own.  Coefficients and r2 are NULL when the solution is
+    a task of its own.  Every column is first shifted by its smallest value
+    of the year, so a constant one sums to exactly 0.  Coefficients and r2 are NULL when the solution is
     not unique (fewer than five rows, a constant or collinear regressor).
     """
     regressors = ["socio_index", "has_lab", "has_library", "has_internet"]
@@ -320,6 +325,8 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
         F.col("avg_mt").alias("y"),
         *[F.col(c).cast("double").alias(c) for c in regressors],
     )
+    least = train.groupBy("ano").agg(*[F.min(c).alias(f"least_{c}") for c in ("y", *regressors)])
+    train = train.join(least, "ano").withColumns({c: F.col(c) - F.col(f"least_{c}") for c in ("y", *regressors)})
     xs = [F.lit(1.0)] + [F.col(c) for c in regressors]
     sums = [F.count(F.lit(1)).alias("n")]
     for i in range(5):
@@ -327,6 +334,7 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
             sums.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
         sums.append(F.sum(xs[i] * F.col("y")).alias(f"xy_{i}"))
     sums += [F.sum(F.col("y") * F.col("y")).alias("yy"), F.sum("y").alias("sy")]
+    sums += [F.min(f"least_{c}").alias(f"least_{c}") for c in ("y", *regressors)]
     normal = train.groupBy("ano").agg(*sums)
 
     schema = StructType(
@@ -365,6 +373,7 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
                         sst = row["yy"] - row["sy"] ** 2 / n
                         sse = row["yy"] - 2 * coef @ xty + coef @ xtx @ coef
                         r2 = float(1 - sse / sst) if sst > tolerance * max(1.0, row["yy"]) else None
+                        coef[0] += row["least_y"] - sum(coef[i + 1] * row[f"least_{c}"] for i, c in enumerate(regressors))
             for k, term in enumerate(MFR_TERMS):
                 out.append(
                     {
@@ -522,35 +531,15 @@ def board_score_quantiles(freq: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_candidates(
-    exam: DataFrame, rsd: float = 0.005, sketch_from: int | None = None
-) -> DataFrame:
+def approx_distinct_candidates(exam: DataFrame) -> DataFrame:
     """Rows and distinct candidates per year and exam municipality.
 
-    By default the distinct count is exact: a two-phase aggregate that
-    de-duplicates (group, id) pairs on each task and shuffles only those,
-    keyed on the id as well, so no group lands whole on one task.  With
-    `sketch_from`, groups with at least that many rows are estimated with a
-    HyperLogLog++ sketch of relative error `rsd` instead, and smaller groups
-    stay exact (a sketch can miss an id when two share a register, a large
-    relative error in a small group).  At 2% accuracy the sketch's state is
-    tens of kilobytes per group, so it pays only for very large groups.
+    The count is exact: a two-phase aggregate removes repeated (group, id)
+    pairs on each task and shuffles only those, keyed on the id as well, so
+    no group lands whole on one task.
     """
-    key = ["ano", "CO_MUNICIPIO_PROVA"]
-    ids = exam.select(*key, "NU_INSCRICAO")
-    if sketch_from is None:
-        return ids.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("NU_INSCRICAO").alias("distinct_candidates")
-        )
-    counts = ids.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-    small = counts.where(F.col("rows") < sketch_from).select(*key)
-    large = counts.where(F.col("rows") >= sketch_from).select(*key)
-    exact = ids.join(small, key, "left_semi").groupBy(*key).agg(F.count_distinct("NU_INSCRICAO").alias("_d"))
-    sketched = (
-        ids.join(large, key, "left_semi").groupBy(*key).agg(F.approx_count_distinct("NU_INSCRICAO", rsd).alias("_d"))
-    )
-    return counts.join(exact.unionByName(sketched), key, "left").select(
-        *key, "rows", F.coalesce("_d", F.lit(0)).cast("long").alias("distinct_candidates")
+    return exam.groupBy("ano", "CO_MUNICIPIO_PROVA").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("NU_INSCRICAO").alias("distinct_candidates")
     )
 
 
@@ -607,7 +596,7 @@ def automatic_insights(profile: DataFrame, schools: DataFrame, low: int = 1, z:
     decline = with_prev.join(flagged, "ano", "left").select(
         "ano",
         F.lit("low_infra_decline").alias("kind"),
-        F.coalesce(F.size("schools"), F.lit(0)).cast("double").alias("value"),
+        F.when(F.col("schools").isNull(), 0).otherwise(F.size("schools")).cast("double").alias("value"),
         F.coalesce("schools", empty).alias("schools"),
     )
     decline = decline.withColumn(

@@ -1,6 +1,7 @@
 """Edge cases of normalisation, the mart, its partitioned files and the CSV reader."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,17 +180,27 @@ def test_more_than_three_schools_to_compare_is_an_error(spark):
         explore.compare_schools(spark.createDataFrame([], "co_escola string, ano int"), ["a", "b", "c", "d"])
 
 
-def test_min_count_hides_measures_of_small_schools(spark):
-    profile = spark.createDataFrame(
-        [("A", 2023, "a", "1", 500.0, 1, 0.5, 2), ("B", 2023, "b", "1", 600.0, 30, 0.4, 1), ("C", 2023, "c", "1", None, None, None, 0)],
-        "co_escola string, ano int, nome string, codigo_municipio string, avg_mt double, count_inscritos long, socio_index double, infra_index int",
-    )
-    for s in ("cn", "ch", "lc", "redacao"):
-        profile = profile.withColumn(f"avg_{s}", F.col("avg_mt"))
-    got = {r.co_escola: (r.avg_mt, r.socio_index, r.count_inscritos) for r in explore.school_aggregates(profile, 2023, "1", min_count=5).collect()}
-    assert got == {"A": (None, None, 1), "B": (600.0, 0.4, 30), "C": (None, None, None)}
-    rows = spark.createDataFrame([("A", 2023, 510.0), ("A", 2023, 520.0), ("A", 2023, 900.0)], "co_escola string, ano int, nota_mt double")
-    for s in ("cn", "ch", "lc", "redacao"):
-        rows = rows.withColumn(f"nota_{s}", F.lit(None).cast("double"))
-    bins = [(r.subject, r.bin_start, r.students) for r in explore.student_distribution(rows, "A", 2023, 50, min_count=2).collect()]
-    assert bins == [("mt", 500.0, 2)]
+def test_constant_scores_have_no_effect_size(spark):
+    scores = [0.1 + 37.7 * i for i in range(25)]
+    rows = [(f"S{s}", 1990 + y, score, s % 2) for y, score in enumerate(scores) for s in range(7) for _ in range(5 + s)]
+    schools = stats.per_school(spark.createDataFrame(rows, "co_escola string, ano int, nota_mt double, has_lab int"), ["has_lab"])
+    effects = stats.kpi_lab_effect(schools).collect()
+    assert len(effects) == 25 and all(row.cohen_d is None for row in effects)
+
+
+def test_constant_regressor_has_no_coefficients(spark):
+    draw = random.Random(2)
+    rows = [
+        (2000 + y, draw.uniform(400, 600), 0.05 + 0.07 * y, draw.randint(0, 1), draw.randint(0, 1), draw.randint(0, 1))
+        for y in range(12)
+        for _ in range(40)
+    ]
+    profile = spark.createDataFrame(rows, "ano int, avg_mt double, socio_index double, has_lab int, has_library int, has_internet int")
+    found = stats.multi_factor_regression(profile).collect()
+    assert len(found) == 60 and all(row.coefficient is None and row.r2 is None for row in found)
+
+
+def test_searched_code_ignores_case_and_padding_like_names(spark):
+    census = spark.createDataFrame([("123", 2023, "Escola A", None)], "CO_ENTIDADE string, ano int, NO_ENTIDADE string, updated_at timestamp")
+    places = spark.createDataFrame([], "CO_MUNICIPIO string, NO_MUNICIPIO string, DIRETORIA string")
+    assert [r.code for r in explore.search_entities(census, places, " 123").collect()] == ["123"]

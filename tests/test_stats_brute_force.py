@@ -68,19 +68,15 @@ def test_approximate_quartiles_are_within_rank_tolerance(spark, folder):
             assert min(abs(rk - p * n) for rk in ranks) <= max(0.01 * n, 1), (key, p)
 
 
-@pytest.mark.parametrize("sketch_from", [None, 200])
-def test_approximate_distinct_candidates_within_two_percent(spark, folder, sketch_from):
+def test_distinct_candidates_are_exact(spark, folder):
     exam = tables.exam(spark, folder)
-    result = stats.approx_distinct_candidates(exam, sketch_from=sketch_from)
+    result = stats.approx_distinct_candidates(exam)
     got = {(r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.distinct_candidates) for r in result.collect()}
     exact = {
         (r.ano, r.CO_MUNICIPIO_PROVA): (r.rows, r.d)
         for r in exam.groupBy("ano", "CO_MUNICIPIO_PROVA").agg(F.count("*").alias("rows"), F.count_distinct("NU_INSCRICAO").alias("d")).collect()
     }
-    assert set(got) == set(exact)
-    for key, (rows, d) in exact.items():
-        assert got[key][0] == rows
-        assert abs(got[key][1] - d) <= 0.02 * d
+    assert got == exact
 
 
 def test_insights_agree_with_their_definitions(spark, folder):
