@@ -85,7 +85,7 @@ def filed(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
         # the lowest bits carry the place, so the minimum tells where its gram begins
         placed = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
         at = smallest(placed, MATCH - GRAM + 1) & place
-        keys = grams[at]
+        keys = grams[at] * TWO  # minima are small numbers; this spreads them out again
         first = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
         stops = np.append(first[1:], len(keys))
         yield keys[first].view(np.int64), begin + first, stops - first, at[first] != at[stops - 1]
