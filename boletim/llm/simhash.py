@@ -3,8 +3,8 @@
 A document's fingerprint has 64 bits, each decided by a majority of the hashes
 of its word shingles.  Distinct fingerprints are dealt to the leaves of a
 vantage-point tree by their Hamming distance to its vantage points.  A
-fingerprint is also looked up in every other leaf that the triangle inequality
-cannot rule out, so all pairs within the distance are found.  A leaf reports a
+fingerprint is also looked up in other leaves that the triangle inequality
+cannot rule out, so that one of each pair within the distance meets the other.  A leaf reports a
 star for each group of linked fingerprints, never all pairs of a group.
 """
 
@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-LEAF_ROWS = 16_384
+LEAF_ROWS = 32_768
 SAMPLE_ROWS = 4_096
 BLOCK = 65_536
 
@@ -98,7 +98,7 @@ def plant(sample: np.ndarray, depth: int) -> Node | int:
 
 
 def route(tree: Node | int, own: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(leaf, row numbers, whether the leaf is their home) for every leaf within reach of each fingerprint."""
+    """(leaf, row numbers, whether the leaf is their home): of each pair within reach, one comes to the other's home."""
     stack = [(tree, np.arange(len(own)), np.ones(len(own), bool))]
     while stack:
         node, rows, home = stack.pop()
@@ -109,9 +109,10 @@ def route(tree: Node | int, own: np.ndarray, reach: int) -> Iterator[tuple[int,
             continue
         distance = np.bitwise_count(own[rows] ^ np.uint64(node.point)).astype(int)
         near = distance <= node.radius
+        # a pair that the sphere parts is found from its inner side, so those at home outside need not look in
         for side, inside, may in (
-            (node.near, near, distance - reach <= node.radius),
-            (node.far, ~near, distance + reach > node.radius),
+            (node.near, near, near | ~home & (distance - reach <= node.radius)),
+            (node.far, ~near, ~near | (distance + reach > node.radius)),
         ):
             stack.append((side, rows[may], home[may] & inside[may]))
 

@@ -64,7 +64,7 @@ def test_tree_search_finds_every_pair():
                 assert homes.setdefault(row, leaf) == leaf
     assert len(homes) == len(own) and len(set(homes.values())) > 8
     close = np.argwhere(np.bitwise_count(own[:, None] ^ own) <= 4)
-    assert all(homes[b] in seen[a] for a, b in close.tolist())
+    assert all(homes[b] in seen[a] or homes[a] in seen[b] for a, b in close.tolist())
 
 
 def test_components_of_chains_and_stars(spark):
