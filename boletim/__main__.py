@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boletim.plans import dashboard, governance, ingest, marts, publish, streams
+from boletim.plans import dashboard, follow_up, governance, ingest, marts, publish, streams
 
-MODULES = (marts, dashboard, publish, governance, ingest, streams)
+MODULES = (marts, dashboard, follow_up, publish, governance, ingest, streams)
 
 
 def jobs() -> dict:

@@ -394,18 +394,22 @@ def multi_factor_regression(profile: DataFrame, tolerance: float = 1e-9) -> Data
 # ---------------------------------------------------------------------------
 
 
-def score_boxplot(freq: DataFrame) -> DataFrame:
-    """Box plot per school-year: interpolated quartiles, whiskers within 1.5 IQR, outliers.
+def merge_frequencies(freq: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Score frequencies of larger groups, summed from those of schools."""
+    return freq.groupBy(*key, "s").agg(F.sum("f").alias("f"))
 
-    `freq` holds, per school-year and distinct score `s`, its number of
-    candidates `f` (see `marts.score_frequencies`).  A school's rows are at
+
+def score_boxplot(freq: DataFrame, key: Sequence[str] = ("co_escola", "ano")) -> DataFrame:
+    """Box plot per group, by default a school-year: interpolated quartiles, whiskers within 1.5 IQR, outliers.
+
+    `freq` holds, per group and distinct score `s`, its number of
+    candidates `f` (see `marts.score_frequencies`).  A group's rows are at
     most one per score on the scale, so every step is bounded whatever the
-    school's size.  Cumulative counts over each school give the score at any
+    group's size.  Cumulative counts over each group give the score at any
     rank; quartiles interpolate linearly at position p * (n - 1); whiskers
     and outliers are then one aggregate on the same partitioning, so the
     frequencies are shuffled once and read once.
     """
-    key = ["co_escola", "ano"]
     school = Window.partitionBy(*key)
     upto = school.orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = freq.select(*key, "s", "f", F.sum("f").over(upto).alias("cum"), F.sum("f").over(school).alias("n"))

@@ -16,6 +16,7 @@ GRANTS = "board_grants"
 ACCESS_LOG = "report_access_log"
 LANDED = "landed_files"
 MANIFEST = "file_manifest"
+LOCATIONS = "school_locations"
 
 
 def table_path(folder: str, name: str) -> str:

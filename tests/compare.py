@@ -16,6 +16,7 @@ TABLES = (
     "report_access_log",
     "landed_files",
     "file_manifest",
+    "school_locations",
 )
 
 
