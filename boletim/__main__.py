@@ -1,6 +1,6 @@
 """Run one job over a folder of landing tables from the command line.
 
-    python -m boletim JOB DATA_DIR [--output PATH] [--show N]
+    python -m boletim JOB DATA_DIR [--years Y ...] [--municipios CODE ...] [--salt-file PATH] [--output PATH] [--show N]
 
 With `--output` the result is written there as Parquet; otherwise the
 first rows are printed.  Submit the same module with `spark-submit` to run
@@ -11,6 +11,7 @@ executors share.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from boletim.plans import dashboard, follow_up, governance, ingest, marts, publi
 
 MODULES = (marts, dashboard, follow_up, publish, governance, ingest, streams)
 
+PARAMETERS = ("years", "municipios", "salt_file")
+
 
 def jobs() -> dict:
     """Every public job function of the plan modules, by name."""
@@ -41,9 +44,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding <table>.parquet landing tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--years", type=int, nargs="+", help="years to load, for jobs that build a mart")
+    parser.add_argument("--municipios", nargs="+", help="municipality codes to load, for jobs that build a mart")
+    parser.add_argument("--salt-file", help="file whose single line is the secret salt, for jobs that hash candidate ids")
     args = parser.parse_args(argv)
+    chosen = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
+    unknown = chosen.keys() - inspect.signature(available[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"boletim-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **chosen)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -127,9 +127,13 @@ def exam_municipality(df: DataFrame) -> Column:
     return cols[0] if len(cols) == 1 else F.coalesce(*cols)
 
 
-def pseudonym(c: str | Column, salt: str) -> Column:
-    """Lower-case hex SHA-256 of the UTF-8 salt followed by the value; NULL stays NULL."""
-    return F.sha2(F.concat(F.lit(salt), _col(c).cast("string")), 256)
+def pseudonym(c: str | Column, salt: str | Column) -> Column:
+    """Lower-case hex SHA-256 of the UTF-8 salt followed by the value; NULL stays NULL.
+
+    A salt given as text shows in plans and logs; see `privacy.read_secret`.
+    """
+    salt = F.lit(salt) if isinstance(salt, str) else salt
+    return F.sha2(F.concat(salt, _col(c).cast("string")), 256)
 
 
 def network_name(c: str | Column) -> Column:

@@ -185,15 +185,21 @@ def current_schools(census: DataFrame) -> DataFrame:
     )
 
 
-def exam_rows(exam: DataFrame) -> DataFrame:
-    """Exam rows reduced to what the analytics need: keys, clean scores, age, socio index."""
+SocioBounds = dict[str, tuple[int, int]]
+
+
+def exam_rows(exam: DataFrame, bounds: SocioBounds | None = None) -> DataFrame:
+    """Exam rows reduced to what the analytics need: keys, clean scores, age, socio index.
+
+    `bounds` gives the lowest and highest answer of each socio-economic question.
+    """
     return exam.select(
         F.col("CO_ESCOLA").alias("co_escola"),
         F.col("ano"),
         exam_municipality(exam).alias("codigo_municipio"),
         *[clean_score(raw).alias(f"nota_{s}") for s, raw in SCORE_COLUMNS.items()],
         integer_or_null("NU_IDADE").alias("idade"),
-        socio_row_index().alias("socio_row"),
+        socio_row_index(bounds).alias("socio_row"),
     )
 
 
@@ -310,9 +316,9 @@ def score_frequencies(
     return freq.join(schools, SCHOOL_KEY, how).select("co_escola", "ano", *attributes, "s", "f")
 
 
-def socio_index(exam: DataFrame, census: DataFrame) -> DataFrame:
+def socio_index(exam: DataFrame, census: DataFrame, bounds: SocioBounds | None = None) -> DataFrame:
     """Socio-economic index per school-year with at least one counting row."""
-    measures = profile_measures(exam_rows(exam))
+    measures = profile_measures(exam_rows(exam, bounds))
     schools = current_schools(census).select(*SCHOOL_KEY)
     return measures.join(schools, SCHOOL_KEY, "inner").select(
         "co_escola", "ano", "socio_index", "students_with_index"

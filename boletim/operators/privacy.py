@@ -7,31 +7,26 @@ candidate still exposes that candidate's scores in school-level tables.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.functions import SCORE_COLUMNS, clean_score, exam_municipality, integer_or_null, present, pseudonym
 
 
-def hide_secret(spark: SparkSession, secret: str) -> None:
-    """Redact `secret` wherever Spark prints plans, SQL text or configuration.
+def read_secret(spark: SparkSession, path: str) -> Column:
+    """The single line of the text file at `path`, for use as a salt.
 
-    A salt used in an expression is a literal of the plan; adding it to
-    `spark.sql.redaction.string.regex` keeps it out of `explain`, the event
-    log and error messages of this session.
+    The line is read by a scalar subquery while the query runs, so the secret
+    is neither a literal of a plan nor a setting of the session, and stays out
+    of `explain` and the event log.  An empty file, or one of several lines,
+    fails the query.
     """
-    key = "spark.sql.redaction.string.regex"
-    pattern = re.escape(secret)
-    current = spark.conf.get(key, None)
-    if current and pattern in current:
-        return
-    spark.conf.set(key, f"{current}|{pattern}" if current else pattern)
+    return F.coalesce(spark.read.text(path).scalar(), F.raise_error(F.lit("the secret file is empty")))
 
 
-def pseudonymize_id(df: DataFrame, salt: str, column: str = "NU_INSCRICAO") -> DataFrame:
+def pseudonymize_id(df: DataFrame, salt: str | Column, column: str = "NU_INSCRICAO") -> DataFrame:
     """Add `aluno_anon_id`, the salted SHA-256 of the registration number."""
     return df.withColumn("aluno_anon_id", pseudonym(column, salt))
 
@@ -39,7 +34,7 @@ def pseudonymize_id(df: DataFrame, salt: str, column: str = "NU_INSCRICAO") -> D
 FALLBACK_PARTS = ("TP_SEXO", "NU_IDADE")
 
 
-def pseudonymize_fallback(df: DataFrame, salt: str) -> DataFrame:
+def pseudonymize_fallback(df: DataFrame, salt: str | Column) -> DataFrame:
     """Hash sex and age joined by `_` when a delivery has no registration number.
 
     NULL parts are skipped, so the id is never NULL; it is shared by every
@@ -69,7 +64,7 @@ STUDENT_COLUMNS = (
 )
 
 
-def students_table(exam: DataFrame, salt: str) -> DataFrame:
+def students_table(exam: DataFrame, salt: str | Column) -> DataFrame:
     """The pseudonymised candidate table: hashed id, typed fields, allow-listed columns only.
 
     Columns are chosen by an allow-list, so a column added to a delivery
@@ -106,7 +101,7 @@ def latest_delivery(exam: DataFrame, key: Sequence[str] = ("NU_INSCRICAO", "ano"
     return exam.groupBy(*key).agg(latest).select(*key, "_r.*").select(*exam.columns)
 
 
-def anonymized_sample(exam: DataFrame, salt: str, n: int = 100) -> DataFrame:
+def anonymized_sample(exam: DataFrame, salt: str | Column, n: int = 100) -> DataFrame:
     """The n smallest hashed ids per year, with their clean scores.
 
     Repeatable for a given salt.  A filtered row_number plans as a group

@@ -182,11 +182,8 @@ def quality_gate(exam: DataFrame, census: DataFrame, null_limits: Mapping[str, f
     return report.withColumn("passed", F.col("observed") <= F.col("limit"))
 
 
-def lineage_history(exam: DataFrame, entity: str = "exam_results") -> DataFrame:
-    """Per delivered source file: when it was loaded, rows, candidates, years, and its run order.
-
-    The ranking runs over one row per file, a table of delivery metadata.
-    """
+def delivered_files(exam: DataFrame, entity: str = "exam_results") -> DataFrame:
+    """Per delivered source file: when it was loaded, its rows, candidates and years."""
     files = exam.groupBy("source_file").agg(
         F.min("ingested_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows_loaded"),
@@ -194,16 +191,28 @@ def lineage_history(exam: DataFrame, entity: str = "exam_results") -> DataFrame:
         F.min("ano").alias("ano_min"),
         F.max("ano").alias("ano_max"),
     )
-    w = Window.orderBy("loaded_at")
-    return files.select(
-        F.lit(entity).alias("entity"),
+    return files.select(F.lit(entity).alias("entity"), *files.columns)
+
+
+def lineage_history(files: DataFrame) -> DataFrame:
+    """The load history: recorded files in the order of their loads, each with its latest figures.
+
+    `files` holds rows of `delivered_files` from any number of loads.  Of a
+    file recorded more than once, the row with most rows counts.  The ranking
+    runs over one row per file, a table of delivery metadata.
+    """
+    figures = ("rows_loaded", "loaded_at", "candidates", "ano_min", "ano_max")
+    latest = files.groupBy("entity", "source_file").agg(F.max(F.struct(*figures)).alias("f"))
+    order = F.rank().over(Window.partitionBy("entity").orderBy("f.loaded_at")).cast("int")
+    return latest.select(
+        "entity",
         "source_file",
-        "loaded_at",
-        "rows_loaded",
-        "candidates",
-        "ano_min",
-        "ano_max",
-        F.rank().over(w).cast("int").alias("run_order"),
+        "f.loaded_at",
+        "f.rows_loaded",
+        "f.candidates",
+        "f.ano_min",
+        "f.ano_max",
+        order.alias("run_order"),
     )
 
 

@@ -85,21 +85,27 @@ def read_mart(
 # ---------------------------------------------------------------------------
 
 
-def school_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-school, per-year mart over all years and municipalities (not written)."""
-    return marts.school_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir))
+def school_mart(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None, municipios: Iterable[str] | None = None
+) -> DataFrame:
+    """The per-school, per-year mart, by default of all years and municipalities (not written)."""
+    return marts.school_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir), years, municipios)
 
 
-def school_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the mart for every year and municipality; return it read back."""
+def school_mart_load(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None, municipios: Iterable[str] | None = None
+) -> DataFrame:
+    """Build and write the mart, by default for every year and municipality; return it read back."""
     path = run_folder(spark, "school_mart") + "/mart"
-    load_school_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir), path)
+    load_school_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir), path, years, municipios)
     return read_mart(spark, path)
 
 
-def municipality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_mart(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None, municipios: Iterable[str] | None = None
+) -> DataFrame:
     """The mart as it is built from exam deliveries without school codes."""
-    return marts.municipality_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir))
+    return marts.municipality_mart(tables.exam(spark, data_dir), tables.census(spark, data_dir), years, municipios)
 
 
 def normalize_exam(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -27,15 +27,22 @@ from boletim.plans.marts import load_school_mart
 from boletim.sources import tables
 from boletim.sources.csv_files import read_csv_back, write_csv
 from boletim.sources.parquet_files import write_partitioned
-from boletim.sources.storage import run_folder
+from boletim.sources.storage import path_exists, run_folder, write_text
 
 PROFILE_TABLE = "boletim_school_profile"
 
-# Demonstration salt for the registered jobs; production callers pass
-# their own secret, read from their secret store.
+# Public salt for trying the jobs out; a real load names its own secret file.
 DEMO_SALT = "boletim-demo-salt"
 
 
+def salt_column(spark: SparkSession, salt_file: str | None) -> Column:
+    """The salt in `salt_file`; without one, the public demonstration salt."""
+    if salt_file is None:
+        salt_file = run_folder(spark, "demo_salt") + "/salt"
+        write_text(spark, salt_file, DEMO_SALT)
+    return privacy.read_secret(spark, salt_file)
+
+
 def publish_profile(spark: SparkSession, exam: DataFrame, census: DataFrame, table: str | None = None) -> str:
     """Write the school-year profile as Parquet partitioned by year; return its path.
 
@@ -102,24 +109,22 @@ def school_profile_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def build_students(spark: SparkSession, exam: DataFrame, salt: str) -> str:
+def build_students(spark: SparkSession, exam: DataFrame, salt_file: str | None) -> str:
     """Write the pseudonymised candidate table partitioned by year; return its path."""
-    privacy.hide_secret(spark, salt)
     path = run_folder(spark, "students") + "/students"
-    write_partitioned(privacy.students_table(exam, salt), path, ("ano",), cluster=False)
+    write_partitioned(privacy.students_table(exam, salt_column(spark, salt_file)), path, ("ano",), cluster=False)
     return path
 
 
-def students_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def students_table_build(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
     """Build and write the candidate table; return it read back."""
-    path = build_students(spark, tables.exam(spark, data_dir), DEMO_SALT)
+    path = build_students(spark, tables.exam(spark, data_dir), salt_file)
     return spark.read.parquet(path).select(*privacy.STUDENT_COLUMNS)
 
 
-def anonymized_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymized_sample(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
     """The 100 smallest hashed ids of each year with their scores."""
-    privacy.hide_secret(spark, DEMO_SALT)
-    return privacy.anonymized_sample(tables.exam(spark, data_dir), DEMO_SALT, 100)
+    return privacy.anonymized_sample(tables.exam(spark, data_dir), salt_column(spark, salt_file), 100)
 
 
 def _drop_partitions(spark: SparkSession, table_path: str, column: str, keep) -> list[str]:
@@ -139,9 +144,11 @@ def _drop_partitions(spark: SparkSession, table_path: str, column: str, keep) ->
     return dropped
 
 
-def apply_retention(spark: SparkSession, data_dir: str, as_of_year: int = 2023, keep_years: int = 5) -> DataFrame:
+def apply_retention(
+    spark: SparkSession, data_dir: str, as_of_year: int = 2023, keep_years: int = 5, salt_file: str | None = None
+) -> DataFrame:
     """Write the candidate table, drop its expired year partitions, return what remains."""
-    path = build_students(spark, tables.exam(spark, data_dir), DEMO_SALT)
+    path = build_students(spark, tables.exam(spark, data_dir), salt_file)
     cutoff = as_of_year - keep_years
     _drop_partitions(spark, path, "ano", lambda v: v.isdigit() and int(v) > cutoff)
     kept = spark.read.parquet(path)
@@ -150,11 +157,10 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of_year: int = 2023,
     )
 
 
-def pseudonymize_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymize_id(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
     """Every exam row with its salted hashed registration number, id column removed."""
-    privacy.hide_secret(spark, DEMO_SALT)
     exam = tables.exam(spark, data_dir)
-    return privacy.pseudonymize_id(exam, DEMO_SALT).select("aluno_anon_id", "ano", "CO_ESCOLA")
+    return privacy.pseudonymize_id(exam, salt_column(spark, salt_file)).select("aluno_anon_id", "ano", "CO_ESCOLA")
 
 
 # ---------------------------------------------------------------------------
@@ -203,12 +209,18 @@ def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return gated_load(tables.exam(spark, data_dir), tables.census(spark, data_dir), folder)
 
 
-def lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append this load's lineage rows to the history table and return the history."""
-    path = run_folder(spark, "lineage") + "/history"
-    rows = quality.lineage_history(tables.exam(spark, data_dir))
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("entity") == "exam_results")
+def lineage_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Append this load's lineage rows to the table at `history` (by default a new one) and return the history.
+
+    Only files that the history lacks, or holds with other figures, are
+    appended, so repeating a load changes nothing.
+    """
+    path = history or run_folder(spark, "lineage") + "/history"
+    files = quality.delivered_files(tables.exam(spark, data_dir))
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        files = files.exceptAll(spark.read.parquet(path))
+    files.write.mode("append").parquet(path)
+    return quality.lineage_history(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------------------
@@ -296,7 +308,12 @@ PLAN_SCHEMA = StructType(
 
 
 def export_plan(plan: DataFrame, path: str) -> DataFrame:
-    """Write the plan as one CSV file in position order, read it back and check it matches."""
+    """Write the plan as one CSV file in position order, read it back and check it matches.
+
+    The plan is computed once and kept by a checkpoint, so that both sides of
+    the comparison hold the same digits.
+    """
+    plan = plan.checkpoint()
     write_csv(plan.orderBy("position"), path, single_file=True)
     back = read_csv_back(plan.sparkSession, path, PLAN_SCHEMA)
     if not (plan.exceptAll(back).isEmpty() and back.exceptAll(plan).isEmpty()):

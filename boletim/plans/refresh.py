@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boletim.operators import marts, merge, privacy
 from boletim.operators.normalize import conform_schema
 from boletim.plans.ingest import stage_verified
-from boletim.plans.publish import DEMO_SALT, build_students, gated_load, publish_profile
+from boletim.plans.publish import build_students, gated_load, publish_profile, salt_column
 from boletim.sources import landed as raw
 from boletim.sources import tables
 from boletim.sources.storage import run_folder
@@ -27,7 +27,7 @@ def conform_staged(staged: DataFrame, landed: DataFrame, exam_schema) -> DataFra
     return conform_schema(rows, exam_schema)
 
 
-def refresh(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+def refresh(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
     """Run every step of the refresh and return (step, status, rows, path)."""
     folder = run_folder(spark, "refresh")
     exam, census = tables.exam(spark, data_dir), tables.census(spark, data_dir)
@@ -51,11 +51,11 @@ def refresh(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFr
     if failed == 0:
         mart = spark.read.parquet(f"{folder}/mart")
         steps.append(("school_mart", "written", mart.count(), f"{folder}/mart"))
-        students_path = build_students(spark, current_exam, salt)
+        students_path = build_students(spark, current_exam, salt_file)
         steps.append(("students", "written", spark.read.parquet(students_path).count(), students_path))
         profile_path = publish_profile(spark, current_exam, current_census)
         steps.append(("profile", "published", spark.read.parquet(profile_path).count(), profile_path))
-        sample = privacy.anonymized_sample(current_exam, salt, 100)
+        sample = privacy.anonymized_sample(current_exam, salt_column(spark, salt_file), 100)
         sample.write.mode("overwrite").parquet(f"{folder}/report_sample")
         steps.append(("report_sample", "written", spark.read.parquet(f"{folder}/report_sample").count(), f"{folder}/report_sample"))
     else:

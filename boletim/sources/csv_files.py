@@ -84,13 +84,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export written by `write_csv` with its declared column types."""
+    """Read an export written by `write_csv` with its declared column types.
+
+    An empty field is NULL and a quoted empty field is empty text: only the
+    reader's own mark for an empty field, a character that texts do not hold,
+    counts as NULL.
+    """
     return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
         .schema(schema)

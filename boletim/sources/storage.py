@@ -42,6 +42,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file on the file system of the session; an existing one is an error."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on the file system of the session."""
     jvm = spark.sparkContext._jvm

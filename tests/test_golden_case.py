@@ -80,12 +80,3 @@ def test_fallback_pseudonym_hashes_sex_and_age(spark):
     assert got[0] == "c87cc7014bff1cb351358da9472686cee150782e0db11571ed8aabaa458f61ec"
     assert got[1] == hashlib.sha256(b"test-salt").hexdigest()
     assert got[2] == hashlib.sha256(b"test-salt2").hexdigest()
-
-
-def test_salt_is_hidden_from_plans(spark, inputs):
-    exam, _ = inputs
-    privacy.hide_secret(spark, "very-secret-salt")
-    df = privacy.pseudonymize_id(exam, "very-secret-salt")
-    plan = df._jdf.queryExecution().toString()
-    assert "very-secret-salt" not in plan
-    assert df.where(F.col("aluno_anon_id").isNull()).count() == 0
