@@ -10,6 +10,8 @@ table of all bit patterns of the longest code word.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,13 @@ BLOCK_IDS = 256
 LONGEST = 18
 END_ID = 2
 
+# Latin letters, and ASCII punctuation without the apostrophe, which may begin a contraction
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+MARKS = r"!-&(-/:-@\[-`{-~"
+# byte-level vocabularies write bytes that do not print as the letters from U+0100 on
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(UNPRINTED)}
+
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Length of each id's code word, at most `longest` bits (package-merge); 0 for ids that never occur."""
@@ -88,15 +97,19 @@ def pack(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[bytes
     """The bits of all ids, and the bit offset of each block."""
     sizes = lengths[ids]
     offsets = np.cumsum(np.append(0, sizes[:-1]), dtype=np.int64)[::BLOCK_IDS] if len(ids) else np.zeros(0, np.int64)
-    longest = int(sizes.max(initial=1))
-    parts = []
+    ends = np.cumsum(sizes, dtype=np.int64)
+    total = int(ends[-1]) if len(ids) else 0
+    slots = np.zeros(total // 32 + 2)
     for start in range(0, len(ids), 1 << 18):
-        own, size = words[ids[start : start + (1 << 18)]], sizes[start : start + (1 << 18)]
-        place = np.arange(longest)
-        shift = size[:, None].astype(np.int64) - 1 - place
-        parts.append(((own[:, None] >> np.maximum(shift, 0)) & 1)[shift >= 0].astype(np.uint8))
-    bits = np.concatenate(parts) if parts else np.zeros(0, np.uint8)
-    return np.packbits(bits).tobytes(), offsets.astype("<u8").tobytes()
+        size, end = sizes[start : start + (1 << 18)].astype(np.int64), ends[start : start + (1 << 18)]
+        slot, place = (end - size) >> 5, (end - size) & 31
+        # a word begins in one slot of 32 bits and may reach into the next; no two words share a bit, so sums join them
+        window = words[ids[start : start + (1 << 18)]].astype(np.uint64) << (64 - size - place).astype(np.uint64)
+        first = int(slot[0])
+        for reach, part in enumerate((window >> np.uint64(32), window & np.uint64(0xFFFFFFFF))):
+            sums = np.bincount(slot - first, weights=part)
+            slots[first + reach : first + reach + len(sums)] += sums
+    return slots.astype(">u4").tobytes()[: (total + 7) // 8], offsets.astype("<u8").tobytes()
 
 
 class Unpacker:
@@ -140,8 +153,15 @@ class LibraryEncoder:
     a text is cut before each space between two other characters and put
     together from the parts' ids.  Texts with other white space around a space
     are encoded whole.  At most `known_parts` parts are kept at a time.
+
+    The library's splitting costs more than its merges.  Parts of Latin
+    letters, punctuation and single line breaks are therefore split here, and
+    their pieces go straight to the library's merges, each distinct one once.
     """
 
+    PIECE = re.compile(f"[{LETTERS}]+|[{MARKS}]+|\n")
+    NOT_SIMPLE = re.compile(f"[^{LETTERS}{MARKS}\n]|^\n|\n(?![{LETTERS}{MARKS}])")
+
     def __init__(self, path: str, known_parts: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -152,20 +172,42 @@ class LibraryEncoder:
         self.library.no_padding()
         self.known_parts = known_parts
         self.parts: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.odd: set[str] = set()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(row.ids, "<u4").tobytes() for row in found]
 
+    def _merged(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            if piece.isascii():  # here only a space and a line break do not print
+                written = piece.replace(" ", "\u0120").replace("\n", "\u010a")
+            else:
+                written = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.library.model.tokenize(written)])
+            self.pieces[piece] = ids.tobytes()
+        return self.pieces[piece]
+
+    def _learn(self, unseen: set[str]) -> None:
+        """Keep the ids of each part, as they are after a space."""
+        others = []
+        for part in unseen:
+            if not part or self.NOT_SIMPLE.search(part):
+                others.append(part)
+            else:
+                first, *rest = self.PIECE.findall(part)
+                self.parts[part] = b"".join(map(self._merged, (" " + first, *rest)))
+        self.parts.update(zip(others, self._ids([" " + part for part in others]), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.parts) > self.known_parts:
-            self.parts, self.odd = {}, set()
+            self.parts, self.pieces, self.odd = {}, {}, set()
         rows = [text.split(" ") for text in texts]
         heads = [parts.pop(0) for parts in rows]
-        unseen = sorted(set().union(*rows).difference(self.parts))
+        unseen = set().union(*rows).difference(self.parts)
         self.odd.update(part for part in unseen if not part or part[0].isspace() or part[-1].isspace())
-        self.parts.update(zip(unseen, self._ids([" " + part for part in unseen]), strict=True))
+        self._learn(unseen)
         for number, (head, parts) in enumerate(zip(heads, rows, strict=True)):
             if parts and (not head or head[-1].isspace() or not self.odd.isdisjoint(parts)):
                 heads[number], rows[number] = texts[number], []

@@ -76,3 +76,16 @@ def test_token_files_read_back(spark, odd_documents, no_documents):
     folder = token_files.token_file_folder(spark)
     token_files.write_token_files(no_documents, token_files.library_encoder(path), 50_257, folder)
     assert token_files.read_token_files(spark, folder, "x", "n long", lambda ids: {"n": len(ids)}).count() == 0
+
+
+def test_split_parts_have_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = token_files.LibraryEncoder(path, known_parts=50).encode
+    draw = np.random.default_rng(5)
+    pieces = ["a", "Word", "\u00e9t\u00e9", "\u00df", "\u00d7", "'s", "'", "...", "$$$", "7", "\n", "\n\n", "\t", " ", " ", " ", "\u4e16", "\u00a0", "<|endoftext|>"]
+    texts = ["".join(draw.choice(pieces, draw.integers(0, 12))) for _ in range(4000)]
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    for start in range(0, len(texts), 100):
+        for text, ids in zip(texts[start : start + 100], encode(texts[start : start + 100]), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
