@@ -166,13 +166,18 @@ def quality_gate(exam: DataFrame, census: DataFrame, null_limits: Mapping[str, f
         F.lit("duplicate_keys:school_census").alias("check"), "observed", F.lit(0.0).alias("limit")
     )
     keys = census.select(F.col("CO_ENTIDADE").alias("CO_ESCOLA"), "ano").distinct().withColumn("_found", F.lit(True))
-    marked = exam.select("CO_ESCOLA", "ano").join(keys, ["CO_ESCOLA", "ano"], "left")
+    # rows are counted per school before the join, so candidates without a school are one row a year
+    per_school = exam.groupBy("CO_ESCOLA", "ano").agg(F.count(F.lit(1)).alias("_rows"))
     school = F.col("CO_ESCOLA").isNotNull()
-    recon = marked.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(~school).alias("no_school"),
-        F.count_if(school & F.col("_found").isNotNull()).alias("found"),
-        F.count_if(school & F.col("_found").isNull()).alias("rest"),
+
+    def rows(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+    recon = per_school.join(keys, ["CO_ESCOLA", "ano"], "left").agg(
+        rows(F.lit(True)).alias("total"),
+        rows(~school).alias("no_school"),
+        rows(school & F.col("_found").isNotNull()).alias("found"),
+        rows(school & F.col("_found").isNull()).alias("rest"),
     ).select(
         F.lit("reconcile:exam_results").alias("check"),
         (F.col("total") - (F.col("no_school") + F.col("found") + F.col("rest"))).cast("double").alias("observed"),

@@ -451,25 +451,24 @@ def score_boxplot(freq: DataFrame, key: Sequence[str] = ("co_escola", "ano")) ->
 def top_bottom_schools(profile: DataFrame, subject: str = "mt", k: int = 10) -> DataFrame:
     """The k best and k worst schools per year by mean score; ties by school code.
 
-    One pass: both positions are numbered over the same per-year window (one
-    row per school), and each row is emitted once per list it makes.
+    Each school stands once in either list, so one window numbers both, and
+    Spark drops all but k rows of a list in each task before the shuffle.
     """
     v = _avg(subject)
-    scored = profile.where(F.col(v).isNotNull()).select("ano", "co_escola", "nome", F.col(v).alias("score"))
-    by_year = Window.partitionBy("ano")
-    ranked = scored.select(
-        "*",
-        F.row_number().over(by_year.orderBy(F.desc("score"), F.asc("co_escola"))).alias("_top"),
-        F.row_number().over(by_year.orderBy(F.asc("score"), F.asc("co_escola"))).alias("_bottom"),
-    ).where((F.col("_top") <= k) | (F.col("_bottom") <= k))
     lists = F.array(
-        F.struct(F.lit("top").alias("list"), F.col("_top").alias("position")),
-        F.struct(F.lit("bottom").alias("list"), F.col("_bottom").alias("position")),
+        F.struct(F.lit("top").alias("list"), (-F.col("score")).alias("rank_by")),
+        F.struct(F.lit("bottom").alias("list"), F.col("score").alias("rank_by")),
     )
+    entries = (
+        profile.where(F.col(v).isNotNull())
+        .select("ano", "co_escola", "nome", F.col(v).alias("score"))
+        .select("*", F.inline(lists))
+    )
+    order = Window.partitionBy("ano", "list").orderBy("rank_by", "co_escola")
     return (
-        ranked.select("ano", "co_escola", "nome", "score", F.explode(lists).alias("l"))
-        .where(F.col("l.position") <= k)
-        .select("ano", F.col("l.list").alias("list"), F.col("l.position").alias("position"), "co_escola", "nome", "score")
+        entries.withColumn("position", F.row_number().over(order))
+        .where(F.col("position") <= k)
+        .select("ano", "list", "position", "co_escola", "nome", "score")
     )
 
 

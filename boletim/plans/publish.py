@@ -50,13 +50,13 @@ def publish_profile(spark: SparkSession, exam: DataFrame, census: DataFrame, tab
     and cached reads of the table are refreshed after the load.
     """
     path = run_folder(spark, "school_profile") + "/profile"
-    profile = marts.school_profile(exam, census)
+    # adaptive execution splits large years over tasks and joins small ones
+    profile = marts.school_profile(exam, census).hint("rebalance", "ano")
     if table is None:
-        write_partitioned(profile, path, ("ano",))
+        write_partitioned(profile, path, ("ano",), cluster=False)
         return path
     (
-        profile.repartition(max(1, spark.sparkContext.defaultParallelism), "ano")
-        .write.mode("overwrite")
+        profile.write.mode("overwrite")
         .option("path", path)
         .option("compression", "snappy")
         .partitionBy("ano")

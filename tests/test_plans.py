@@ -2,7 +2,9 @@
 
 import re
 
+from boletim.operators import quality
 from boletim.plans import dashboard, marts, publish
+from boletim.sources import tables
 
 
 def plan_text(df):
@@ -46,3 +48,16 @@ def test_boxplot_reads_only_maths_scores(spark, sf001):
     plan = plan_text(dashboard.score_boxplot(spark, sf001))
     for schema in exam_read_schemas(plan):
         assert "NU_NOTA_MT" in schema and "NU_NOTA_CN" not in schema
+
+
+def test_top_and_bottom_lists_limit_groups_before_the_shuffle(spark, sf001):
+    plan = plan_text(dashboard.top_bottom_schools(spark, sf001))
+    assert len(re.findall(r"\(\d+\) WindowGroupLimit", plan)) >= 2
+    assert len([s for s in exam_read_schemas(plan) if "NU_NOTA" in s]) == 1
+
+
+def test_quality_gate_joins_school_counts_instead_of_exam_rows(spark, sf001):
+    tables_read = tables.exam(spark, sf001), tables.census(spark, sf001)
+    tree = quality.quality_gate(*tables_read)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [n for n, line in enumerate(tree) if "Join LeftOuter" in line]
+    assert joins and all("Aggregate" in tree[n + 1] for n in joins)
