@@ -152,7 +152,8 @@ class LibraryEncoder:
     A byte-level tokenizer never joins a word to the text before its space, so
     a text is cut before each space between two other characters and put
     together from the parts' ids.  Texts with other white space around a space
-    are encoded whole.  At most `known_parts` parts are kept at a time.
+    are encoded whole.  Beyond `known_parts` known parts, only those of the
+    texts at hand are kept.
 
     The library's splitting costs more than its merges.  Parts of Latin
     letters, punctuation and single line breaks are therefore split here, and
@@ -189,31 +190,39 @@ class LibraryEncoder:
             self.pieces[piece] = ids.tobytes()
         return self.pieces[piece]
 
-    def _learn(self, unseen: set[str]) -> None:
-        """Keep the ids of each part, as they are after a space."""
-        others = []
-        for part in unseen:
-            if not part or self.NOT_SIMPLE.search(part):
-                others.append(part)
-            else:
-                first, *rest = self.PIECE.findall(part)
-                self.parts[part] = b"".join(map(self._merged, (" " + first, *rest)))
-        self.parts.update(zip(others, self._ids([" " + part for part in others]), strict=True))
+    def _simple(self, text: str) -> bytes | None:
+        """The ids of a simple text, which may follow a space; None for other texts."""
+        word = text.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            return self._merged(text)
+        if not word or self.NOT_SIMPLE.search(word):
+            return None
+        first, *rest = self.PIECE.findall(word)
+        return b"".join(map(self._merged, (text[: len(text) - len(word)] + first, *rest)))
+
+    def _all_ids(self, texts: list[str]) -> list[bytes]:
+        found = [self._simple(text) for text in texts]
+        others = [number for number, ids in enumerate(found) if ids is None]
+        for number, ids in zip(others, self._ids([texts[number] for number in others]), strict=True):
+            found[number] = ids
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.parts) > self.known_parts:
-            self.parts, self.pieces, self.odd = {}, {}, set()
         rows = [text.split(" ") for text in texts]
         heads = [parts.pop(0) for parts in rows]
-        unseen = set().union(*rows).difference(self.parts)
-        self.odd.update(part for part in unseen if not part or part[0].isspace() or part[-1].isspace())
-        self._learn(unseen)
+        present = set().union(*rows)
+        if len(self.parts) > self.known_parts:
+            self.parts = {part: self.parts[part] for part in present & self.parts.keys()}
+            self.pieces, self.odd = {}, self.odd & present
+        unseen = list(present.difference(self.parts))
+        self.odd.update(part for part in unseen if part != part.strip() or not part)
+        self.parts.update(zip(unseen, self._all_ids([" " + part for part in unseen]), strict=True))
         for number, (head, parts) in enumerate(zip(heads, rows, strict=True)):
             if parts and (not head or head[-1].isspace() or not self.odd.isdisjoint(parts)):
                 heads[number], rows[number] = texts[number], []
         return [
             np.frombuffer(b"".join([head, *map(self.parts.__getitem__, parts)]), "<u4")
-            for head, parts in zip(self._ids(heads), rows, strict=True)
+            for head, parts in zip(self._all_ids(heads), rows, strict=True)
         ]
 
 
