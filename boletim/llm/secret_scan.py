@@ -4,7 +4,7 @@ The model is a linear-chain conditional random field.  It tags each token as
 the beginning (B), the inside (I) or the outside (O) of a secret from the
 token's shape, the words around it and features of the whole file.  The best
 tags are found by Viterbi's algorithm.  It learns from the fixed patterns'
-own finds in a bounded sample of documents.
+own finds in a bounded sample of the whole table.
 
 Only tokens of at least eight characters with a digit may belong to a secret.
 All others are outside by definition, so runs of such tokens, with one
@@ -17,14 +17,17 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.functions.shipping import ship_with_tasks
-from boletim.llm.batches import add_struct, first_by_hash
+from boletim.llm.batches import add_struct, slices, texts_of
 
 ship_with_tasks(__name__)
 
@@ -181,44 +184,54 @@ def train(runs: list[Run], tags: list[list[int]], steps: int = 60, penalty: floa
     return model
 
 
-def fit(documents: DataFrame, sample_rows: int = 2000, sample_runs: int = 1500) -> TagModel | None:
-    """Learn tags from the patterns' finds in at most `sample_rows` documents that hold a digit.
+def examples_of(text: str) -> Iterator[tuple[bool, int, dict]]:
+    """(whether it holds a secret, hash, features and tags) of all runs in a text, tagged by the patterns."""
+    raw = text.encode("utf-8", "replace")
+    spans = pattern_spans(text, raw)
+    for run in runs_of(text, raw):
+        inside = [
+            may and any(low <= start and end <= high + 1 for low, _, high in spans)
+            for (start, end), may in zip(run.spans, run.open, strict=True)
+        ]
+        tags = [OUTSIDE if not own else INSIDE if at and inside[at - 1] else BEGIN for at, own in enumerate(inside)]
+        features = run.features.astype("<i4")
+        key = int.from_bytes(blake2b(features.tobytes() + bytes(tags), digest_size=7).digest())
+        yield any(inside), key, {"features": features.ravel().tolist(), "open": run.open, "tags": tags}
+
+
+def fit(documents: DataFrame, sample_runs: int = 1500) -> TagModel | None:
+    """Learn tags from the patterns' finds in the whole table.
 
-    At most `sample_runs` runs of tokens from them are used.  None is returned
-    if the patterns find nothing there to learn from.
+    Half of at most `sample_runs` runs hold a secret and half hold none.  Each
+    half is drawn by hash from all distinct runs of its kind, so that neither
+    copies nor a file full of secrets nor their rarity can empty the other.
+    None is returned if the patterns find nothing to learn from.
     """
-    digits = documents.select("doc_id", "text").where("doc_id is not null").where(F.col("text").rlike("[0-9]"))
-    chosen = F.broadcast(first_by_hash(digits.select("doc_id"), "doc_id", sample_rows).distinct())
+    half = sample_runs // 2
+    fields = StructType.fromDDL("secret boolean, key long, features array<int>, open array<boolean>, tags array<int>")
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        kept: dict[bool, dict[int, dict]] = {True: {}, False: {}}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for text in texts_of(part, "text"):
+                    for secret, key, example in examples_of(text):
+                        kept[secret][key] = example
+                        if len(kept[secret]) > 4 * half:
+                            kept[secret] = dict(sorted(kept[secret].items(), key=itemgetter(0))[:half])
+        rows = [
+            {"secret": secret, "key": key, **own[key]} for secret, own in kept.items() for key in sorted(own)[:half]
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(fields))
 
-    def start():
-        def learn(text: str) -> dict:
-            raw = text.encode("utf-8", "replace")
-            spans = pattern_spans(text, raw)
-            rows = []
-            for run in runs_of(text, raw):
-                inside = [
-                    may and any(low <= start and end <= high + 1 for low, _, high in spans)
-                    for (start, end), may in zip(run.spans, run.open, strict=True)
-                ]
-                gold = [
-                    OUTSIDE if not own else INSIDE if at and inside[at - 1] else BEGIN for at, own in enumerate(inside)
-                ]
-                rows.append({"features": run.features.ravel().tolist(), "open": run.open, "tags": gold})
-            return {"runs": rows}
-
-        return lambda texts: [learn(text) for text in texts]
-
-    fields = StructType.fromDDL("runs array<struct<features: array<int>, open: array<boolean>, tags: array<int>>>")
-    found = add_struct(digits.join(chosen, "doc_id"), "text", "x", fields, start)
-    rows = (
-        found.select("doc_id", F.explode("x.runs").alias("run"))
-        .select("doc_id", "run.*")
-        .orderBy(F.size(F.filter("tags", lambda t: t > 0)) == 0, F.xxhash64("doc_id", "features"), "doc_id", "features")
-        .limit(sample_runs)
-        .collect()
-    )
-    if not any(any(row["tags"]) for row in rows):
+    drawn = documents.select("text").where(F.col("text").rlike("[0-9]")).mapInArrow(draw, fields)
+    place = F.row_number().over(Window.partitionBy("secret").orderBy("key"))
+    rows = drawn.dropDuplicates(["secret", "key"]).withColumn("place", place).where(F.col("place") <= half).collect()
+    if not any(row["secret"] for row in rows):
         return None
+    rows.sort(key=itemgetter("secret", "key"))
     runs = [Run([], np.array(row["features"]).reshape(len(row["tags"]), -1), list(row["open"])) for row in rows]
     return train(runs, [list(row["tags"]) for row in rows])
 

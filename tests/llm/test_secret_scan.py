@@ -47,6 +47,23 @@ def test_model_finds_what_patterns_miss_and_leaves_prose_alone(spark):
     assert secret_scan.secret_spans(plain, model) == []
 
 
+def test_a_file_full_of_secrets_does_not_make_dates_secret(spark):
+    draw = random.Random(6)
+    dump = "\n".join(f'token = "{fake_secret(draw)}"' for _ in range(1600))
+    rows = [(i, f"{prose(i, 20)} call 555-0{i:03}-22 on 2021-03-{i % 28 + 1:02} {prose(i + 500, 20)}") for i in range(200)]
+    model = secret_scan.fit(spark.createDataFrame([*rows, (200, dump)], "doc_id long, text string"))
+    plain = f"{prose(1002, 20)} call 555-0199-77 on 2022-05-06 {prose(1003, 20)}"
+    assert secret_scan.secret_spans(plain, model) == []
+
+
+def test_one_secret_among_many_numbers_is_learned(spark):
+    draw = random.Random(7)
+    numbers = spark.range(20_000).selectExpr("id as doc_id", "concat('on 2021-03-04 we sold ', id + 10000000) as text")
+    for i in range(3):
+        single = spark.createDataFrame([(-i, f'token = "{fake_secret(draw)}"')], "doc_id long, text string")
+        assert secret_scan.fit(numbers.union(single)) is not None
+
+
 def test_best_tags_match_enumeration():
     from itertools import product
 
