@@ -6,18 +6,15 @@ token's shape, the words around it and features of the whole file.  The best
 tags are found by Viterbi's algorithm.  It learns from the fixed patterns'
 own finds in a bounded sample of the whole table.
 
-Only tokens of at least eight characters with a digit may belong to a secret.
-All others are outside by definition, so runs of such tokens, with one
-neighbour on either side, are decoded on their own without changing the result.
+Tokens end at white space and quotes only, so that a password with symbols is
+one token, and every token may get any tag.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from operator import itemgetter
 
 import numpy as np
@@ -38,14 +35,26 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+|[^\sA-Za-z0-9+/_.-]")
-DIGITS = b"0123456789"
 PLACEHOLDER = "[SECRET]"
 
+QUOTES = "\"'`\u2018\u2019\u201c\u201d\u201e\u00ab\u00bb"
+DIGIT, LOWER, UPPER, LETTER, SYMBOL = 1, 2, 4, 8, 16
+LAST_CODE = 0x3001
+
+SIZES = (2, 4, 8, 16, 24, 40)
+CHANGES = (1, 2, 3, 5, 9)
+LEVELS = (0.001, 0.01, 0.05, 0.1, 0.3)
 NEIGHBOURS = 256
-SHAPES = 7 * 16
-LEVELS = 6
-FEATURES = SHAPES + 4 * NEIGHBOURS + 2 * LEVELS + 1
+# how many values each feature of a token has: size with kinds of characters, kinds alone, size with whether
+# letters and digits mix, changes of kind, four neighbours, what stands before, digits and symbols in the file,
+# and one that all tokens share
+WIDTHS = (7 * 32, 32, 7 * 2, 6, *[NEIGHBOURS] * 4, 4, 6, 6, 1)
+CONTEXT = slice(4, 9)
+OFFSETS = np.cumsum((0, *WIDTHS))[:-1]
+PADDING = sum(WIDTHS)
+UNKNOWN = PADDING + 1
+FEATURES = PADDING + 2
+REACH = 4
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NEVER = -1e4
 
@@ -63,64 +72,81 @@ def pattern_spans(text: str, raw: bytes) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-@dataclass(frozen=True)
-class Run:
-    """Neighbouring tokens that may be secret, with one more token on either side."""
+def _character_kinds() -> np.ndarray:
+    """The kind of each character as one bit, 0 for white space and quotes; all after the last code are letters."""
+
+    def kind(char: str) -> int:
+        if char.isspace() or char in QUOTES:
+            return 0
+        if char.isdigit():
+            return DIGIT
+        if char.isalpha():
+            return LOWER if char.islower() else UPPER if char.isupper() else LETTER
+        return SYMBOL
+
+    return np.array([*map(kind, map(chr, range(LAST_CODE))), LETTER], np.uint8)
 
-    spans: list[tuple[int, int]]
-    features: np.ndarray
-    open: list[bool]
-
-
-def _shape(token: str) -> int:
-    size = int(np.searchsorted((2, 4, 8, 16, 24, 40), len(token), side="right"))
-    digit = any(map(str.isdigit, token))
-    lower = token != token.upper()
-    upper = token != token.lower()
-    return size * 16 + digit * 8 + lower * 4 + upper * 2 + (not token.isalnum())
-
-
-def _level(part: int, whole: int) -> int:
-    return int(np.searchsorted((0.001, 0.01, 0.05, 0.1, 0.3), part / max(1, whole), side="right"))
-
-
-def runs_of(text: str, raw: bytes) -> Iterator[Run]:
-    """All runs of tokens that may be secret, with the features of each token."""
-    plain = raw.translate(None, DIGITS)
-    if len(plain) == len(raw):
-        return
-    tokens = [(m.group(), m.start(), m.end()) for m in TOKEN.finditer(text)]
-    may = [len(t) >= 8 and len(t) != len(t.translate(_NO_DIGITS)) for t, _, _ in tokens]
-    symbols = len(raw) - len(raw.translate(None, b"{}[]()<>=;:\"'"))
-    file_features = [
-        SHAPES + 4 * NEIGHBOURS + _level(len(raw) - len(plain), len(raw)),
-        SHAPES + 4 * NEIGHBOURS + LEVELS + _level(symbols, len(raw)),
-        FEATURES - 1,
-    ]
-
-    def word(at: int) -> int:
-        return zlib.crc32(tokens[at][0].lower().encode("utf-8", "replace")) % NEIGHBOURS if 0 <= at < len(tokens) else 0
-
-    at = 0
-    while at < len(tokens):
-        if not may[at]:
-            at += 1
-            continue
-        stop = at + 1
-        while stop < len(tokens) and may[stop]:
-            stop += 1
-        own = range(max(0, at - 1), min(len(tokens), stop + 1))
-        rows = [
-            [_shape(tokens[i][0])]
-            + [SHAPES + place * NEIGHBOURS + word(i + step) for place, step in enumerate((-3, -2, -1, 1))]
-            + file_features
-            for i in own
-        ]
-        yield Run([tokens[i][1:] for i in own], np.array(rows), [may[i] for i in own])
-        at = stop
 
+def _character_hashes() -> np.ndarray:
+    """A fixed random number for each character, the same for both cases; 0 for white space and quotes."""
+    drawn = np.random.default_rng(5).integers(1, 1 << 32, LAST_CODE + 1, np.uint32)
+    lower = [ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(LAST_CODE + 1))]
+    return np.where(CHARACTER_KINDS > 0, drawn[np.minimum(lower, LAST_CODE)], 0).astype(np.uint32)
 
-_NO_DIGITS = str.maketrans("", "", "0123456789")
+
+CHARACTER_KINDS = _character_kinds()
+CHARACTER_HASHES = _character_hashes()
+IS_QUOTE, ENDS_NAME = (np.isin(np.arange(LAST_CODE + 1), [*map(ord, chars)]) for chars in (QUOTES, ":=>"))
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """Start, end (exclusive) and features of all tokens of a text; `odd` ones look unlike a plain word."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    features: np.ndarray
+    odd: np.ndarray
+
+
+def tokens_of(text: str) -> Tokens:
+    """All tokens of a text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    places = np.minimum(codes, LAST_CODE)
+    kinds = CHARACTER_KINDS[places]
+    solid = kinds > 0
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return Tokens(starts, ends, np.zeros((0, len(WIDTHS)), np.int64), np.zeros(0, bool))
+    change = np.zeros(len(codes), bool)
+    change[:-1] = (kinds[1:] != kinds[:-1]) & solid[1:] & solid[:-1]
+    changes = np.add.reduceat(change, starts, dtype=np.int32)
+    held = np.bitwise_or.reduceat(kinds, starts)
+    words = np.add.reduceat(CHARACTER_HASHES[places], starts, dtype=np.uint32)
+    near = np.zeros(len(starts) + 4, np.int64)
+    near[3:-1] = (words * np.uint32(2654435761)) >> np.uint32(24)
+    size = np.searchsorted(SIZES, ends - starts, side="right")
+    quoted = (starts > 0) & IS_QUOTE[places[starts - 1]]
+    named = np.zeros(len(starts), bool)
+    named[1:] = ENDS_NAME[places[ends[:-1] - 1]]
+    digits = np.count_nonzero(kinds == DIGIT) / len(codes)
+    symbols = np.count_nonzero(kinds == SYMBOL) / len(codes)
+    features = np.empty((len(starts), len(WIDTHS)), np.int64)
+    columns = (
+        size * 32 + held,
+        held,
+        size * 2 + ((held & DIGIT > 0) & (held & (LOWER | UPPER | LETTER) > 0)),
+        np.searchsorted(CHANGES, changes, side="right"),
+        *(near[at : at + len(starts)] for at in (0, 1, 2, 4)),
+        quoted * 2 + named,
+        np.searchsorted(LEVELS, digits, side="right"),
+        np.searchsorted(LEVELS, symbols, side="right"),
+        0,
+    )
+    for at, column in enumerate(columns):
+        features[:, at] = column + OFFSETS[at]
+    return Tokens(starts, ends, features, (held & DIGIT > 0) | (changes >= 3) | (size >= 4))
 
 
 @dataclass(frozen=True)
@@ -130,23 +156,59 @@ class TagModel:
     emission: np.ndarray
     transition: np.ndarray
 
-    def potentials(self, run: Run) -> np.ndarray:
-        scores = self.emission[run.features].sum(axis=1)
-        scores[~np.array(run.open), BEGIN:] = NEVER
-        scores[0, INSIDE] = NEVER
+    def potentials(self, features: np.ndarray) -> np.ndarray:
+        """The score of each tag for each token."""
+        scores = self.emission[features[..., 0]]
+        for at in range(1, features.shape[-1]):
+            scores += self.emission[features[..., at]]
         return scores
 
-    def decode(self, run: Run) -> list[int]:
-        """The best tags (Viterbi); of equal paths the one with more outside tags at its end."""
-        scores = self.potentials(run)
-        best, back = scores[0], []
-        for row in scores[1:]:
-            paths = best[:, None] + self.transition
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        tags = [int(best.argmax())]
+    def may_be_secret(self, scores: np.ndarray) -> np.ndarray:
+        """False for tokens that are outside on the best path, whatever the tags around them.
+
+        Take any path with another tag there, make that tag O, and an I after it B:
+        if the path gains by this under all neighbours, the best path has O there.
+        """
+        move = self.transition
+        following = np.zeros(len(scores))
+        following[:-1] = scores[1:, INSIDE] - scores[1:, BEGIN]
+        following += max(0, (move[INSIDE] - move[BEGIN]).max())
+        may = np.zeros(len(scores), bool)
+        for tag in (BEGIN, INSIDE):
+            before = max(0, (move[:, tag] - move[:, OUTSIDE]).max())
+            after = max(0, (move[tag] - move[OUTSIDE])[:INSIDE].max())
+            inside = move[tag, INSIDE] - move[OUTSIDE, BEGIN] + following
+            may |= scores[:, tag] - scores[:, OUTSIDE] + before + np.maximum(after, inside) >= 0
+        return may
+
+    def decode(self, features: np.ndarray) -> np.ndarray:
+        """The best tags of a whole text (Viterbi).
+
+        Only stretches between tokens that are surely outside need the search step by step.
+        """
+        scores = self.potentials(features)
+        tags = np.zeros(len(scores), np.int8)
+        edges = np.flatnonzero(np.diff(self.may_be_secret(scores), prepend=False, append=False))
+        for start, stop in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+            first = self.transition[OUTSIDE] if start else np.array([0, 0, NEVER])
+            last = self.transition[:, OUTSIDE] if stop < len(scores) else np.zeros(3)
+            tags[start:stop] = self._search(scores[start:stop], first, last)
+        return tags
+
+    def _search(self, scores: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[int]:
+        columns = self.transition.T.tolist()
+        best, back = (scores[0] + first).tolist(), []
+        for row in scores[1:].tolist():
+            o, b, i = best
+            pointers = []
+            for tag, (from_o, from_b, from_i) in enumerate(columns):
+                x, y, z = o + from_o, b + from_b, i + from_i
+                pointers.append(0 if x >= y and x >= z else 1 if y >= z else 2)
+                best[tag] = max(x, y, z) + row[tag]
+            back.append(pointers)
+        tags = [int(np.argmax(best + last))]
         for pointers in reversed(back):
-            tags.append(int(pointers[tags[-1]]))
+            tags.append(pointers[tags[-1]])
         return tags[::-1]
 
 
@@ -155,103 +217,163 @@ def _logsum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train(runs: list[Run], tags: list[list[int]], steps: int = 60, penalty: float = 0.02) -> TagModel:
-    """Maximise the likelihood of the tags by gradient steps, with forward and backward sums."""
+def train(features: np.ndarray, tags: np.ndarray, steps: int = 80, penalty: float = 0.1) -> TagModel:
+    """Maximise the likelihood of the tags with Adam; its slopes come from forward and backward sums.
+
+    `features` (windows x tokens x features) and `tags` (windows x tokens) are stretches of equal length.
+    """
     model = TagModel(np.zeros((FEATURES, 3)), np.array([[0, 0, NEVER], [0, 0, 0], [0, 0, 0.0]]))
-    speed = [np.full_like(model.emission, 1e-6), np.full_like(model.transition, 1e-6)]
-    for _ in range(steps):
+    model.emission[PADDING, BEGIN:] = NEVER
+    values = (model.emission, model.transition)
+    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    gold, length = np.eye(3)[tags], tags.shape[1]
+    for step in range(1, steps + 1):
+        scores, move = model.potentials(features), model.transition
+        ahead, behind = [scores[:, 0]], [np.zeros((len(tags), 3))]
+        for at in range(1, length):
+            ahead.append(_logsum(ahead[-1][:, :, None] + move, 1) + scores[:, at])
+        for at in range(length - 1, 0, -1):
+            behind.append(_logsum(move + (scores[:, at] + behind[-1])[:, None, :], 2))
+        behind.reverse()
+        total = _logsum(ahead[-1], 1)[:, None]
+        wanted = gold - np.exp(np.stack(ahead, 1) + np.stack(behind, 1) - total[:, None])
         up_emission, up_transition = -penalty * model.emission, np.zeros((3, 3))
-        for run, gold in zip(runs, tags, strict=True):
-            scores = model.potentials(run)
-            ahead, behind = [scores[0]], [np.zeros(3)]
-            for row in scores[1:]:
-                ahead.append(_logsum(ahead[-1][:, None] + model.transition, 0) + row)
-            for row in scores[:0:-1]:
-                behind.append(_logsum(model.transition + row + behind[-1], 1))
-            behind.reverse()
-            total = _logsum(ahead[-1], 0)
-            likely = np.exp(np.array(ahead) + np.array(behind) - total)
-            wanted = np.eye(3)[gold] - likely
-            np.add.at(up_emission, run.features, wanted[:, None, :])
-            for at in range(1, len(gold)):
-                pair = ahead[at - 1][:, None] + model.transition + scores[at] + behind[at] - total
-                up_transition -= np.exp(pair)
-                up_transition[gold[at - 1], gold[at]] += 1
+        for tag in range(3):
+            weights = np.repeat(wanted[..., tag].ravel(), features.shape[2])
+            up_emission[:, tag] += np.bincount(features.ravel(), weights, FEATURES)
+        for at in range(1, length):
+            pair = ahead[at - 1][:, :, None] + move + (scores[:, at] + behind[at] - total)[:, None, :]
+            up_transition += gold[:, at - 1].T @ gold[:, at] - np.exp(pair).sum(axis=0)
+        up_emission[PADDING:] = 0
         up_transition[OUTSIDE, INSIDE] = 0
-        for value, slope, squares in zip((model.emission, model.transition), (up_emission, up_transition), speed, strict=True):
-            squares += slope**2
-            value += 0.5 * slope / np.sqrt(squares)
+        rate = 0.2 * (1 - step / steps) + 0.005
+        for at, slope in enumerate((up_emission, up_transition)):
+            first[at] = 0.9 * first[at] + 0.1 * slope
+            second[at] = 0.95 * second[at] + 0.05 * slope**2
+            values[at][...] += rate * first[at] / (1 - 0.9**step) / (np.sqrt(second[at] / (1 - 0.95**step)) + 1e-8)
     return model
 
 
-def examples_of(text: str) -> Iterator[tuple[bool, int, dict]]:
-    """(whether it holds a secret, hash, features and tags) of all runs in a text, tagged by the patterns."""
-    raw = text.encode("utf-8", "replace")
-    spans = pattern_spans(text, raw)
-    for run in runs_of(text, raw):
-        inside = [
-            may and any(low <= start and end <= high + 1 for low, _, high in spans)
-            for (start, end), may in zip(run.spans, run.open, strict=True)
+def pattern_tags(text: str, tokens: Tokens) -> np.ndarray:
+    """Tags by the fixed patterns: each token that holds a part of a found value, without the name before it."""
+    tags = np.zeros(len(tokens.starts), np.int8)
+    for start, kind, end in pattern_spans(text, text.encode("utf-8", "replace")):
+        value = ASSIGN.match(text, start).start(2) if kind == 0 else start
+        tags[np.searchsorted(tokens.ends, value, side="right") : np.searchsorted(tokens.starts, end)] = BEGIN
+    tags[1:][(tags[1:] > 0) & (tags[:-1] > 0)] = INSIDE
+    return tags
+
+
+class WindowSample:
+    """Of each group of windows (secret, odd or plain token in the middle) the distinct ones with the smallest hashes."""
+
+    def __init__(self, share: int):
+        self.share = share
+        self.kept: list[dict[int, tuple[list[int], list[int]]]] = [{}, {}, {}]
+        self.limits = [1 << 63] * 3
+
+    def add(self, text: str) -> None:
+        tokens = tokens_of(text)
+        count = len(tokens.starts)
+        if not count:
+            return
+        tags = np.zeros(count + 2 * REACH, np.int8)
+        tags[REACH:-REACH] = pattern_tags(text, tokens)
+        rows = np.full((len(tags), len(WIDTHS)), PADDING)
+        rows[REACH:-REACH] = tokens.features
+        own = tags.astype(np.uint64)
+        for column in rows.T:
+            own = (own ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            own ^= own >> np.uint64(29)
+        keys = np.zeros(count, np.uint64)
+        for at in range(2 * REACH + 1):
+            keys = (keys ^ own[at : at + count]) * np.uint64(0xBF58476D1CE4E5B9)
+            keys ^= keys >> np.uint64(32)
+        keys >>= np.uint64(1)
+        secret = tags[REACH:-REACH] > 0
+        for group, member in enumerate((secret, tokens.odd & ~secret, ~tokens.odd & ~secret)):
+            found = np.flatnonzero(member & (keys < np.uint64(self.limits[group])))
+            kept = self.kept[group]
+            for at in found[np.argsort(keys[found])][: self.share].tolist():
+                window = slice(at, at + 2 * REACH + 1)
+                kept[int(keys[at])] = (rows[window].ravel().tolist(), tags[window].tolist())
+            if len(kept) > 2 * self.share:
+                self.kept[group] = {key: kept[key] for key in sorted(kept)[: self.share]}
+                self.limits[group] = max(self.kept[group])
+
+    def rows(self) -> list[dict]:
+        return [
+            {"part": part, "key": key, "features": kept[key][0], "tags": kept[key][1]}
+            for part, kept in enumerate(self.kept)
+            for key in sorted(kept)[: self.share]
         ]
-        tags = [OUTSIDE if not own else INSIDE if at and inside[at - 1] else BEGIN for at, own in enumerate(inside)]
-        features = run.features.astype("<i4")
-        key = int.from_bytes(blake2b(features.tobytes() + bytes(tags), digest_size=7).digest())
-        yield any(inside), key, {"features": features.ravel().tolist(), "open": run.open, "tags": tags}
 
 
-def fit(documents: DataFrame, sample_runs: int = 1500) -> TagModel | None:
+def learn(rows: list) -> TagModel | None:
+    """The model of sampled windows; None if none of them holds a secret in its middle.
+
+    Each window is learned twice, once without what stands around each token, so that
+    secrets are also known by their looks where no familiar name stands before them.
+    """
+    if not any(row["part"] == 0 for row in rows):
+        return None
+    rows = sorted(rows, key=itemgetter("part", "key"))
+    tags = np.array([row["tags"] for row in rows])
+    features = np.array([row["features"] for row in rows]).reshape(*tags.shape, -1)
+    alone = features.copy()
+    alone[..., CONTEXT][alone[..., CONTEXT] != PADDING] = UNKNOWN
+    return train(np.concatenate([features, alone]), np.concatenate([tags, tags]))
+
+
+def fit(documents: DataFrame, sample_windows: int = 3000) -> TagModel | None:
     """Learn tags from the patterns' finds in the whole table.
 
-    Half of at most `sample_runs` runs hold a secret and half hold none.  Each
-    half is drawn by hash from all distinct runs of its kind, so that neither
-    copies nor a file full of secrets nor their rarity can empty the other.
+    At most `sample_windows` short windows of tokens are used: a third around
+    secrets, a third around other tokens that are no plain words (numbers,
+    dates, addresses, code), and a third around plain words.  Each third is
+    drawn by hash from all distinct windows of its kind, so that neither
+    copies nor a file full of secrets nor their rarity can empty another.
     None is returned if the patterns find nothing to learn from.
     """
-    half = sample_runs // 2
-    fields = StructType.fromDDL("secret boolean, key long, features array<int>, open array<boolean>, tags array<int>")
+    share = sample_windows // 3
+    fields = StructType.fromDDL("part int, key long, features array<int>, tags array<int>")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        kept: dict[bool, dict[int, dict]] = {True: {}, False: {}}
+        sample = WindowSample(share)
         for batch in batches:
             for part in slices(batch, "text"):
                 for text in texts_of(part, "text"):
-                    for secret, key, example in examples_of(text):
-                        kept[secret][key] = example
-                        if len(kept[secret]) > 4 * half:
-                            kept[secret] = dict(sorted(kept[secret].items(), key=itemgetter(0))[:half])
-        rows = [
-            {"secret": secret, "key": key, **own[key]} for secret, own in kept.items() for key in sorted(own)[:half]
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(fields))
+                    sample.add(text)
+        yield pa.RecordBatch.from_pylist(sample.rows(), schema=to_arrow_schema(fields))
 
-    drawn = documents.select("text").where(F.col("text").rlike("[0-9]")).mapInArrow(draw, fields)
-    place = F.row_number().over(Window.partitionBy("secret").orderBy("key"))
-    rows = drawn.dropDuplicates(["secret", "key"]).withColumn("place", place).where(F.col("place") <= half).collect()
-    if not any(row["secret"] for row in rows):
-        return None
-    rows.sort(key=itemgetter("secret", "key"))
-    runs = [Run([], np.array(row["features"]).reshape(len(row["tags"]), -1), list(row["open"])) for row in rows]
-    return train(runs, [list(row["tags"]) for row in rows])
+    drawn = documents.select("text").mapInArrow(draw, fields).dropDuplicates(["part", "key"])
+    place = F.row_number().over(Window.partitionBy("part").orderBy("key"))
+    return learn(drawn.withColumn("place", place).where(F.col("place") <= share).collect())
 
 
 def secret_spans(text: str, model: TagModel | None) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all finds: those of the patterns, and the model's where no pattern's find overlaps."""
-    raw = text.encode("utf-8", "replace")
-    base = pattern_spans(text, raw)
-    added = []
-    if model is not None:
-        for run in runs_of(text, raw):
-            tags = model.decode(run)
-            for at, tag in enumerate(tags):
-                if tag == BEGIN:
-                    last = at
-                    while last + 1 < len(tags) and tags[last + 1] == INSIDE:
-                        last += 1
-                    start, end = run.spans[at][0], run.spans[last][1]
-                    if not any(low < end and start < high for low, _, high in base):
-                        added.append((start, 3, end))
+    """(start, kind, end) of all finds: those of the patterns, and what else the model finds.
+
+    Where a pattern's find ends within a token that the model tags, as at a
+    symbol in a password, the rest of the token is a find of its own.
+    """
+    base = pattern_spans(text, text.encode("utf-8", "replace"))
+    if model is None:
+        return base
+    tokens = tokens_of(text)
+    tags = model.decode(tokens.features)
+    added: list[tuple[int, int, int]] = []
+    last = -1
+    for at in np.flatnonzero(tags).tolist():
+        own, end = int(tokens.starts[at]), int(tokens.ends[at])
+        start = max((high for low, _, high in base if low < end and own < high), default=own)
+        if any(map(str.isalnum, text[start:end])):
+            if tags[at] == INSIDE and last == at - 1 and start == own:
+                start = added.pop()[0]
+            added.append((start, 3, end))
+            last = at
     return sorted(base + added)
 
 

@@ -2,6 +2,10 @@
 
 import random
 import re
+import string
+from itertools import pairwise, product
+
+import numpy as np
 
 from boletim.llm import secret_scan
 
@@ -64,23 +68,56 @@ def test_one_secret_among_many_numbers_is_learned(spark):
         assert secret_scan.fit(numbers.union(single)) is not None
 
 
-def test_best_tags_match_enumeration():
-    from itertools import product
+def test_secrets_without_digits_or_with_symbols_are_found(spark):
+    draw = random.Random(1)
 
-    import numpy as np
+    def letters():
+        return "".join(draw.choices(string.ascii_letters, k=32))
 
+    def broken():
+        plain = string.ascii_letters + string.digits
+        return "".join(draw.choices(plain, k=8) + draw.choices("#!@%&" + plain, k=draw.randint(3, 12)))
+
+    rows = []
+    for i in range(300):
+        words = prose(i, 60).split()
+        other = ("call 555-0100-22 on 2021-03-04", "Visit www.example.com/a_b, or write to me@example.com")
+        words.insert(20, (f"token: {letters()}", f"password: {broken()}", *other)[i % 4])
+        rows.append((i, " ".join(words)))
+    model = secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+
+    def share_found(make):
+        found = 0
+        for i in range(100):
+            value, around = make(), prose(1000 + i, 20)
+            text = f"{around} {value} {around}"
+            start = len(around) + 1 + value.rindex(" ") + 1
+            found += (start, 3, len(around) + 1 + len(value)) in secret_scan.secret_spans(text, model)
+        return found / 100
+
+    assert share_found(lambda: f"Authorization: Bearer {letters()}") > 0.5
+    assert share_found(lambda: "pwd: xK#9vQ!2mZ@7") > 0.5
+    for plain in ("call 555-0199-77 on 2022-05-06", "see www.example.org/c_d, ask you@example.org"):
+        assert secret_scan.secret_spans(f"{prose(7, 20)} {plain} {prose(8, 20)}", model) == []
+
+
+def test_best_tags_match_enumeration():
     draw = np.random.default_rng(1)
-    for _ in range(50):
+    for case in range(200):
         transition = draw.normal(0, 2, (3, 3))
         transition[0, 2] = secret_scan.NEVER
-        model = secret_scan.TagModel(draw.normal(0, 2, (secret_scan.FEATURES, 3)), transition)
-        run = secret_scan.Run([], draw.integers(0, secret_scan.FEATURES, (5, 4)), [False, True, True, True, False])
-        scores = model.potentials(run)
+        # in half of the cases most tokens are clearly outside
+        emission = draw.normal(0, 2, (secret_scan.FEATURES, 3)) + [3 * (case % 2), 0, 0]
+        model = secret_scan.TagModel(emission, transition)
+        features = draw.integers(0, secret_scan.FEATURES, (6, 4))
+        scores = model.potentials(features)
+        assert np.allclose(scores, emission[features].sum(axis=1))
 
         def total(tags, scores=scores, transition=transition):
-            return sum(scores[i, t] for i, t in enumerate(tags)) + sum(transition[a, b] for a, b in zip(tags, tags[1:], strict=False))
+            start = secret_scan.NEVER if tags[0] == secret_scan.INSIDE else 0
+            return start + sum(scores[i, t] for i, t in enumerate(tags)) + sum(transition[a, b] for a, b in pairwise(tags))
 
-        assert tuple(model.decode(run)) == max(product(range(3), repeat=5), key=total)
+        assert tuple(model.decode(features)) == max(product(range(3), repeat=6), key=total)
 
 
 def test_odd_documents(odd_documents, no_documents):
