@@ -79,7 +79,9 @@ def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRu
     """Fit and calibrate the classifier on documents (doc_id, text) and labels (doc_id, quality).
 
     Rows without a text, id or label teach nothing, nor do ids whose labels
-    disagree.  None is returned if the sample lacks one of the two labels.
+    disagree.  A rare label gives all its rows, up to half of the sample; the
+    calibration allows for the share of each label that was drawn.  None is
+    returned if the sample lacks one of the two labels.
     """
     agreed = (
         labels.where("doc_id is not null and quality in (0, 1)")
@@ -88,7 +90,12 @@ def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRu
         .where("quality = highest")
         .drop("highest")
     )
-    chosen = F.broadcast(first_by_hash(agreed, "doc_id", rules.sample_rows))
+    counts = {row["quality"]: row["count"] for row in agreed.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        return None
+    drawn = {q: min(counts[q], max(rules.sample_rows // 2, rules.sample_rows - counts[1 - q])) for q in (0, 1)}
+    parts = [first_by_hash(agreed.where(F.col("quality") == q), "doc_id", drawn[q]) for q in (0, 1)]
+    chosen = F.broadcast(parts[0].unionAll(parts[1]))
     sample = documents.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
 
     def start():
@@ -105,7 +112,8 @@ def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRu
     aside = np.arange(len(rows)) % 4 == 3
     weights = fit_linear(rows[~aside], 2 * good[~aside] - 1, hinge=False, penalty=1e-5, steps=250)
     margins = rows @ weights[:-1] + weights[-1]
-    return QualityModel(weights, *fit_calibration(margins[aside], good[aside]))
+    slope, intercept = fit_calibration(margins[aside], good[aside])
+    return QualityModel(weights, slope, intercept + float(np.log(counts[1] / drawn[1]) - np.log(counts[0] / drawn[0])))
 
 
 def judge(documents: DataFrame, model: QualityModel | None, rules: QualityRules = QualityRules(), output: str = "rules") -> DataFrame:

@@ -64,6 +64,13 @@ def test_without_labels_there_is_no_model(spark, no_documents, odd_documents):
     assert [row[0] for row in scores] == [0.5]
 
 
+def test_a_rare_label_is_learned(spark):
+    rows = [(i, prose(i, 60).replace(" ", " # ") if i % 1000 == 7 else prose(i, 60), int(i % 1000 != 7)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    rules = quality_rules.QualityRules(sample_rows=20)
+    assert quality_rules.fit(table.select("doc_id", "text"), table.select("doc_id", "quality"), rules) is not None
+
+
 def test_chunks_cover_every_window_of_a_text():
     for size in (0, 1, 7, 1023, 1024, 1025, 2043, 2044, 2045, 9000):
         text = bytes(random.Random(size).randrange(1, 256) for _ in range(size))
