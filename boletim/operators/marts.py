@@ -178,6 +178,7 @@ def current_schools(census: DataFrame) -> DataFrame:
         F.col("NO_MUNICIPIO").alias("nome_municipio"),
         F.col("DIRETORIA").alias("diretoria"),
         network_name("TP_DEPENDENCIA").alias("rede"),
+        F.col("TP_DEPENDENCIA").alias("codigo_rede"),
         *[facility_flag(src).alias(flag) for src, flag in FACILITY_FLAGS.items()],
     ).withColumn(
         "infra_index",
@@ -269,16 +270,18 @@ def school_profile(
     census: DataFrame,
     rows: DataFrame | None = None,
     with_sums: bool = False,
+    attributes: Iterable[str] = (),
 ) -> DataFrame:
     """The school-year profile the dashboard reads: one row per current census row.
 
     Mart measures plus name, network, board and socio-economic index.
     Schools without counting candidates keep NULL measures and count.
     `rows` lets a caller pass pre-filtered exam rows (see `exam_rows`);
-    `with_sums` keeps the per-subject sums and counts for roll-ups.
+    `with_sums` keeps the per-subject sums and counts for roll-ups, and
+    `attributes` names further columns of `current_schools` to keep.
     """
     measures = profile_measures(rows if rows is not None else exam_rows(exam))
-    cols = list(PROFILE_COLUMNS) + (list(ROLLUP_COLUMNS) if with_sums else [])
+    cols = [*PROFILE_COLUMNS, *(ROLLUP_COLUMNS if with_sums else ()), *attributes]
     return current_schools(census).join(measures, SCHOOL_KEY, "left").select(*cols)
 
 

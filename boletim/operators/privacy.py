@@ -120,6 +120,59 @@ def anonymized_sample(exam: DataFrame, salt: str | Column, n: int = 100) -> Data
     return ranked.select("ano", "sample_rank", "aluno_anon_id", "CO_ESCOLA", *[f"nota_{s}" for s in SCORE_COLUMNS])
 
 
+QUASI_IDENTIFIERS = {"CO_ESCOLA": "co_escola", "TP_SEXO": "sexo", "NU_IDADE": "idade"}
+
+
+def _release_levels(candidates: DataFrame, k: int) -> DataFrame:
+    """For each combination of year and quasi-identifiers, the round that places its candidates, if any.
+
+    Works on one row for each combination.  Within a year and school there are
+    few of them, so windows over a school suffice; the last round, over a whole
+    year, is an aggregate.
+    """
+    shown = list(QUASI_IDENTIFIERS.values())
+    left = candidates.groupBy("ano", *shown).agg(F.count(F.lit(1)).alias("_left")).withColumn(
+        "_level", F.when(F.col("_left") >= k, 1)
+    )
+    for level, keys in ((2, ["ano", "co_escola", "sexo"]), (3, ["ano", "co_escola"])):
+        together = F.sum(F.when(F.col("_level").isNull(), F.col("_left"))).over(Window.partitionBy(*keys))
+        left = left.withColumn("_together", together).withColumn(
+            "_level", F.coalesce("_level", F.when(F.col("_together") >= k, level))
+        )
+    rest = left.where(F.col("_level").isNull()).groupBy("ano").agg(F.sum("_left").alias("_rest"))
+    last = F.when(F.col("_rest") >= k, 4)
+    return left.join(rest, "ano", "left").select("ano", *shown, F.coalesce("_level", last).alias("level"))
+
+
+def k_anonymous_release(exam: DataFrame, k: int = 5) -> DataFrame:
+    """Clean scores of each candidate and year without any id, in groups of at least k.
+
+    Round 1 shows school, sex and age, round 2 school and sex, round 3 the
+    school, round 4 none of them.  Each round places the candidates that share
+    the shown values with at least k - 1 others whom no earlier round placed.
+    Candidates left after the last round are withheld.  Values are compared as
+    exact text, and NULL equals NULL.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    latest = latest_delivery(
+        exam.select("NU_INSCRICAO", "ano", "ingested_at", "source_file", *QUASI_IDENTIFIERS, *SCORE_COLUMNS.values())
+    )
+    candidates = latest.select("ano", *[F.col(raw).alias(name) for raw, name in QUASI_IDENTIFIERS.items()], *SCORE_COLUMNS.values())
+    levels = _release_levels(candidates, k).where(F.col("level").isNotNull()).alias("placed")
+    same = [F.col(f"candidate.{c}").eqNullSafe(F.col(f"placed.{c}")) for c in QUASI_IDENTIFIERS.values()]
+    rows = candidates.alias("candidate").join(levels, [F.col("candidate.ano") == F.col("placed.ano"), *same])
+    return rows.select(
+        "candidate.ano",
+        "level",
+        *[
+            F.when(F.col("level") <= last, F.col(f"candidate.{name}")).alias(name)
+            for last, name in ((3, "co_escola"), (2, "sexo"), (1, "idade"))
+        ],
+        *[clean_score(f"candidate.{raw}").alias(f"nota_{s}") for s, raw in SCORE_COLUMNS.items()],
+    )
+
+
 def apply_retention(df: DataFrame, as_of_year: int = 2023, keep_years: int = 5) -> DataFrame:
     """Rows whose year is inside the retention period (ano > as_of_year - keep_years)."""
     return df.where(F.col("ano") > as_of_year - keep_years)

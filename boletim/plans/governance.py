@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim import __version__
-from boletim.operators import quality
+from boletim.operators import origins, quality
 from boletim.sources import tables
+from boletim.sources.storage import run_folder
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,12 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dataset_metadata(tables.exam(spark, data_dir), tables.census(spark, data_dir), __version__)
 
 
+def data_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table, file and report with all that it came from, by the recorded pipeline steps."""
+    steps = tables.read_table(spark, data_dir, tables.STEPS)
+    return origins.data_origins(steps, run_folder(spark, "data_origins") + "/pairs")
+
+
 def orchestrated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh over the landing tables; one row per step."""
     from boletim.plans.refresh import refresh

@@ -127,6 +127,14 @@ def anonymized_sample(spark: SparkSession, data_dir: str, salt_file: str | None
     return privacy.anonymized_sample(tables.exam(spark, data_dir), salt_column(spark, salt_file), 100)
 
 
+def k_anonymous_release(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Write the candidate scores that may be released without ids, partitioned by year; return them read back."""
+    path = run_folder(spark, "candidate_release") + "/scores"
+    release = privacy.k_anonymous_release(tables.exam(spark, data_dir), k)
+    write_partitioned(release, path, ("ano",), cluster=False)
+    return spark.read.parquet(path).select(release.columns)
+
+
 def _drop_partitions(spark: SparkSession, table_path: str, column: str, keep) -> list[str]:
     """Delete partition folders `column=value` of a table this run wrote, unless `keep(value)`."""
     jvm = spark.sparkContext._jvm

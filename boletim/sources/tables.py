@@ -17,6 +17,8 @@ ACCESS_LOG = "report_access_log"
 LANDED = "landed_files"
 MANIFEST = "file_manifest"
 LOCATIONS = "school_locations"
+COSTS = "intervention_costs"
+STEPS = "pipeline_steps"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -17,6 +17,8 @@ TABLES = (
     "landed_files",
     "file_manifest",
     "school_locations",
+    "intervention_costs",
+    "pipeline_steps",
 )
 
 
