@@ -14,11 +14,14 @@ from boletim.llm import (
     benchmark_index,
     byte_network,
     byte_pairs,
+    centroids,
     language_id,
     quality_rules,
     repeated_text,
     secret_scan,
     simhash,
+    source_divergence,
+    token_counts,
     token_files,
 )
 from boletim.llm.batches import in_fold
@@ -28,6 +31,7 @@ ship_with_tasks(__name__)
 
 HELD_OUT_FOLD, FOLDS = 2, 4
 GOOD_QUALITY = 0.7
+CONTEXT_TOKENS = 1024
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +120,20 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once all strings of 200 bytes that repeat anywhere are cut out."""
     return repeated_text.cut_repeats(_documents(spark, data_dir)).drop("kept")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms that set each one apart."""
+    return source_divergence.divergences(read_table(spark, data_dir, "documents"))
+
+
+def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training context."""
+    merges = token_counts.read_merges(token_counts.vocabulary_file())
+    found = token_counts.count_tokens(_documents(spark, data_dir), merges).select("doc_id", "tokens.*")
+    return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the nearest of 16 centroids, after three rounds."""
+    return centroids.cluster(read_table(spark, data_dir, "embeddings"))
