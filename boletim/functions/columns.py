@@ -62,7 +62,7 @@ SOCIO_BOUNDS: dict[str, tuple[int, int]] = {
 }
 
 DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]{1,9}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -80,7 +80,7 @@ def clean_score(c: str | Column) -> Column:
 
 
 def integer_or_null(c: str | Column) -> Column:
-    """Trimmed integer text as an int, anything else NULL."""
+    """Trimmed integer text as an int; anything else, and what does not fit an int, is NULL."""
     text = F.trim(_col(c).cast("string"))
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 

@@ -1,11 +1,13 @@
 """Accent- and case-insensitive text matching for the search boxes.
 
 Spark has no Unicode normalisation function, so the fold is built once,
-at plan time, as a `translate` table generated from the Unicode database:
+at plan time, as `translate` tables generated from the Unicode database:
 every character whose canonical decomposition is one base character plus
 combining marks maps to that base character, and combining marks map to
-nothing.  The result is the same as decomposing, dropping the marks and
-recomposing nothing, but it runs inside the JVM with no Python per row.
+nothing.  The few scripts whose characters decompose into several letters
+take one more step, which other texts skip.  The result is the same as
+decomposing and dropping the marks, but it runs inside the JVM with no
+Python per row.
 """
 
 from __future__ import annotations
@@ -13,41 +15,61 @@ from __future__ import annotations
 import functools
 import sys
 import unicodedata
+from itertools import zip_longest
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    sources: list[str] = []
-    targets: list[str] = []
+def _fold_tables() -> tuple[str, str, str, tuple[str, ...]]:
+    """Characters to replace or drop and their targets; characters that become several letters, and those by place."""
+    single: dict[str, str] = {}
     dropped: list[str] = []
-    for cp in range(0x00C0, min(sys.maxunicode, 0xFFFF) + 1):
+    several: dict[str, list[str]] = {}
+    for cp in range(0x00C0, sys.maxunicode + 1):
+        ch = chr(cp)
         if 0xD800 <= cp <= 0xDFFF:
             continue
-        ch = chr(cp)
         if unicodedata.combining(ch):
             dropped.append(ch)
             continue
         decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
-            continue
         bases = [d for d in decomposed if not unicodedata.combining(d)]
-        if len(bases) == 1:
-            sources.append(ch)
-            targets.append(bases[0])
+        if decomposed != ch and len(bases) == 1:
+            single[ch] = bases[0]
+        elif len(bases) > 1:
+            several[ch] = bases
     # translate() deletes characters of the source that have no target,
-    # so combining marks go last with no counterpart.
-    return "".join(sources) + "".join(dropped), "".join(targets)
+    # so combining marks, and characters without a further letter, go last.
+    by_length = sorted(several, key=lambda ch: -len(several[ch]))
+    letters = zip_longest(*[several[ch] for ch in by_length], fillvalue="")
+    return "".join(single) + "".join(dropped), "".join(single.values()), "".join(by_length), tuple(map("".join, letters))
+
+
+def _any_of(characters: str) -> str:
+    """A pattern for one of the characters, with neighbours in Unicode joined to ranges."""
+    ranges: list[list[str]] = []
+    for ch in sorted(characters):
+        if ranges and ord(ch) == ord(ranges[-1][1]) + 1:
+            ranges[-1][1] = ch
+        else:
+            ranges.append([ch, ch])
+    return "[" + "".join(f"{first}-{last}" for first, last in ranges) + "]"
 
 
 def fold_text(c: str | Column) -> Column:
     """Decompose accents away, lower-case, collapse white space runs, trim."""
     col = F.col(c) if isinstance(c, str) else c
-    src, dst = _fold_table()
-    stripped = F.translate(col.cast("string"), src, dst)
-    lowered = F.lower(stripped)
+    source, target, several, letters = _fold_tables()
+    text = col.cast("string")
+    found = F.lit(_any_of(several))
+    spread = F.transform(
+        F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)),
+        lambda ch: F.when(F.regexp_like(ch, found), F.concat(*[F.translate(ch, several, part) for part in letters])).otherwise(ch),
+    )
+    text = F.when(F.regexp_like(text, found), F.array_join(spread, "")).otherwise(text)
+    lowered = F.lower(F.translate(text, source, target))
     return F.trim(F.regexp_replace(lowered, r"(?U)\s+", " "))
 
 

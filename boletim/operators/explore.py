@@ -7,7 +7,7 @@ plan: read pruned partitions, scope by role, filter, then shape.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,11 +58,13 @@ def dashboard_filter(
     escolas: Sequence[str] | None = None,
     socio_range: tuple[float, float] | None = None,
     age_range: tuple[int, int] | None = None,
+    measure: Callable[[DataFrame], DataFrame] = profile_measures,
 ) -> DataFrame:
     """Apply the sidebar filters to school-year rows.
 
     `schools` is the current census (see `current_schools`) and `rows` the
-    exam rows (see `exam_rows`).  Filters combine with AND; a NULL never
+    exam rows (see `exam_rows`), or the sums of a published table (see
+    `age_sums`) with the `measure` that belongs to them.  Filters combine with AND; a NULL never
     passes a set filter.  With an age range the measures are recomputed
     from the candidates in that range only, and the socio range then
     applies to the recomputed index.
@@ -75,7 +77,7 @@ def dashboard_filter(
     r = _isin(rows, "ano", anos)
     if age_range is not None:
         r = r.where(F.col("idade").between(int(age_range[0]), int(age_range[1])))
-    out = s.join(profile_measures(r), SCHOOL_KEY, "left").select(*PROFILE_COLUMNS)
+    out = s.join(measure(r), SCHOOL_KEY, "left").select(*PROFILE_COLUMNS)
     if socio_range is not None:
         out = out.where(F.col("socio_index").between(float(socio_range[0]), float(socio_range[1])))
     return out.select(*FILTER_COLUMNS)
@@ -102,14 +104,8 @@ def cross_filter(profile: DataFrame, selection: DataFrame | Sequence[str], anos:
 _CROSS_COLUMNS = ("co_escola", "ano", "nome", "avg_mt", "count_inscritos", "infra_index", "socio_index")
 
 
-def search_entities(census: DataFrame, municipalities: DataFrame, text: str, k: int = 10) -> DataFrame:
-    """Schools by name or code, municipalities and boards by name, ignoring case and accents.
-
-    Names are folded with `fold_text` on both sides.  Each entity type keeps
-    its first k matches by folded name, then code.
-    """
-    needle = F.lit(text)
-    folded_needle = fold_text(needle)
+def searchable_entities(census: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Every school by its latest name, every municipality and board, with the folded name `folded`."""
     school_names = census.groupBy("CO_ENTIDADE").agg(
         F.max(F.struct("ano", "updated_at", F.trim("NO_ENTIDADE").alias("name"))).alias("_r")
     ).select(F.lit("escola").alias("entity_type"), F.col("CO_ENTIDADE").alias("code"), F.col("_r.name").alias("name"))
@@ -119,15 +115,29 @@ def search_entities(census: DataFrame, municipalities: DataFrame, text: str, k:
     boards = municipalities.select(
         F.lit("diretoria").alias("entity_type"), F.col("DIRETORIA").alias("code"), F.col("DIRETORIA").alias("name")
     ).distinct()
-    cands = school_names.unionByName(munis).unionByName(boards).withColumn("_f", fold_text("name"))
-    match = F.coalesce(F.col("_f").contains(folded_needle), F.lit(False)) | (
-        (F.col("entity_type") == "escola") & (F.col("code") == folded_needle)
+    return school_names.unionByName(munis).unionByName(boards).withColumn("folded", fold_text("name"))
+
+
+def first_matches(entities: DataFrame, text: str, k: int) -> DataFrame:
+    """The first k entities of each type whose folded name holds the folded text, or whose school code equals it."""
+    needle = fold_text(F.lit(text))
+    match = F.coalesce(F.col("folded").contains(needle), F.lit(False)) | (
+        (F.col("entity_type") == "escola") & (F.col("code") == needle)
     )
-    w = Window.partitionBy("entity_type").orderBy(F.asc_nulls_last("_f"), F.asc("code"))
-    ranked = cands.where(match).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    w = Window.partitionBy("entity_type").orderBy(F.asc_nulls_last("folded"), F.asc("code"))
+    ranked = entities.where(match).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("entity_type", "code", "name", "rank")
 
 
+def search_entities(census: DataFrame, municipalities: DataFrame, text: str, k: int = 10) -> DataFrame:
+    """Schools by name or code, municipalities and boards by name, ignoring case and accents.
+
+    Names are folded with `fold_text` on both sides.  Each entity type keeps
+    its first k matches by folded name, then code.
+    """
+    return first_matches(searchable_entities(census, municipalities), text, k)
+
+
 def school_aggregates(
     profile: DataFrame,
     ano: int,

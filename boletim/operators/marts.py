@@ -240,6 +240,30 @@ def profile_measures(rows: DataFrame) -> DataFrame:
     )
 
 
+def age_sums(rows: DataFrame) -> DataFrame:
+    """Per school key and age, the candidates with the sum and number of each score and socio answer.
+
+    A small table that answers any age range without the exam rows: means add
+    up from sums, whatever ages are chosen.  Candidates without an age have a
+    row of their own.
+    """
+    return rows.groupBy(*SCHOOL_KEY, "idade").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        *[total(f"nota_{s}").alias(f"{name}_{s}") for s in SUBJECTS for name, total in (("sum", F.sum), ("n", F.count))],
+        F.sum("socio_row").alias("sum_socio"),
+        F.count("socio_row").alias("n_socio"),
+    )
+
+
+def measures_of_ages(sums: DataFrame) -> DataFrame:
+    """The profile's measures per school key, from the rows of `age_sums` that are left after filtering."""
+    return sums.groupBy(*SCHOOL_KEY).agg(
+        *[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"avg_{s}") for s in SUBJECTS],
+        F.sum("candidates").alias("count_inscritos"),
+        F.try_divide(F.sum("sum_socio"), F.sum("n_socio")).alias("socio_index"),
+    )
+
+
 ROLLUP_COLUMNS = tuple(f"{kind}_{s}" for kind in ("sum", "n", "var", "min", "max") for s in SUBJECTS)
 
 

@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 from boletim.functions.shipping import ship_with_tasks
 
 from boletim.functions import SUBJECTS, band_start, mean_of_present
+from boletim.operators.marts import SCHOOL_KEY, current_schools, exam_rows
 
 FACTORS = ("has_lab", "has_library", "has_internet", "infra_index")
 
@@ -228,12 +229,22 @@ def kpi_inter_school(profile: DataFrame, subject: str = "mt") -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _varies(x: Column) -> Column:
+    """Aggregate: True when the values differ by more than rounding errors.
+
+    A variance merged from several partitions may keep a little noise above 0
+    where all values are equal, so it cannot tell.
+    """
+    low, high = F.min(x), F.max(x)
+    return high - low > F.greatest(F.abs(low), F.abs(high)) * 1e-12
+
+
 def _pearson(x: Column, y: Column) -> Column:
     """Aggregate Pearson r from sample moments; NULL for n < 2 or a constant side."""
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    vx, vy = F.var_samp(xs), F.var_samp(ys)
-    return F.when((vx > 0) & (vy > 0), F.try_divide(F.covar_samp(xs, ys), F.sqrt(vx * vy)))
+    r = F.try_divide(F.covar_samp(xs, ys), F.sqrt(F.var_samp(xs) * F.var_samp(ys)))
+    return F.when(_varies(xs) & _varies(ys), r)
 
 
 def socio_regression(profile: DataFrame, subject: str = "mt") -> DataFrame:
@@ -254,15 +265,16 @@ def socio_regression(profile: DataFrame, subject: str = "mt") -> DataFrame:
         F.covar_samp(x, yy).alias("_cxy"),
         F.avg(x).alias("_mx"),
         F.avg(yy).alias("_my"),
-        F.count(F.lit(1)).alias("_n"),
+        _varies(x).alias("_x_varies"),
+        _varies(yy).alias("_y_varies"),
     )
-    ok = (F.col("_n") >= 2) & (F.col("_vx") > 0)
+    ok = F.col("_x_varies")
     slope = F.when(ok, F.try_divide(F.col("_cxy"), F.col("_vx")))
     line = line.select(
         "ano",
         slope.alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(ok & (F.col("_vy") > 0), F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy"))).alias("r2"),
+        F.when(ok & F.col("_y_varies"), F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy"))).alias("r2"),
     )
     fitted = F.col("intercept") + F.col("slope") * F.col("socio_index")
     return points.join(line, "ano").select(
@@ -727,6 +739,37 @@ def kpi_cards(
     )
 
 
+SKETCH_SIZE = 1024
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def score_sketches(exam: DataFrame, census: DataFrame, subject: str = "mt", size: int = SKETCH_SIZE) -> DataFrame:
+    """A mergeable quantile sketch of candidate scores per current school and year, with the school's attributes.
+
+    Small enough to keep beside the mart: a sketch holds all scores of a small
+    school and some thousand of a large one.  Exam rows are sketched before they
+    meet the census.
+    """
+    score = F.col(_score(subject))
+    rows = exam_rows(exam).where(score.isNotNull())
+    sketches = rows.groupBy(*SCHOOL_KEY).agg(F.kll_sketch_agg_double(score, F.lit(size)).alias("scores"))
+    return current_schools(census).join(sketches, SCHOOL_KEY)
+
+
+def sketched_quartiles(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Number of scores and approximate quartiles of any selection of `score_sketches`, per group.
+
+    Each quartile is one of the group's scores.  With the default size its rank
+    is off by less than half a percent of the group, however many are merged.
+    """
+    merged = sketches.groupBy(*group).agg(F.kll_merge_agg_double("scores").alias("_all"))
+    return merged.select(
+        *group,
+        F.kll_sketch_get_n_double("_all").alias("n"),
+        *[F.kll_sketch_get_quantile_double("_all", F.lit(rank)).alias(name) for name, rank in QUARTILES.items()],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Bands and buckets
 # ---------------------------------------------------------------------------

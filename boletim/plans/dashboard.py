@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.operators import explore, marts, stats
+from boletim.operators import explore, marts, search, stats, views
 from boletim.sources import tables
+from boletim.sources.parquet_files import write_partitioned
+from boletim.sources.storage import run_folder
 
 
 def _exam_census(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -245,6 +247,38 @@ def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search over a freshly written index: only the lists that can hold a match are read."""
+    path = run_folder(spark, "search_index")
+    search.write_search_index(
+        explore.searchable_entities(tables.census(spark, data_dir), tables.municipalities(spark, data_dir)), path
+    )
+    return search.indexed_search(spark, path, SEARCH_TEXT, 10)
+
+
+def published_age_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's filters over a published table of sums by school and age, without the exam rows."""
+    exam, census = _exam_census(spark, data_dir)
+    path = run_folder(spark, "age_sums") + "/sums"
+    write_partitioned(marts.age_sums(marts.exam_rows(exam)), path, ("ano",), cluster=False)
+    sums = spark.read.parquet(path)
+    return explore.dashboard_filter(marts.current_schools(census), sums, measure=marts.measures_of_ages, **DEMO_FILTERS)
+
+
+def sketched_board_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maths quartiles per education board and year from quantile sketches kept per school."""
+    path = run_folder(spark, "score_sketches") + "/sketches"
+    write_partitioned(stats.score_sketches(*_exam_census(spark, data_dir)), path, ("ano",), cluster=False)
+    return stats.sketched_quartiles(spark.read.parquet(path), ["diretoria", "ano"])
+
+
+def saved_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of every saved dashboard view, within what its role may see."""
+    exam, census = _exam_census(spark, data_dir)
+    saved = tables.read_table(spark, data_dir, tables.VIEWS)
+    return views.saved_view_figures(marts.current_schools(census), exam, tables.grants(spark, data_dir), saved)
+
+
 def compare_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three schools with most candidates over all years, side by side."""
     profile = _profile(spark, data_dir)

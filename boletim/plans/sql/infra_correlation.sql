@@ -15,11 +15,13 @@ pairs AS (
 agg AS (
     SELECT ano, factor, subject,
            count(CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN 1 END) AS n,
+           max(x) FILTER (y IS NOT NULL) > min(x) FILTER (y IS NOT NULL) AS x_varies,
+           max(y) FILTER (x IS NOT NULL) - min(y) FILTER (x IS NOT NULL) > 1e-9 AS y_varies,
            var_samp(CASE WHEN y IS NOT NULL THEN x END) AS vx,
            var_samp(CASE WHEN x IS NOT NULL THEN y END) AS vy,
            covar_samp(x, y) AS cxy
     FROM pairs GROUP BY ano, factor, subject
 )
 SELECT ano, factor, subject, CAST(n AS BIGINT) AS n,
-       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS r
+       CASE WHEN x_varies AND y_varies THEN cxy / sqrt(vx * vy) END AS r
 FROM agg

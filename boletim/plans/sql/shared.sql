@@ -8,9 +8,9 @@ exam_clean AS (
         CASE WHEN regexp_full_match(trim(e.NU_NOTA_CH), '[0-9]+([.][0-9]+)?') THEN CAST(trim(e.NU_NOTA_CH) AS DOUBLE) END AS nota_ch,
         CASE WHEN regexp_full_match(trim(e.NU_NOTA_LC), '[0-9]+([.][0-9]+)?') THEN CAST(trim(e.NU_NOTA_LC) AS DOUBLE) END AS nota_lc,
         CASE WHEN regexp_full_match(trim(e.NU_NOTA_REDACAO), '[0-9]+([.][0-9]+)?') THEN CAST(trim(e.NU_NOTA_REDACAO) AS DOUBLE) END AS nota_redacao,
-        CASE WHEN regexp_full_match(trim(e.NU_IDADE), '[+-]?[0-9]{1,9}') THEN TRY_CAST(trim(e.NU_IDADE) AS INTEGER) END AS idade,
-        CASE WHEN regexp_full_match(trim(e.SOCIO_RENDA), '[+-]?[0-9]{1,9}') THEN TRY_CAST(trim(e.SOCIO_RENDA) AS INTEGER) END AS renda_i,
-        CASE WHEN regexp_full_match(trim(e.SOCIO_ESCOLARIDADE), '[+-]?[0-9]{1,9}') THEN TRY_CAST(trim(e.SOCIO_ESCOLARIDADE) AS INTEGER) END AS escol_i
+        CASE WHEN regexp_full_match(trim(e.NU_IDADE), '[+-]?[0-9]+') THEN TRY_CAST(trim(e.NU_IDADE) AS INTEGER) END AS idade,
+        CASE WHEN regexp_full_match(trim(e.SOCIO_RENDA), '[+-]?[0-9]+') THEN TRY_CAST(trim(e.SOCIO_RENDA) AS INTEGER) END AS renda_i,
+        CASE WHEN regexp_full_match(trim(e.SOCIO_ESCOLARIDADE), '[+-]?[0-9]+') THEN TRY_CAST(trim(e.SOCIO_ESCOLARIDADE) AS INTEGER) END AS escol_i
     FROM exam_results e
 ),
 exam_socio AS (

@@ -19,6 +19,9 @@ MANIFEST = "file_manifest"
 LOCATIONS = "school_locations"
 COSTS = "intervention_costs"
 STEPS = "pipeline_steps"
+VIEWS = "saved_views"
+ERASURES = "erasure_requests"
+LANDED_CENSUS = "landed_census_files"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -19,6 +19,8 @@ TABLES = (
     "school_locations",
     "intervention_costs",
     "pipeline_steps",
+    "saved_views",
+    "erasure_requests",
 )
 
 
