@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.functions import CENSUS_MUNICIPALITY_ALIASES, CENSUS_SCHOOL_ALIASES, FACILITY_FLAGS, facility_flag
 from boletim.sources import landed as raw
 from boletim.sources import tables
 from boletim.sources.storage import path_exists, run_folder
@@ -29,6 +30,24 @@ def landed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.layout_check(tables.landed_files(spark, data_dir))
 
 
+def _list_rejected(rejected: DataFrame, quarantine_path: str) -> None:
+    """Add the rejected files that the quarantine table does not list yet with the same status."""
+    spark = rejected.sparkSession
+    if path_exists(spark, quarantine_path):
+        listed = spark.read.parquet(quarantine_path).select("path", "status").distinct()
+        rejected = rejected.join(listed, ["path", "status"], "left_anti").select(*rejected.columns)
+    rejected.write.mode("append").parquet(quarantine_path)
+
+
+def _not_staged(files: DataFrame, staged_path: str) -> DataFrame:
+    """The files of which the staged table has no rows yet."""
+    spark = files.sparkSession
+    if not path_exists(spark, staged_path):
+        return files
+    done = spark.read.parquet(staged_path).select(F.col("source_path").alias("path")).distinct()
+    return files.join(done, "path", "left_anti")
+
+
 def stage_verified(
     landed: DataFrame,
     manifest: DataFrame,
@@ -48,15 +67,9 @@ def stage_verified(
     raw.verify_checksums(landed, manifest).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     rejected = report.where(F.col("status") != "ok")
-    if path_exists(spark, quarantine_path):
-        listed = spark.read.parquet(quarantine_path).select("path", "status").distinct()
-        rejected = rejected.join(listed, ["path", "status"], "left_anti").select(*report.columns)
-    rejected.write.mode("append").parquet(quarantine_path)
+    _list_rejected(rejected, quarantine_path)
     accepted = landed.join(report.where(F.col("status") == "ok").select("path"), "path", "left_semi")
-    if path_exists(spark, staged_path):
-        done = spark.read.parquet(staged_path).select(F.col("source_path").alias("path")).distinct()
-        accepted = accepted.join(done, "path", "left_anti")
-    rows = raw.parse_landed(accepted).select(
+    rows = raw.parse_landed(_not_staged(accepted, staged_path)).select(
         F.col("path").alias("source_path"), raw.year_from_path(F.col("path")).alias("ano"), *raw.EXAM_LAYOUT
     )
     rows.write.mode("append").partitionBy("ano").parquet(staged_path)
@@ -75,4 +88,47 @@ def raw_exam_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["landed_layout_check", "raw_exam_landing_load", "stage_verified", "verify_checksums", "zip_csv_scan"]
+CENSUS_TEXTS = ("NO_ENTIDADE", "NO_MUNICIPIO", "SG_UF", "NU_CEP", "TP_DEPENDENCIA", "QT_MATRICULAS")
+CENSUS_ALIASES = {"CO_ESCOLA": CENSUS_SCHOOL_ALIASES, "codigo_municipio": CENSUS_MUNICIPALITY_ALIASES}
+
+
+def stage_census(landed: DataFrame, staged_path: str, quarantine_path: str) -> DataFrame:
+    """Stage the schools of landed census files whose bytes match their listed SHA-256, each file once.
+
+    Files without a listed checksum, or with another one, are listed in the
+    quarantine table and not parsed.  Names of the school and municipality
+    columns change over the years; a CSV without either gives no rows.  A
+    facility column that a file lacks leaves its flag NULL.
+    """
+    digest = F.sha2("content", 256)
+    status = (
+        F.when(F.col("listed_sha256").isNull(), "unlisted").when(F.lower("listed_sha256") == digest, "ok").otherwise("mismatch")
+    )
+    checked = landed.withColumn("status", status)
+    _list_rejected(checked.where(F.col("status") != "ok").select("path", "status", "listed_sha256"), quarantine_path)
+    rows = raw.parse_landed(
+        _not_staged(checked.where(F.col("status") == "ok"), staged_path),
+        [*CENSUS_ALIASES, *CENSUS_TEXTS, *FACILITY_FLAGS],
+        aliases=CENSUS_ALIASES,
+        required=list(CENSUS_ALIASES),
+        keep_empty=list(FACILITY_FLAGS),
+    )
+    staged = rows.select(
+        F.col("path").alias("source_path"),
+        raw.year_from_path(F.col("path"), "censo").alias("ano"),
+        *CENSUS_ALIASES,
+        *CENSUS_TEXTS,
+        *[F.when(F.col(name).isNotNull(), facility_flag(name)).alias(flag) for name, flag in FACILITY_FLAGS.items()],
+    )
+    staged.write.mode("append").partitionBy("ano").parquet(staged_path)
+    return landed.sparkSession.read.parquet(staged_path).select(*staged.columns)
+
+
+def raw_census_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify, parse and stage every landed census file; return the staged schools."""
+    folder = run_folder(spark, "census_landing")
+    landed = tables.read_table(spark, data_dir, tables.LANDED_CENSUS)
+    return stage_census(landed, f"{folder}/staged_census", f"{folder}/quarantine")
+
+
+__all__ = ["landed_layout_check", "raw_census_landing_load", "raw_exam_landing_load", "stage_census", "stage_verified", "verify_checksums", "zip_csv_scan"]

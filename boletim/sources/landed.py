@@ -3,10 +3,10 @@
 The landing zone is a DataFrame with one row per file and its bytes
 (`path`, `content`, ...), as `spark.read.format("binaryFile")` or a
 stream of new files gives it.  Checksums are computed by Spark's `sha2`
-on the bytes.  Unpacking and CSV parsing run in `mapInPandas`: each task
-takes whole files (archives cannot be split), parses them with the
-standard library, and yields rows in bounded batches, so a large file
-never turns into one huge Arrow batch.
+on the bytes.  Unpacking and CSV parsing run in `mapInArrow`: each task
+takes whole files (archives cannot be split), reads each CSV as a stream
+with the standard library, and yields rows in bounded batches, so a small
+archive of a huge table needs no more memory than any other.
 
 A delivery's CSV has a header line; the separator is `;` when the header
 contains one, else `,`; the bytes decode as UTF-8 when valid, else as
@@ -19,8 +19,14 @@ import csv
 import io
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-
+from codecs import getincrementaldecoder
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from io import TextIOWrapper
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -63,28 +69,59 @@ ship_with_tasks(__name__)
 # ---------------------------------------------------------------------------
 
 
-def decode(data: bytes) -> tuple[str, str]:
-    """Text and encoding name: UTF-8 when the bytes are valid UTF-8, else ISO-8859-1."""
-    try:
-        return data.decode("utf-8"), "UTF-8"
-    except UnicodeDecodeError:
-        return data.decode("iso-8859-1"), "ISO-8859-1"
-
-
 # Damaged, truncated, encrypted or oddly compressed archives and members.
 ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError)
 
+BLOCK_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class LandedCsv:
+    """One CSV of a landed file, read as a stream however large it is unpacked.
+
+    `member` is its name in an archive, or None for a plain CSV.
+    """
+
+    member: str | None
+    open: Callable[[], BinaryIO]
+    encoding: str
+
+    def lines(self) -> TextIOWrapper:
+        return TextIOWrapper(self.open(), encoding=self.encoding, newline="")
+
+
+def _encoding(opened: Callable[[], BinaryIO]) -> str | None:
+    """UTF-8 when all bytes are valid UTF-8, else ISO-8859-1; None when they cannot be read to the end."""
+    decoder = getincrementaldecoder("utf-8")()
+    encoding = "UTF-8"
+    try:
+        with opened() as stream:
+            while block := stream.read(BLOCK_BYTES):
+                if encoding == "UTF-8":
+                    try:
+                        decoder.decode(block)
+                    except UnicodeDecodeError:
+                        encoding = "ISO-8859-1"
+        if encoding == "UTF-8":
+            decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return "ISO-8859-1"
+    except ZIP_ERRORS:
+        return None
+    return encoding
 
-def members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, bytes | None]]:
-    """(member name, bytes) of each CSV in a landed file; bytes are None for what cannot be read.
 
-    The member is None for a plain CSV, and for a whole file that is neither
+def csvs_of(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, LandedCsv | None]]:
+    """(member name, CSV) of each CSV in a landed file; the CSV is None for what cannot be read.
+
+    The name is None for a plain CSV, and for a whole file that is neither
     a CSV nor an archive that opens.  A `.zip` yields its members whose names
     end in `.csv` (case ignored); a damaged member does not hide the others.
     """
     lower = path.lower()
     if lower.endswith(".csv"):
-        yield None, content
+        opened = partial(io.BytesIO, content)
+        yield None, LandedCsv(None, opened, _encoding(opened))
     elif lower.endswith(".zip") and zip_members:
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
@@ -93,35 +130,35 @@ def members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tup
             return
         for entry in archive.infolist():
             if entry.filename.lower().endswith(".csv"):
-                try:
-                    data = archive.read(entry)
-                except ZIP_ERRORS:
-                    data = None
-                yield entry.filename, data
+                opened = partial(archive.open, entry)
+                encoding = _encoding(opened)
+                yield entry.filename, encoding and LandedCsv(entry.filename, opened, encoding)
     elif not lower.endswith(".zip"):
         yield None, None
 
 
-def csv_members(path: str, content: bytes, zip_members: bool = True) -> Iterator[tuple[str | None, bytes]]:
-    """The CSVs of a landed file that can be read, as `members` gives them."""
-    return ((name, data) for name, data in members(path, content, zip_members) if data is not None)
+def readable_csvs(path: str, content: bytes, zip_members: bool = True) -> Iterator[LandedCsv]:
+    """The CSVs of a landed file that can be read, as `csvs_of` gives them."""
+    return (found for _, found in csvs_of(path, content, zip_members) if found)
 
 
-def split_header(text: str) -> tuple[str, list[str], str]:
-    """Separator, header names and the text after the header line."""
-    first, _, rest = text.partition("\n")
-    first = first.rstrip("\r")
+def read_header(lines: TextIOWrapper) -> tuple[str, list[str]]:
+    """Separator and names of the header line, which ends at the first line feed."""
+    first = ""
+    while line := lines.readline():
+        first += line
+        if line.endswith("\n"):
+            break
+    first = first.rstrip("\r\n")
     sep = ";" if ";" in first else ","
-    header = next(csv.reader([first], delimiter=sep, quotechar='"', doublequote=True), [])
-    return sep, header, rest
+    return sep, next(csv.reader([first], delimiter=sep, quotechar='"', doublequote=True), [])
 
 
-def _rows_of(data: bytes) -> tuple[str, str, list[str], Iterator[list[str]]]:
+def data_rows(lines: TextIOWrapper, sep: str) -> Iterator[list[str]]:
+    """The fields of each non-empty line after the header."""
     csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
-    text, encoding = decode(data)
-    sep, header, rest = split_header(text)
-    reader = csv.reader(io.StringIO(rest, newline=""), delimiter=sep, quotechar='"', doublequote=True)
-    return sep, encoding, header, (r for r in reader if r and not (len(r) == 1 and r[0].strip() == ""))
+    reader = csv.reader(lines, delimiter=sep, quotechar='"', doublequote=True)
+    return (r for r in reader if r and not (len(r) == 1 and r[0].strip() == ""))
 
 
 # ---------------------------------------------------------------------------
@@ -194,6 +231,9 @@ def parse_landed(
     landed: DataFrame,
     columns: Sequence[str] = EXAM_LAYOUT,
     zip_members: bool = True,
+    aliases: Mapping[str, Sequence[str]] | None = None,
+    required: Sequence[str] = (),
+    keep_empty: Sequence[str] = (),
 ) -> DataFrame:
     """One row per data line of every CSV in the landed files, fields bound by header name.
 
@@ -201,45 +241,58 @@ def parse_landed(
     data line of each CSV), then `columns` as strings; an empty field or a
     column the file lacks is NULL, and a short line has NULL in its
     missing fields.  Files that cannot be opened yield no rows.
+
+    `aliases` lists the header names of a column, the first one present in
+    a CSV being used for all its lines.  A CSV that lacks a column of
+    `required` yields no rows.  Empty fields of `keep_empty` stay empty text,
+    to tell them from a column that the file lacks.
+
+    CSVs are unpacked, decoded and parsed as streams: a task holds a file as
+    it landed and BATCH_ROWS parsed lines.
     """
     cols = list(columns)
-    schema = StructType(
-        [
-            StructField("path", StringType()),
-            StructField("member", StringType()),
-            StructField("line_no", LongType()),
-            *[StructField(c, StringType()) for c in cols],
-        ]
-    )
     names = ["path", "member", "line_no", *cols]
+    choices = [(aliases or {}).get(c, (c,)) for c in cols]
+    empties = ["" if c in keep_empty else None for c in cols]
+    needed = [cols.index(c) for c in required]
 
-    def parse(batches):
-        import pandas as pd
+    def batch_of(rows: list[list]) -> pa.RecordBatch:
+        kinds = [pa.string(), pa.string(), pa.int64(), *[pa.string()] * len(cols)]
+        columns = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[list] = []
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                for member, data in csv_members(path, bytes(content), zip_members):
-                    _, _, header, rows = _rows_of(data)
+        for path, content in ((r["path"].as_py(), r["content"].as_py()) for batch in batches for r in batch.to_struct_array()):
+            for found in readable_csvs(path, content, zip_members):
+                with found.lines() as lines:
+                    sep, header = read_header(lines)
                     index = {name: i for i, name in enumerate(header)}
-                    picks = [index.get(c) for c in cols]
-                    for line_no, rec in enumerate(rows, start=1):
+                    picks = [next((index[n] for n in names if n in index), None) for names in choices]
+                    if any(picks[i] is None for i in needed):
+                        continue
+                    fields = [(len(header) if i is None else i, empty) for i, empty in zip(picks, empties, strict=True)]
+                    lacking = [i is None for i in picks]
+                    for line_no, rec in enumerate(data_rows(lines, sep), start=1):
+                        size = len(rec)
                         values = [
-                            (rec[i] if i is not None and i < len(rec) and rec[i] != "" else None) for i in picks
+                            None if absent else (rec[i] or empty) if i < size else empty
+                            for (i, empty), absent in zip(fields, lacking, strict=True)
                         ]
-                        out.append([path, member, line_no, *values])
+                        out.append([path, found.member, line_no, *values])
                         if len(out) >= BATCH_ROWS:
-                            yield pd.DataFrame(out, columns=names)
+                            yield batch_of(out)
                             out = []
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield batch_of(out)
 
-    return landed.select("path", "content").mapInPandas(parse, schema)
+    schema = StructType([StructField(n, LongType() if n == "line_no" else StringType()) for n in names])
+    return landed.select("path", "content").mapInArrow(parse, schema)
 
 
-def year_from_path(path_col: F.Column) -> F.Column:
-    """The integer of the path segment after `exam/`."""
-    return F.regexp_extract(path_col, r"(?:^|/)exam/([0-9]+)(?:/|$)", 1).try_cast("int")
+def year_from_path(path_col: F.Column, kind: str = "exam") -> F.Column:
+    """The integer of the path segment after the one that names the kind of delivery."""
+    return F.regexp_extract(path_col, rf"(?:^|/){kind}/([0-9]+)(?:/|$)", 1).try_cast("int")
 
 
 LAYOUT_SCHEMA = StructType(
@@ -254,6 +307,16 @@ LAYOUT_SCHEMA = StructType(
 )
 
 
+def _filled_lines(lines: TextIOWrapper) -> int:
+    """How many lines, which end at line feeds only, hold more than white space."""
+    count, filled = 0, False
+    for line in lines:
+        filled = filled or line.strip() != ""
+        if line.endswith("\n"):
+            count, filled = count + filled, False
+    return count + filled
+
+
 def layout_check(landed: DataFrame, declared: Sequence[str] = EXAM_LAYOUT) -> DataFrame:
     """Header of every landed CSV against the declared layout.
 
@@ -267,11 +330,11 @@ def layout_check(landed: DataFrame, declared: Sequence[str] = EXAM_LAYOUT) -> Da
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                for member, data in csv_members(path, bytes(content)):
-                    text, encoding = decode(data)
-                    sep, header, rest = split_header(text)
-                    lines = sum(1 for line in rest.split("\n") if line.strip() != "")
-                    out.append([path, member, sep, encoding, header, lines])
+                for found in readable_csvs(path, bytes(content)):
+                    with found.lines() as lines:
+                        sep, header = read_header(lines)
+                        count = _filled_lines(lines)
+                    out.append([path, found.member, sep, found.encoding, header, count])
             yield pd.DataFrame(out, columns=LAYOUT_SCHEMA.fieldNames())
 
     found = landed.select("path", "content").mapInPandas(headers, LAYOUT_SCHEMA)
@@ -297,7 +360,7 @@ def unreadable_files(landed: DataFrame) -> DataFrame:
 
         for pdf in batches:
             files = zip(pdf["path"], pdf["content"], strict=True)
-            bad = [(path, name) for path, content in files for name, data in members(path, bytes(content)) if data is None]
+            bad = [(path, name) for path, content in files for name, found in csvs_of(path, bytes(content)) if not found]
             yield pd.DataFrame(bad, columns=["path", "member"], dtype=object)
 
     return landed.select("path", "content").mapInPandas(check, "path string, member string")

@@ -136,3 +136,75 @@ def test_long_fields_and_odd_line_breaks(spark):
     df = spark.createDataFrame(files, "path string, content binary")
     assert max(len(r.NU_INSCRICAO) for r in raw.parse_landed(df, ("NU_INSCRICAO",)).collect()) == 200_000
     assert {r.path: r.data_lines for r in raw.layout_check(df).collect()} == {"a/long.csv": 1, "a/latin.csv": 2}
+
+
+def test_a_large_member_is_read_in_bounded_memory():
+    """An archive of some hundred kilobytes that unpacks to 200 MB."""
+    import tracemalloc
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z, z.open("big.csv", "w") as out:
+        out.write(b"NU_INSCRICAO;NO\n")
+        for _ in range(200):
+            out.write((b"123456789012;" + b"x" * 1035 + b"\n") * 1000)
+    tracemalloc.start()
+    (found,) = raw.readable_csvs("a.zip", buf.getvalue())
+    with found.lines() as lines:
+        sep, header = raw.read_header(lines)
+        rows = sum(1 for _ in raw.data_rows(lines, sep))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (header, rows) == (["NU_INSCRICAO", "NO"], 200_000) and peak < 20e6
+
+
+def census_rows(files):
+    """Independent parse of the census deliveries, with plain Python."""
+    import csv
+    import hashlib
+    import re
+
+    def text(row, name):
+        return row.get(name) or None
+
+    out = []
+    for f in files:
+        if (f["listed_sha256"] or "").lower() != hashlib.sha256(f["content"]).hexdigest():
+            continue
+        year = int(re.search(r"censo/(\d+)", f["path"])[1])
+        contents = [f["content"]]
+        if f["path"].endswith(".zip"):
+            archive = zipfile.ZipFile(io.BytesIO(f["content"]))
+            contents = [archive.read(n) for n in archive.namelist() if n.lower().endswith(".csv")]
+        for data in contents:
+            try:
+                decoded = data.decode("utf-8")
+            except UnicodeDecodeError:
+                decoded = data.decode("iso-8859-1")
+            sep = ";" if ";" in decoded.split("\n", 1)[0] else ","
+            reader = csv.DictReader(io.StringIO(decoded, newline=""), delimiter=sep, restval="")
+            names = reader.fieldnames or []
+            school = next((n for n in ("CO_ESCOLA", "CO_ENTIDADE") if n in names), None)
+            place = next((n for n in ("CO_MUNICIPIO", "CO_MUNICIPIO_ESCOLA", "COD_MUNICIPIO") if n in names), None)
+            if school is None or place is None:
+                continue
+            for row in reader:
+                flags = [int(row[n] in ("1", "SIM", "S", "True", "true")) if n in names else None for n in ("LABORATORIO_CIENCIAS", "BIBLIOTECA", "INTERNET")]
+                texts = [text(row, n) for n in ("NO_ENTIDADE", "NO_MUNICIPIO", "SG_UF", "NU_CEP", "TP_DEPENDENCIA", "QT_MATRICULAS")]
+                out.append((f["path"], year, text(row, school), text(row, place), *texts, *flags))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_census_deliveries_are_staged_once(spark, data_root, scale):
+    from boletim.sources.storage import run_folder
+
+    folder = os.path.join(data_root, scale)
+    files = pq.read_table(os.path.join(folder, "landed_census_files.parquet")).to_pylist()
+    landed = spark.read.parquet(os.path.join(folder, "landed_census_files.parquet"))
+    out = run_folder(spark, "test_census")
+    for _ in range(2):
+        staged = ingest.stage_census(landed, f"{out}/staged", f"{out}/quarantine")
+        assert sorted(map(tuple, staged.collect()), key=repr) == sorted(census_rows(files), key=repr)
+    listed = [r.path for r in spark.read.parquet(f"{out}/quarantine").collect()]
+    loaded = {r[0] for r in census_rows(files)}
+    assert listed and len(listed) == len(set(listed)) and not loaded & set(listed)
