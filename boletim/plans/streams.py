@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boletim.sources import tables
 from boletim.sources.storage import run_folder
-from boletim.streaming import access, exams
+from boletim.streaming import access, exams, live_counts
 from boletim.streaming.sources import path_exists, table_stream
 
 
@@ -55,6 +55,14 @@ def streaming_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return exams.counted_schools(spark.read.parquet(f"{folder}/school_counts"))
 
 
+def live_school_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts from candidates kept in streaming state; a batch writes only the schools it changes."""
+    folder = run_folder(spark, "live_counts")
+    live_counts.follow_candidates(table_stream(spark, data_dir, tables.EXAM), f"{folder}/changes", f"{folder}/checkpoint")
+    changes = spark.read.schema(f"{live_counts.CHANGE}, batch_id long").parquet(f"{folder}/changes")
+    return live_counts.live_school_counts(changes, tables.census(spark, data_dir))
+
+
 def access_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly access counts from the access log stream, late events set aside."""
     folder = run_folder(spark, "access_stream")
