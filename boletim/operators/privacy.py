@@ -104,19 +104,18 @@ def latest_delivery(exam: DataFrame, key: Sequence[str] = ("NU_INSCRICAO", "ano"
 def anonymized_sample(exam: DataFrame, salt: str | Column, n: int = 100) -> DataFrame:
     """The n smallest hashed ids per year, with their clean scores.
 
-    Repeatable for a given salt.  A filtered row_number plans as a group
-    limit: each task keeps only its n smallest ids per year before the
-    shuffle, so a year of any size sends at most n rows per task.
+    Repeatable for a given salt.  Ids are ranked first, deliveries of one id
+    sharing a rank.  That plans as a group limit: each task keeps the rows of
+    its n smallest ids per year, so only those are shuffled, and the latest
+    delivery is looked for among them alone.
     """
-    cand = latest_delivery(exam.select("NU_INSCRICAO", "ano", "ingested_at", "source_file", "CO_ESCOLA", *SCORE_COLUMNS.values()))
-    hashed = cand.select(
-        "ano",
-        pseudonym("NU_INSCRICAO", salt).alias("aluno_anon_id"),
-        "CO_ESCOLA",
-        *[clean_score(raw).alias(f"nota_{s}") for s, raw in SCORE_COLUMNS.items()],
-    )
     w = Window.partitionBy("ano").orderBy("aluno_anon_id")
-    ranked = hashed.withColumn("sample_rank", F.row_number().over(w)).where(F.col("sample_rank") <= n)
+    rows = exam.select(
+        "ano", pseudonym("NU_INSCRICAO", salt).alias("aluno_anon_id"), "ingested_at", "source_file", "CO_ESCOLA", *SCORE_COLUMNS.values()
+    )
+    sampled = rows.withColumn("sample_rank", F.dense_rank().over(w)).where(F.col("sample_rank") <= n)
+    latest = latest_delivery(sampled, ("aluno_anon_id", "ano"))
+    ranked = latest.select("*", *[clean_score(raw).alias(f"nota_{s}") for s, raw in SCORE_COLUMNS.items()])
     return ranked.select("ano", "sample_rank", "aluno_anon_id", "CO_ESCOLA", *[f"nota_{s}" for s in SCORE_COLUMNS])
 
 

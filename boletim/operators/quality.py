@@ -202,11 +202,12 @@ def delivered_files(exam: DataFrame, entity: str = "exam_results") -> DataFrame:
 def lineage_history(files: DataFrame) -> DataFrame:
     """The load history: recorded files in the order of their loads, each with its latest figures.
 
-    `files` holds rows of `delivered_files` from any number of loads.  Of a
-    file recorded more than once, the row with most rows counts.  The ranking
-    runs over one row per file, a table of delivery metadata.
+    `files` holds rows of `delivered_files` from any number of loads, each with
+    the moment `recorded_at`.  Of a file recorded more than once, the latest
+    record counts.  The ranking runs over one row per file, a table of delivery
+    metadata.
     """
-    figures = ("rows_loaded", "loaded_at", "candidates", "ano_min", "ano_max")
+    figures = ("recorded_at", "rows_loaded", "loaded_at", "candidates", "ano_min", "ano_max")
     latest = files.groupBy("entity", "source_file").agg(F.max(F.struct(*figures)).alias("f"))
     order = F.rank().over(Window.partitionBy("entity").orderBy("f.loaded_at")).cast("int")
     return latest.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boletim.operators import explore, marts, search, stats, views
 from boletim.sources import tables
 from boletim.sources.parquet_files import write_partitioned
-from boletim.sources.storage import run_folder
+from boletim.sources.storage import run_folder, shared_root
 
 
 def _exam_census(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,6 +27,12 @@ def _profile(spark: SparkSession, data_dir: str, with_sums: bool = False) -> Dat
     return marts.school_profile(exam, census, with_sums=with_sums)
 
 
+def _kept_profile(spark: SparkSession, data_dir: str, with_sums: bool = False) -> DataFrame:
+    """The profile, computed at once and kept in the shared folder, for jobs that use it several times."""
+    shared_root(spark)
+    return _profile(spark, data_dir, with_sums).checkpoint()
+
+
 def _rows(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     exam, census = _exam_census(spark, data_dir)
     return marts.counting_rows(exam, census, attributes)
@@ -141,8 +147,7 @@ def maths_decline_low_infra(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def automatic_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly storytelling findings."""
-    exam, census = _exam_census(spark, data_dir)
-    profile = marts.school_profile(exam, census, with_sums=True)
+    profile = _kept_profile(spark, data_dir, with_sums=True)
     return stats.automatic_insights(profile, profile.where(F.col("count_inscritos").isNotNull()))
 
 
@@ -177,44 +182,60 @@ def scores_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.scores_by_subject(tables.exam(spark, data_dir))
 
 
-def school_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly measures of the busiest school of the latest year."""
-    school, ano = busiest_school(spark, data_dir)
-    return explore.school_time_series(_profile(spark, data_dir), school, ano)
+def school_time_series(spark: SparkSession, data_dir: str, escola: str | None = None, ano: int | None = None) -> DataFrame:
+    """Measures of a school up to a year; by default the busiest school of the latest year."""
+    school, last = _chosen_school(spark, data_dir, escola, ano)
+    return explore.school_time_series(_profile(spark, data_dir), school, last)
+
 
+def _chosen_school(spark: SparkSession, data_dir: str, escola: str | None, ano: int | None) -> tuple[str, int]:
+    if escola is None:
+        escola, latest = busiest_school(spark, data_dir)
+    elif ano is None:
+        latest = latest_year(tables.census(spark, data_dir))
+    return escola, latest if ano is None else ano
 
-def student_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score distribution of the busiest school of the latest year, in 50-point bins."""
-    school, ano = busiest_school(spark, data_dir)
-    return explore.student_distribution(_rows(spark, data_dir), school, ano)
 
+def student_distribution(spark: SparkSession, data_dir: str, escola: str | None = None, ano: int | None = None) -> DataFrame:
+    """Score distribution of a school in a year, in 50-point bins; by default the busiest of the latest year."""
+    school, chosen = _chosen_school(spark, data_dir, escola, ano)
+    return explore.student_distribution(_rows(spark, data_dir), school, chosen)
 
-def school_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aggregates endpoint for the latest year and its municipality with most schools.
 
-    The profile is published partitioned by year first, and the endpoint
-    reads back only the requested year's partition.
+def school_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    ano: int | None = None,
+    municipio: str | None = None,
+    rede: str | None = None,
+    published: str | None = None,
+) -> DataFrame:
+    """The aggregates endpoint for a year, a municipality and optionally a network.
+
+    By default the latest year and its municipality with most schools.  The
+    endpoint reads only the requested year of the profile at `published`;
+    without one the profile is published first.
     """
     from boletim.plans.publish import publish_profile, read_profile
 
     exam, census = _exam_census(spark, data_dir)
-    ano = latest_year(census)
-    municipio = (
+    ano = latest_year(census) if ano is None else ano
+    municipio = municipio or (
         census.where(F.col("ano") == ano)
         .groupBy("CO_MUNICIPIO")
         .agg(F.count_distinct("CO_ENTIDADE").alias("n"))
         .orderBy(F.desc("n"), "CO_MUNICIPIO")
         .first()["CO_MUNICIPIO"]
     )
-    path = publish_profile(spark, exam, census)
-    return explore.school_aggregates(read_profile(spark, path, [ano]), ano, municipio)
+    path = published or publish_profile(spark, exam, census)
+    return explore.school_aggregates(read_profile(spark, path, [ano]), ano, municipio, rede)
 
 
-def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The municipal map layer of the latest year."""
+def map_features(spark: SparkSession, data_dir: str, ano: int | None = None) -> DataFrame:
+    """The municipal map layer of a year, by default the latest."""
     exam, census = _exam_census(spark, data_dir)
     schools = marts.school_stats(exam, census)
-    return explore.map_features(schools, tables.municipalities(spark, data_dir), latest_year(census))
+    return explore.map_features(schools, tables.municipalities(spark, data_dir), latest_year(census) if ano is None else ano)
 
 
 DEMO_FILTERS = {
@@ -232,7 +253,7 @@ def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """All years of the schools picked as the best in maths of each year."""
-    profile = _profile(spark, data_dir)
+    profile = _kept_profile(spark, data_dir)
     best = stats.top_bottom_schools(profile, "mt", 1).where(F.col("list") == "top").select("co_escola")
     return explore.cross_filter(profile, best)
 

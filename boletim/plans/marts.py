@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from boletim.operators import marts, normalize
 from boletim.sources import tables
+from boletim.sources.csv_files import observe_row_count, read_csv
 from boletim.sources.parquet_files import read_partitions, write_partitioned
 from boletim.sources.storage import run_folder
 
@@ -49,19 +50,26 @@ def load_school_mart(
     output_path: str,
     years: Iterable[int] | None = None,
     municipios: Iterable[str] | None = None,
+    row_counts: dict[str, int] | None = None,
 ) -> list[str]:
     """Build the mart for the chosen years and municipalities and write it.
 
     Writes Snappy Parquet partitioned by ano and codigo_municipio,
     replacing only the partitions loaded.  Fails before writing when no
     census row is selected, since an empty load would silently leave stale
-    partitions in place.
+    partitions in place.  `row_counts` receives the number of exam and census
+    rows read, counted while they are loaded.
     """
     selected = normalize.filter_years(normalize.normalize_census(census, municipios), years)
     if selected.isEmpty():
         raise ValueError("no census row matches the chosen years and municipalities")
+    exam, exam_count = observe_row_count(exam, "exam")
+    census, census_count = observe_row_count(census, "census")
     mart = marts.school_mart(exam, census, years, municipios)
-    return write_partitioned(mart, output_path, ("ano", "codigo_municipio"))
+    columns = write_partitioned(mart, output_path, ("ano", "codigo_municipio"))
+    if row_counts is not None:
+        row_counts |= {**exam_count.get, **census_count.get}
+    return columns
 
 
 def read_mart(
@@ -154,14 +162,14 @@ def etl_end_to_end(
     year: int | None = None,
     sep: str = ",",
     encoding: str = "UTF-8",
+    row_counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Exam and census CSV deliveries to the partitioned mart, for chosen years and municipalities.
 
     Both inputs are read as text with a header; `year` stamps deliveries
     that carry no `ano` column.  Returns the loaded partitions read back.
+    `row_counts` is filled as by `load_school_mart`.
     """
-    from boletim.sources.csv_files import read_csv
-
     exam = read_csv(spark, exam_path, sep=sep, encoding=encoding)
     census = read_csv(spark, census_path, sep=sep, encoding=encoding)
     if year is not None:
@@ -170,7 +178,7 @@ def etl_end_to_end(
     else:
         exam = exam.withColumn("ano", exam["ano"].try_cast("int"))
         census = census.withColumn("ano", census["ano"].try_cast("int"))
-    load_school_mart(exam, census, output_path, years, municipios)
+    load_school_mart(exam, census, output_path, years, municipios, row_counts)
     return read_mart(spark, output_path, years, municipios)
 
 

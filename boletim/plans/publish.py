@@ -8,7 +8,9 @@ a reader of the table will see.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from boletim.operators import explore, marts, merge, privacy, quality, stats
+from boletim.operators import corrections, explore, marts, merge, privacy, quality, stats
 from boletim.plans.marts import load_school_mart
 from boletim.sources import tables
 from boletim.sources.csv_files import read_csv_back, write_csv
@@ -165,6 +167,23 @@ def apply_retention(
     )
 
 
+def candidate_erasure(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
+    """Erase candidates on request: write the candidate table and the mart without them, and report each request."""
+    exam, census = tables.exam(spark, data_dir), tables.census(spark, data_dir)
+    requests = tables.read_table(spark, data_dir, tables.ERASURES)
+    remaining = corrections.without_erased(exam, requests)
+    build_students(spark, remaining, salt_file)
+    load_school_mart(remaining, census, run_folder(spark, "erased_mart") + "/mart")
+    return corrections.erasure_report(exam, census, requests)
+
+
+def publication_changes(
+    spark: SparkSession, data_dir: str, before: datetime = datetime(2022, 7, 1), after: datetime | None = None
+) -> DataFrame:
+    """Published school figures that deliveries after a moment added or changed."""
+    return corrections.publication_changes(tables.exam(spark, data_dir), tables.census(spark, data_dir), before, after)
+
+
 def pseudonymize_id(spark: SparkSession, data_dir: str, salt_file: str | None = None) -> DataFrame:
     """Every exam row with its salted hashed registration number, id column removed."""
     exam = tables.exam(spark, data_dir)
@@ -176,22 +195,34 @@ def pseudonymize_id(spark: SparkSession, data_dir: str, salt_file: str | None =
 # ---------------------------------------------------------------------------
 
 
-def census_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all census releases into the current school-year dimension, written and read back."""
+def _merge_into(
+    spark: SparkSession, target: str, batch: DataFrame, merged: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge a batch into the table at `target` and return the table's new state.
+
+    Each merge writes a whole new state beside the last one, so readers of the
+    last one are not disturbed and a merge that fails leaves it in force.
+    """
+    number = 1
+    while path_exists(spark, f"{target}/load={number}/_SUCCESS"):
+        number += 1
+    before = spark.read.parquet(f"{target}/load={number - 1}") if number > 1 else None
+    write_partitioned(merged(before, batch), f"{target}/load={number}", ("ano",), cluster=False)
+    return spark.read.parquet(f"{target}/load={number}")
+
+
+def census_release_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the census releases into the school-year dimension kept at `target`, by default a new one."""
     census = tables.census(spark, data_dir)
-    state = merge.merge_census_releases(None, census)
-    path = run_folder(spark, "census_dimension") + "/state"
-    write_partitioned(state, path, ("ano",), cluster=False)
-    return merge.census_dimension(spark.read.parquet(path), census.columns)
+    target = target or run_folder(spark, "census_dimension") + "/state"
+    return merge.census_dimension(_merge_into(spark, target, census, merge.merge_census_releases), census.columns)
 
 
-def exam_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every correction delivery to the staged exam rows, written and read back."""
+def exam_correction_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the delivered exam rows and corrections to the staged exam rows kept at `target`, by default new ones."""
     exam = tables.exam(spark, data_dir)
-    state = merge.merge_exam_corrections(None, exam)
-    path = run_folder(spark, "exam_current") + "/state"
-    write_partitioned(state, path, ("ano",), cluster=False)
-    return merge.exam_current(spark.read.parquet(path), exam.columns)
+    target = target or run_folder(spark, "exam_current") + "/state"
+    return merge.exam_current(_merge_into(spark, target, exam, merge.merge_exam_corrections), exam.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -220,14 +251,14 @@ def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Append this load's lineage rows to the table at `history` (by default a new one) and return the history.
 
-    Only files that the history lacks, or holds with other figures, are
-    appended, so repeating a load changes nothing.
+    Only files that the history lacks, or last recorded with other figures,
+    are appended, so repeating a load changes nothing.
     """
     path = history or run_folder(spark, "lineage") + "/history"
     files = quality.delivered_files(tables.exam(spark, data_dir))
     if path_exists(spark, f"{path}/_SUCCESS"):
-        files = files.exceptAll(spark.read.parquet(path))
-    files.write.mode("append").parquet(path)
+        files = files.exceptAll(quality.lineage_history(spark.read.parquet(path)).select(*files.columns))
+    files.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
     return quality.lineage_history(spark.read.parquet(path))
 
 
@@ -239,10 +270,13 @@ DEMO_ROLES = ("board_norte", "board_sul")
 
 ACCESS_SCHEMA = StructType(
     [
+        StructField("log_id", LongType()),
+        StructField("user_id", LongType()),
         StructField("user_role", StringType()),
         StructField("report", StringType()),
         StructField("query_string", StringType()),
         StructField("accessed_at", TimestampNTZType()),
+        StructField("received_at", TimestampNTZType()),
     ]
 )
 
@@ -255,8 +289,9 @@ def scoped_aggregates_for(
     ano: int,
     municipio: str | None,
     access_log_path: str,
+    user_id: int | None = None,
 ) -> DataFrame:
-    """Per-school aggregates of one year limited to the roles' boards; the access is logged."""
+    """Per-school aggregates of one year limited to the roles' boards; the access is added to the log."""
     rows = profile.where(F.col("ano") == ano)
     if municipio is not None:
         rows = rows.where(F.col("codigo_municipio") == str(municipio))
@@ -271,25 +306,29 @@ def scoped_aggregates_for(
         "count_inscritos",
     )
     query = f"ano={ano}" + (f"&municipio={municipio}" if municipio else "")
-    entry = spark.createDataFrame(
-        [(",".join(roles), "aggregates", query)], "user_role string, report string, query_string string"
-    ).withColumn("accessed_at", F.localtimestamp())
-    entry.write.mode("append").parquet(access_log_path)
+    now = datetime.now(UTC).replace(tzinfo=None)
+    entry = (uuid.uuid4().int >> 65, user_id, ",".join(roles), "aggregates", query, now, now)
+    spark.createDataFrame([entry], ACCESS_SCHEMA).coalesce(1).write.mode("append").parquet(access_log_path)
     return scoped
 
 
-def scoped_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-year aggregates as the northern and southern board roles may see them."""
+def scoped_aggregates(
+    spark: SparkSession, data_dir: str, ano: int | None = None, municipio: str | None = None, access_log: str | None = None
+) -> DataFrame:
+    """Aggregates of a year, by default the latest, as the northern and southern board roles may see them.
+
+    The access is added to the log table at `access_log`, by default a new one.
+    """
     exam, census = tables.exam(spark, data_dir), tables.census(spark, data_dir)
-    ano = census.agg(F.max("ano")).first()[0]
-    log_path = run_folder(spark, "access_log") + "/report_access_log"
+    ano = ano or census.agg(F.max("ano")).first()[0]
+    log_path = access_log or run_folder(spark, "access_log") + "/report_access_log"
     return scoped_aggregates_for(
         spark,
         marts.school_profile(exam, census),
         tables.grants(spark, data_dir),
         DEMO_ROLES,
         ano,
-        None,
+        municipio,
         log_path,
     )
 

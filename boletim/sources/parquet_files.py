@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ def partition_columns(df: DataFrame, wanted: Sequence[str] = DEFAULT_PARTITIONS)
     return cols
 
 
+# Opening files takes most of the time when folders are small, so a task gets far fewer bytes than usual.
+FOLDER_TASK_BYTES = "32k"
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def _smallest_task(spark: SparkSession, size: str):
+    """Let adaptive execution keep tasks of `size` apart, for the writes inside the block."""
+    before = spark.conf.get(SMALLEST_TASK)
+    spark.conf.set(SMALLEST_TASK, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(SMALLEST_TASK, before)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -38,9 +55,9 @@ def write_partitioned(
     so loading one year or municipality never erases the others.
 
     `cluster` suits outputs of one row per school or school-year: rows are
-    hash-partitioned by the partition columns over the cluster's cores (an
-    explicit count, which adaptive execution keeps), so each partition
-    folder gets one file and the folders are written in parallel.  Large
+    gathered by the partition columns, so each partition folder gets one
+    file, or a few if it is large.  The number of tasks follows from the
+    measured size of the rows while the job runs.  Large
     candidate-level tables use `cluster=False`: no shuffle, each task sorts
     its rows by the partition columns and writes one file per value it
     holds, so a year holding a third of the rows is still written by every
@@ -49,19 +66,20 @@ def write_partitioned(
     cols = partition_columns(df, partition_by)
     spark = df.sparkSession
     if cluster:
-        df = df.repartition(max(1, spark.sparkContext.defaultParallelism), *cols)
+        df = df.hint("rebalance", *cols)
     # Into a new folder, replacing nothing, files are committed in place
     # instead of being staged and moved partition by partition.
     overwrite = "dynamic" if mode != "overwrite" or path_exists(spark, path) else "static"
-    (
-        df.sortWithinPartitions(*cols)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", overwrite)
-        .option("compression", compression)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+    with _smallest_task(spark, FOLDER_TASK_BYTES):
+        (
+            df.sortWithinPartitions(*cols)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", overwrite)
+            .option("compression", compression)
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*cols)
+            .parquet(path)
+        )
     return cols
 
 
