@@ -68,6 +68,9 @@ class MergeIndex:
         ]
         table = np.array(sorted(pairs) or [(-1, -1)], np.int64)
         self.keys, self.made = table[:, 0].copy(), table[:, 1].copy()
+        # tokens that join a neighbour in a merge of lower rank than their own
+        sides = np.concatenate([self.keys >> 32, self.keys & 0xFFFFFFFF])
+        self.turn_back = set(sides[np.tile(self.made, 2) < sides].tolist())
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -80,9 +83,10 @@ class MergeIndex:
         """Token ids of each word after all merges, as decimal numbers joined by commas.
 
         Within a word the pair of lowest rank goes first, and of equal pairs
-        the leftmost.  So each turn of a rank merges one place in every word
-        that has the pair; further places in the same words wait for the next
-        turn, because the merge may have made a pair of lower rank.
+        the leftmost.  Nearly every rank merges all its places in one turn; of
+        places that overlap, as in a run of one letter, every second.  Where the
+        new token may make a pair of lower rank, a turn merges one place in every
+        word, and further places in the same words wait for the next turn.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         word_of = np.repeat(np.arange(len(words)), sizes)
@@ -121,7 +125,11 @@ class MergeIndex:
             group = places.pop(rank)
             left = group[0] if len(group) == 1 else np.sort(np.concatenate(group))
             left = left[rank_at[left] == rank]
-            if len(left) > 1:
+            if len(left) > 1 and rank not in self.turn_back:
+                begins = np.append(True, after[left[:-1]] != left[1:])
+                order = np.arange(len(left))
+                left = left[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
+            elif len(left) > 1:
                 own = word_of[left]
                 leads = np.append(True, own[1:] != own[:-1])
                 if not leads.all():
@@ -137,7 +145,7 @@ class MergeIndex:
             after[left] = following
             before[following] = left
             ahead = before[left]
-            note(np.concatenate([ahead[ahead != none], left]))
+            note(np.unique(np.concatenate([ahead[ahead != none], left])))
 
         left_over = token[:-1] >= 0
         ends = np.cumsum(np.bincount(word_of[left_over], minlength=len(words))).tolist()

@@ -29,6 +29,15 @@ def test_merge_replay_equals_tiktoken():
         assert decoder.decode(ids) == text.encode()
 
 
+def test_long_words_are_merged_in_few_turns():
+    ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks.ids, special_tokens={})
+    draw = random.Random(8)
+    words = ["-" * 100_000, "a" * 100_001, "".join(draw.choices("ACGT", k=100_000)), "".join(draw.choices("aeinrst", k=20_000)), "ab" * 30_000]
+    for word, ids in zip(words, byte_pairs.Encoder(ranks).encode(words), strict=True):
+        assert ids == ",".join(map(str, library.encode_ordinary(word)))
+
+
 def test_round_trip_over_a_table(odd_documents, no_documents):
     ranks = byte_pairs.read_ranks(byte_pairs.rank_file())
     digests = byte_pairs.round_trip(odd_documents, ranks, "output")
