@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -259,6 +259,19 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, output: str = "ben
     return found.withColumn(output, joined.withField("contaminated", (hit > 0) & (20 * hit >= words))).drop(*parts)
 
 
+def without_spans(text: str, spans: str) -> Column:
+    """The text column without the code points inside its sorted, separate spans."""
+    size = F.size(spans)
+
+    def between(i: Column) -> Column:
+        begin = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0)
+        end = F.coalesce(F.get(spans, i)["start"], F.length(text))
+        return F.col(text).substr(begin + 1, end - begin)
+
+    kept = F.transform(F.sequence(F.lit(0), size), between)
+    return F.when(size > 0, F.array_join(kept, "")).otherwise(F.col(text))
+
+
 def _merge_slices(parts: list[str]):
     """One struct from the finds of several benchmark slices.
 

@@ -9,6 +9,7 @@ fitted by gradient descent on chunks from a bounded sample of labelled rows.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,11 +120,11 @@ def train(chunks: np.ndarray, labels: np.ndarray, epochs: int = 9, seed: int = 7
     return ByteNetwork(embedding, filters, offsets, weights, float(bias[0]))
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 2000, chunks_per_row: int = 2) -> ByteNetwork | None:
+def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 2000, chunks_per_row: int = 4) -> ByteNetwork | None:
     """Fit on documents (doc_id, text) and labels (doc_id, quality), at most `sample_rows` of them.
 
-    Each sampled row gives up to `chunks_per_row` chunks, evenly spread over
-    its text.  None is returned if the sample lacks one of the two labels.
+    Each sampled row gives up to `chunks_per_row` chunks, drawn from its whole
+    text by the text's checksum.  None is returned if the sample lacks one of the two labels.
     """
     agreed = (
         labels.where("doc_id is not null and quality in (0, 1)")
@@ -139,8 +140,10 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 2000, chunks
     def start():
         def cut(text: str) -> dict:
             rows = chunks_of(text.encode("utf-8", "replace"))
-            picked = np.unique(np.linspace(0, len(rows) - 1, chunks_per_row).astype(int))
-            return {"chunks": rows[picked].tobytes()}
+            if len(rows) > chunks_per_row:
+                draw = np.random.default_rng(zlib.crc32(rows.tobytes()))
+                rows = rows[np.sort(draw.choice(len(rows), chunks_per_row, replace=False))]
+            return {"chunks": rows.tobytes()}
 
         return lambda texts: [cut(text) for text in texts]
 

@@ -16,8 +16,10 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.functions.shipping import ship_with_tasks
@@ -245,6 +247,28 @@ def encode(documents: DataFrame, ranks: Ranks, output: str = "ids") -> DataFrame
     return add_struct(documents, "text", output, StructType.fromDDL("tokens array<int>, n_tokens long"), start)
 
 
+def decode(tokens: Column, ranks: Ranks) -> Column:
+    """The bytes of each row of token ids, as `encode` writes them to `tokens`; NULL stays NULL."""
+    size = max(ranks.ids.values(), default=-1) + 1
+    pieces = [b""] * size
+    for token, number in ranks.ids.items():
+        pieces[number] = token
+    table = np.frombuffer(b"".join(pieces), np.uint8)
+    lengths = np.fromiter(map(len, pieces), np.int64, size)
+    starts = np.cumsum(lengths) - lengths
+
+    @F.arrow_udf("binary")
+    def decoded(rows: pa.Array) -> pa.Array:
+        def text(row: np.ndarray) -> bytes:
+            sizes = lengths[row]
+            ends = np.cumsum(sizes)
+            return table[np.repeat(starts[row] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+
+        return pa.array([None if row is None else text(np.array(row, np.int64)) for row in rows.to_pylist()], pa.binary())
+
+    return decoded(tokens)
+
+
 def round_trip(documents: DataFrame, ranks: Ranks, output: str = "digest") -> DataFrame:
     """`documents` with a struct `output` of digests: its ids, and the text decoded from them.
 

@@ -53,6 +53,15 @@ LAYOUTS = (
         "array(struct(0L as position, 'user' as role, prompt as text),"
         " struct(1L as position, 'assistant' as role, completion as text))",
     ),
+    Layout(
+        ("system", "instruction", "input", "output", "history[][]"),
+        "filter(concat(array(struct(-1L as position, 'system' as role, system as text)),"
+        " flatten(transform(coalesce(history, array()), (pair, i) -> array("
+        "struct(2L * i as position, 'user' as role, pair[0] as text), struct(2L * i + 1 as position, 'assistant' as role, pair[1] as text)))),"
+        " array(struct(2L * coalesce(size(history), 0) as position, 'user' as role, concat_ws('\\n\\n', instruction, nullif(input, '')) as text),"
+        " struct(2L * coalesce(size(history), 0) + 1 as position, 'assistant' as role, output as text))),"
+        " turn -> turn.role != 'system' or turn.text != '')",
+    ),
     Layout(
         ("prompt", "response"),
         "array(struct(0L as position, 'user' as role, prompt as text),"
@@ -60,6 +69,9 @@ LAYOUTS = (
     ),
 )
 
+# Columns that hold parts of conversations in other sources; they have a mapping only where one names them.
+OTHER_TURN_COLUMNS = ("system", "history", "context", "question", "answer", "query", "chosen", "rejected", "dialogue", "turns")
+
 OPEN, CLOSE = "<turn ", "</turn>\n"
 TRAINED_ROLE = "assistant"
 # A backslash goes before each of these inside a text; in a role also before ">".
@@ -83,16 +95,25 @@ def layout_fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
+def _column(path: str) -> str:
+    return re.split(r"[.\[]", path)[0]
+
+
+BY_FINGERPRINT = {layout_fingerprint(layout.paths): layout for layout in LAYOUTS}
+TURN_COLUMNS = {_column(path) for layout in LAYOUTS for path in layout.paths}.union(OTHER_TURN_COLUMNS)
+
+
 def layout_of(schema: T.StructType) -> Layout:
-    """The mapping whose fingerprint the schema has, once fields that the mapping does not know are left out.
+    """The mapping for the fingerprint of all fields that hold parts of a conversation.
 
-    If several fit, the one that uses most fields wins, then the first declared.
+    Columns of other names are no part of it.  A source with a conversation
+    field that its mapping would lose has another fingerprint, and is refused.
     """
-    paths = set(field_paths(schema))
-    for layout in sorted(LAYOUTS, key=lambda one: -len(one.paths)):
-        if layout_fingerprint(paths.intersection(layout.paths)) == layout_fingerprint(layout.paths):
-            return layout
-    raise ValueError(f"no mapping for a source with the fields {sorted(paths)}")
+    paths = [path for path in field_paths(schema) if _column(path) in TURN_COLUMNS]
+    layout = BY_FINGERPRINT.get(layout_fingerprint(paths))
+    if layout is None:
+        raise ValueError(f"no mapping for a source with the conversation fields {sorted(paths)}")
+    return layout
 
 
 def canonical_turns(sources: Iterable[DataFrame]) -> DataFrame:

@@ -56,3 +56,10 @@ def test_empty_tables(odd_documents, no_documents, spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_index.find_passages(odd_documents, nothing).where("benchmark.contaminated").count() == 0
     assert benchmark_index.find_passages(no_documents, nothing).count() == 0
+
+
+def test_text_without_its_spans(spark):
+    rows = [("abcdéfgh", [(0, 2), (4, 5)]), ("abc", [(0, 3)]), ("abc", [(2, 3)]), ("abc", []), ("", []), (None, [])]
+    table = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
+    got = [r[0] for r in table.select(benchmark_index.without_spans("text", "spans")).collect()]
+    assert got == ["cdfgh", "", "ab", "abc", "", None]

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boletim.llm import byte_pairs, token_files
@@ -44,8 +45,9 @@ def test_round_trip_over_a_table(odd_documents, no_documents):
     encoded = byte_pairs.encode(odd_documents, ranks, "output")
     for row in digests.where("doc_id is not null").collect():
         assert row["output"]["decoded_sha256"] == hashlib.sha256((ODD_TEXTS[row["doc_id"]] or "").encode()).hexdigest()
-    for row in encoded.collect():
-        assert row["output"]["n_tokens"] == len(row["output"]["tokens"])
+    decoded = encoded.withColumn("again", byte_pairs.decode(F.col("output.tokens"), ranks)).collect()
+    assert all(row["output"]["n_tokens"] == len(row["output"]["tokens"]) for row in decoded)
+    assert all(row["again"] == (row["text"] or "").encode() for row in decoded)
     assert byte_pairs.encode(no_documents, ranks).count() == 0
 
 

@@ -40,6 +40,20 @@ def test_all_layouts_give_the_same_turns(spark):
     assert chat_format.digests(chat_format.format_turns(found.where("false"))).count() == 0
 
 
+def test_system_and_history_come_before_the_last_turns(spark):
+    columns = "conv_id long, system string, instruction string, input string, output string, history array<array<string>>"
+    rows = [(1, "s", "q2", "x", "a2", [["q1", "a1"]]), (2, None, "q", None, "a", None), (3, "", "q", "", "a", [])]
+    found = sorted(map(tuple, chat_format.canonical_turns([spark.createDataFrame(rows, columns)]).collect()))
+    first = [(1, -1, "system", "s"), (1, 0, "user", "q1"), (1, 1, "assistant", "a1"), (1, 2, "user", "q2\n\nx"), (1, 3, "assistant", "a2")]
+    assert found == first + [(c, t, role, text) for c in (2, 3) for t, role, text in ((0, "user", "q"), (1, "assistant", "a"))]
+
+
+def test_fields_that_a_mapping_would_lose_are_refused(spark):
+    source = spark.createDataFrame([(1, "s", "q", "a")], "conv_id long, system string, prompt string, response string")
+    with pytest.raises(ValueError, match="system"):
+        chat_format.canonical_turns([source])
+
+
 def test_unknown_layout_is_named(spark):
     with pytest.raises(ValueError, match="no mapping"):
         chat_format.canonical_turns([spark.createDataFrame([(1, "x")], "conv_id long, other string")])
