@@ -6,7 +6,7 @@ it keeps, with all their columns; the last one adds their token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm import benchmark_index, byte_pairs, quality_rules, secret_scan, simhash
@@ -25,23 +25,40 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.keep_one_of_each(docs, simhash.near_duplicates(docs))
 
 
+def _with_text(found: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` with another text, and its characters counted anew."""
+    found = found.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", counted)
+    return found.select(docs.columns)
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents of which benchmark passages make up at least a twentieth."""
+    """Remove documents of which benchmark passages make up at least a twentieth, and the passages from the others.
+
+    Documents without a passage, NULL and empty texts among them, stay as they are.
+    """
     found = benchmark_index.find_passages(docs, read_table(spark, sf_dir, "benchmark"), output="__benchmark")
-    return found.where("not __benchmark.contaminated").select(docs.columns)
+    kept = found.where("not __benchmark.contaminated")
+    return _with_text(kept, benchmark_index.without_spans("text", "__benchmark.spans"), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a placeholder, and count the characters anew."""
-    found = secret_scan.scan(docs, secret_scan.fit(docs), output="__secrets").withColumn("text", F.col("__secrets.redacted"))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    return _with_text(secret_scan.scan(docs, secret_scan.fit(docs), output="__secrets"), F.col("__secrets.redacted"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of each text (`ids.tokens`) and their number (`ids.n_tokens`)."""
-    return byte_pairs.encode(docs, byte_pairs.read_ranks(byte_pairs.rank_file()))
+    """Add the token ids of each text (`ids.tokens`) and their number (`ids.n_tokens`).
+
+    NULL and empty texts have none.  Where the documents have a column `ids` of
+    their own, the new one is called `token_ids`, and so on.
+    """
+    output = "ids"
+    while output in docs.columns:
+        output = f"token_{output}"
+    return byte_pairs.encode(docs, byte_pairs.read_ranks(byte_pairs.rank_file()), output)
 
 
 STAGES = [
