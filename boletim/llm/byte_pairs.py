@@ -128,9 +128,11 @@ class MergeIndex:
             left = group[0] if len(group) == 1 else np.sort(np.concatenate(group))
             left = left[rank_at[left] == rank]
             if len(left) > 1 and rank not in self.turn_back:
-                begins = np.append(True, after[left[:-1]] != left[1:])
-                order = np.arange(len(left))
-                left = left[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
+                overlaps = after[left[:-1]] == left[1:]
+                if overlaps.any():
+                    order = np.arange(len(left))
+                    run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, order))
+                    left = left[(order - run_start) % 2 == 0]
             elif len(left) > 1:
                 own = word_of[left]
                 leads = np.append(True, own[1:] != own[:-1])
@@ -147,7 +149,12 @@ class MergeIndex:
             after[left] = following
             before[following] = left
             ahead = before[left]
-            note(np.unique(np.concatenate([ahead[ahead != none], left])))
+            fresh = ahead != none
+            # the token ahead may be one that this turn has just made
+            fresh[1:] &= ahead[1:] != left[:-1]
+            touched = np.concatenate([ahead[fresh], left])
+            touched.sort()
+            note(touched)
 
         left_over = token[:-1] >= 0
         ends = np.cumsum(np.bincount(word_of[left_over], minlength=len(words))).tolist()
