@@ -4,7 +4,8 @@ The model is a linear-chain conditional random field.  It tags each token as
 the beginning (B), the inside (I) or the outside (O) of a secret from the
 token's shape, the words around it and features of the whole file.  The best
 tags are found by Viterbi's algorithm.  It learns from the fixed patterns'
-own finds in a bounded sample of the whole table.
+own finds in a bounded sample of the whole table, and from made-up secrets of
+many other shapes that are planted into stretches of that sample.
 
 Tokens end at white space and quotes only, so that a password with symbols is
 one token, and every token may get any tag.
@@ -12,7 +13,9 @@ one token, and every token may get any tag.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import itemgetter
@@ -46,15 +49,17 @@ CHANGES = (1, 2, 3, 5, 9)
 LEVELS = (0.001, 0.01, 0.05, 0.1, 0.3)
 NEIGHBOURS = 256
 # how many values each feature of a token has: size with kinds of characters, kinds alone, size with whether
-# letters and digits mix, changes of kind, four neighbours, what stands before, digits and symbols in the file,
-# and one that all tokens share
-WIDTHS = (7 * 32, 32, 7 * 2, 6, *[NEIGHBOURS] * 4, 4, 6, 6, 1)
+# letters and digits mix, changes of kind, four neighbours (three before, one behind), what stands before, digits and
+# symbols in the file, size with changes of kind within its letters and digits, and one that all tokens share
+WIDTHS = (7 * 32, 32, 7 * 2, 6, *[NEIGHBOURS] * 4, 4, 6, 6, 7 * 6, 1)
 CONTEXT = slice(4, 9)
+BEFORE, BEHIND, FILE = slice(4, 7), 7, slice(9, 11)
 OFFSETS = np.cumsum((0, *WIDTHS))[:-1]
 PADDING = sum(WIDTHS)
 UNKNOWN = PADDING + 1
 FEATURES = PADDING + 2
 REACH = 4
+PLANTED = 1000
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NEVER = -1e4
 
@@ -101,11 +106,12 @@ IS_QUOTE, ENDS_NAME = (np.isin(np.arange(LAST_CODE + 1), [*map(ord, chars)]) for
 
 @dataclass(frozen=True)
 class Tokens:
-    """Start, end (exclusive) and features of all tokens of a text; `odd` ones look unlike a plain word."""
+    """Start, end (exclusive), features and hashed word of all tokens; `odd` ones look unlike a plain word."""
 
     starts: np.ndarray
     ends: np.ndarray
     features: np.ndarray
+    words: np.ndarray
     odd: np.ndarray
 
 
@@ -118,10 +124,12 @@ def tokens_of(text: str) -> Tokens:
     edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return Tokens(starts, ends, np.zeros((0, len(WIDTHS)), np.int64), np.zeros(0, bool))
+        return Tokens(starts, ends, np.zeros((0, len(WIDTHS)), np.int64), starts, np.zeros(0, bool))
     change = np.zeros(len(codes), bool)
     change[:-1] = (kinds[1:] != kinds[:-1]) & solid[1:] & solid[:-1]
     changes = np.add.reduceat(change, starts, dtype=np.int32)
+    change[:-1] &= (kinds[1:] != SYMBOL) & (kinds[:-1] != SYMBOL)
+    mixed = np.add.reduceat(change, starts, dtype=np.int32)
     held = np.bitwise_or.reduceat(kinds, starts)
     words = np.add.reduceat(CHARACTER_HASHES[places], starts, dtype=np.uint32)
     near = np.zeros(len(starts) + 4, np.int64)
@@ -142,11 +150,12 @@ def tokens_of(text: str) -> Tokens:
         quoted * 2 + named,
         np.searchsorted(LEVELS, digits, side="right"),
         np.searchsorted(LEVELS, symbols, side="right"),
+        size * 6 + np.searchsorted(CHANGES, mixed, side="right"),
         0,
     )
     for at, column in enumerate(columns):
         features[:, at] = column + OFFSETS[at]
-    return Tokens(starts, ends, features, (held & DIGIT > 0) | (changes >= 3) | (size >= 4))
+    return Tokens(starts, ends, features, near[3:-1], (held & DIGIT > 0) | (changes >= 3) | (size >= 4))
 
 
 @dataclass(frozen=True)
@@ -309,31 +318,129 @@ class WindowSample:
         ]
 
 
-def learn(rows: list) -> TagModel | None:
-    """The model of sampled windows; None if none of them holds a secret in its middle.
+def made_up_secret(draw: random.Random) -> tuple[str, int]:
+    """A random string of a shape that credentials have, after a name at times; and where its secret part begins."""
+    plain = string.ascii_letters + string.digits
+
+    def some(low: int, high: int, letters: str = plain) -> str:
+        return "".join(draw.choices(letters, k=draw.randint(low, high)))
+
+    shape = draw.randrange(6)
+    if shape == 0:  # opaque tokens
+        value = some(20, 64, draw.choice([plain, string.ascii_letters, string.ascii_uppercase + string.digits]))
+    elif shape == 1:  # signed tokens in parts
+        value = ".".join(some(16, 60, plain + "-_") for _ in range(3))
+    elif shape == 2:  # keys with a prefix
+        mark = draw.choice("_-")
+        value = mark.join([some(2, 5, string.ascii_lowercase), *draw.choice([[], ["live"], ["test"]]), some(20, 44)])
+    elif shape == 3:  # passwords with symbols
+        value = "".join(draw.sample(some(6, 12) + some(2, 5, "!#$%&*@?^~+") + some(1, 3, string.digits), k=9))
+    elif shape == 4:  # passwords within addresses of services
+        value = f"{some(4, 8, string.ascii_lowercase)}://{some(3, 8, string.ascii_lowercase)}:{some(10, 20)}@{some(4, 9)}:5432"
+    else:  # key blocks
+        lines = [some(64, 64, plain + "+/") for _ in range(draw.randint(2, 6))]
+        return "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines), 28
+    name = draw.choice(["", "", "pwd: ", "pass = ", "passphrase: ", "credentials: ", "Authorization: Bearer ", "key: ", "login "])
+    if draw.random() < 0.2:
+        return f'{name}"{value}"', len(name) + 1
+    return name + value, len(name)
+
+
+def made_up_reference(draw: random.Random) -> str:
+    """A random string that is no plain word and no secret: an address, a date, a number, a name in code."""
+
+    def word() -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 10)))
+
+    def number(digits: int) -> str:
+        return "".join(draw.choices(string.digits, k=digits))
+
+    path = draw.choice("/-_.").join(word() for _ in range(draw.randint(1, 6)))
+    return draw.choice(["", "", "see ", "on ", "id: ", "key: ", "login "]) + draw.choice(
+        [
+            f"https://www.{word()}.org/{number(4)}/{path}.html",
+            f"https://{word()}.com/{path}?id={number(6)}&page={number(1)}",
+            f"{word()}.{word()}{number(2)}@{word()}.com",
+            f"/{word()}/{word()}/{path}.py",
+            f"{number(4)}-{number(2)}-{number(2)}T{number(2)}:{number(2)}:{number(2)}Z",
+            f"+{number(2)}-{number(3)}-{number(7)}",
+            f"{number(3)}.{number(3)}.{number(1)}.{number(2)}",
+            f"v{number(1)}.{number(2)}.{number(1)}-{word()}",
+            f"{number(1)},{number(3)},{number(3)}.{number(2)}",
+            f"{word().upper()}-{number(4)}-{number(5)}",
+            "".join(word().title() for _ in range(draw.randint(2, 5))),
+            "_".join(word() for _ in range(draw.randint(2, 6))),
+            "_".join(word().upper() for _ in range(draw.randint(2, 4))),
+            f"{word()}.{word()}({word()}={number(2)},{word()}[{number(1)}])",
+            word() * draw.randint(1, 5),
+            number(draw.randint(4, 20)),
+            draw.choice("-=*_.#") * draw.randint(4, 80),
+        ]
+    )
+
+
+def plant(window: np.ndarray, text: str, secret: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of a window after `text`, secret from that place on, is put behind its middle token."""
+    own = tokens_of(text)
+    tags = np.zeros(len(window) + len(own.starts), np.int64)
+    real = np.append(window[:, 0] != PADDING, False)
+    words = np.zeros(len(window), np.int64)
+    for at in range(len(window)):  # a token's word is known from its neighbours only
+        if real[at] and real[at + 1]:
+            words[at] = window[at + 1, BEHIND - 1] - OFFSETS[BEHIND - 1]
+        elif real[at] and at and real[at - 1]:
+            words[at] = window[at - 1, BEHIND] - OFFSETS[BEHIND]
+    middle = REACH + 1
+    rows = np.concatenate([window[:middle], own.features, window[middle:]])
+    near = np.concatenate([[0] * 3, words[:middle], own.words, words[middle:], [0]])
+    here = np.flatnonzero(rows[:, 0] != PADDING)
+    behind = here[here >= middle]
+    for column, shift in zip(range(BEFORE.start, BEFORE.stop), range(3), strict=True):
+        rows[behind, column] = near[behind + shift] + OFFSETS[column]
+    before = here[here < len(rows) - 1]
+    rows[before, BEHIND] = near[before + 4] + OFFSETS[BEHIND]
+    rows[middle : middle + len(own.starts), FILE] = window[REACH, FILE]
+    tags[middle : middle + len(own.starts)] = np.where(own.starts > secret, INSIDE, np.where(own.starts == secret, BEGIN, OUTSIDE))
+    target = middle + min(int(np.searchsorted(own.starts, secret)), len(own.starts) - 1)
+    cut = slice(target - REACH, target + REACH + 1)
+    return rows[cut], tags[cut]
+
+
+def learn(rows: list, planted: int = PLANTED) -> TagModel | None:
+    """The model of sampled windows; None if there are none.
+
+    So many made-up secrets, and as many harmless strings that are no plain
+    words either, are planted into the windows that hold no secret.
 
     Each window is learned twice, once without what stands around each token, so that
     secrets are also known by their looks where no familiar name stands before them.
     """
-    if not any(row["part"] == 0 for row in rows):
+    if not rows:
         return None
     rows = sorted(rows, key=itemgetter("part", "key"))
     tags = np.array([row["tags"] for row in rows])
     features = np.array([row["features"] for row in rows]).reshape(*tags.shape, -1)
+    hosts = features[~tags.any(axis=1)]
+    if len(hosts):
+        draw = random.Random(11)
+        made = [(*made_up_secret(draw),) if at % 2 else (made_up_reference(draw), 1 << 30) for at in range(2 * planted)]
+        added = [plant(hosts[at % len(hosts)], *own) for at, own in enumerate(made)]
+        features = np.concatenate([features, [own for own, _ in added]])
+        tags = np.concatenate([tags, [own for _, own in added]])
     alone = features.copy()
     alone[..., CONTEXT][alone[..., CONTEXT] != PADDING] = UNKNOWN
     return train(np.concatenate([features, alone]), np.concatenate([tags, tags]))
 
 
 def fit(documents: DataFrame, sample_windows: int = 3000) -> TagModel | None:
-    """Learn tags from the patterns' finds in the whole table.
+    """Learn tags from the patterns' finds in the whole table, and from made-up secrets planted into its texts.
 
     At most `sample_windows` short windows of tokens are used: a third around
     secrets, a third around other tokens that are no plain words (numbers,
     dates, addresses, code), and a third around plain words.  Each third is
     drawn by hash from all distinct windows of its kind, so that neither
     copies nor a file full of secrets nor their rarity can empty another.
-    None is returned if the patterns find nothing to learn from.
+    None is returned if no text has a word.
     """
     share = sample_windows // 3
     fields = StructType.fromDDL("part int, key long, features array<int>, tags array<int>")

@@ -121,6 +121,52 @@ def test_best_tags_match_enumeration():
 
 
 def test_odd_documents(odd_documents, no_documents):
-    assert secret_scan.fit(odd_documents) is None
-    assert secret_scan.scan(odd_documents, None, "output").where("size(output.spans) > 0").count() == 0
-    assert secret_scan.scan(no_documents, secret_scan.fit(no_documents)).count() == 0
+    for model in (None, secret_scan.fit(odd_documents)):
+        assert secret_scan.scan(odd_documents, model, "output").where("size(output.spans) > 0").count() == 0
+    assert secret_scan.fit(no_documents) is None
+    assert secret_scan.scan(no_documents, None).count() == 0
+
+
+def test_unseen_secrets_are_found_where_the_table_has_none(spark):
+    rows = [(i, f"{prose(i, 30)}, {prose(i + 500, 20)} ({i + 1900}) {prose(i + 900, 30)}") for i in range(400)]
+    model = secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    draw = random.Random(21)
+    plain = string.ascii_letters + string.digits
+
+    def some(size, letters=plain):
+        return "".join(draw.choices(letters, k=size))
+
+    shapes = {
+        "bearer": lambda: ("Authorization: Bearer ", some(32)),
+        "signed": lambda: ("", f"eyJ{some(20)}.eyJ{some(60)}.{some(43, plain + '-_')}"),
+        "prefixed": lambda: ("use ", f"ghp_{some(36)}"),
+        "numbered": lambda: ("", f"xoxb-{some(12, string.digits)}-{some(12, string.digits)}-{some(24)}"),
+        "password": lambda: ("pwd: ", f"{some(6)}#{some(3)}!{some(2)}%"),
+        "block": lambda: ("-----BEGIN RSA PRIVATE KEY-----\n", "\n".join(some(64, plain + "+/") for _ in range(4))),
+    }
+    for shape, make in shapes.items():
+        found = 0
+        for i in range(100):
+            name, value = make()
+            text = f"{prose(2000 + i, 20)} {name}{value} {prose(3000 + i, 20)}"
+            start = text.index(value)
+            spans = [(a, b) for a, _, b in secret_scan.secret_spans(text, model)]
+            found += all(any(a <= at < b for a, b in spans) for at in range(start, start + len(value)) if text[at] != "\n")
+        assert found >= 90, shape
+    assert sum(bool(secret_scan.secret_spans(prose(5000 + i, 200), model)) for i in range(300)) == 0
+    false_finds = 0
+    for i in range(500):
+        text = f"{prose(i, 20)} {secret_scan.made_up_reference(draw)} {prose(i + 1, 20)}"
+        false_finds += any(kind == secret_scan.KINDS.index("model") for _, kind, _ in secret_scan.secret_spans(text, model))
+    assert false_finds <= 10
+
+
+def test_planting_gives_the_features_of_the_joined_text():
+    left, right = "one two three four five", "six seven eight nine"
+    tokens = secret_scan.tokens_of(f"{left} {right}")
+    text, secret = 'pwd: "aB3#kk!9x"', 6
+    rows, tags = secret_scan.plant(tokens.features, text, secret)
+    whole = secret_scan.tokens_of(f"{left} {text} {right}")
+    shared = [column for column in range(len(secret_scan.WIDTHS)) if column not in (9, 10)]  # two describe the whole file
+    assert (rows[:, shared] == whole.features[2:11, shared]).all()
+    assert tags.tolist() == [0, 0, 0, 0, secret_scan.BEGIN, 0, 0, 0, 0]
