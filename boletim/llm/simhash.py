@@ -31,7 +31,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 LEAF_ROWS = 32_768
-SAMPLE_ROWS = 4_096
+SAMPLE_ROWS, LEAF_SAMPLE = 4_096, 16  # fingerprints that the tree is grown from, at least: in all, and for each leaf
 BLOCK = 65_536
 
 
@@ -76,25 +76,24 @@ class Node:
     far: Node | int
 
 
-def plant(sample: np.ndarray, depth: int) -> Node | int:
-    """A vantage-point tree of at most `depth` levels over a sample of fingerprints."""
+def plant(sample: np.ndarray, leaf_rows: int) -> Node | int:
+    """A vantage-point tree over a sample of distinct fingerprints, at most `leaf_rows` of them in each leaf."""
     leaves = 0
 
-    def grow(own: np.ndarray, levels: int) -> Node | int:
+    def grow(own: np.ndarray) -> Node | int:
         nonlocal leaves
-        if levels and len(own) > 8:
+        if len(own) > leaf_rows:
             # of a few candidates the point whose distances spread most prunes best
             spread = [np.bitwise_count(own ^ point).astype(int).std() for point in own[:16]]
             point = own[int(np.argmax(spread))]
             distance = np.bitwise_count(own ^ point)
-            radius = int(np.median(distance))
+            radius = min(int(np.median(distance)), int(distance.max()) - 1)
             near = distance <= radius
-            if near.any() and not near.all():
-                return Node(int(point), radius, grow(own[near], levels - 1), grow(own[~near], levels - 1))
+            return Node(int(point), radius, grow(own[near]), grow(own[~near]))
         leaves += 1
         return leaves - 1
 
-    return grow(sample, depth)
+    return grow(sample)
 
 
 def route(tree: Node | int, own: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -166,9 +165,11 @@ def near_duplicates(
     count = distinct.count()
     tree: Node | int = 0
     if count > LEAF_ROWS:
-        sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE_ROWS)
-        values = np.array([row[0] for row in sample.collect()], np.int64).view(np.uint64)
-        tree = plant(values, int(np.ceil(np.log2(count / LEAF_ROWS))))
+        # the sample grows with the number of leaves, so leaves keep their size
+        for_leaf = min(LEAF_ROWS, max(LEAF_SAMPLE, SAMPLE_ROWS * LEAF_ROWS // count))
+        chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(LEAF_ROWS // for_leaf)) == 0
+        values = np.sort(distinct.where(chosen).select("fingerprint").toArrow().column(0).to_numpy()).view(np.uint64)
+        tree = plant(np.random.default_rng(3).permutation(values), for_leaf)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

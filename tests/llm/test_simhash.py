@@ -67,6 +67,15 @@ def test_tree_search_finds_every_pair():
     assert all(homes[b] in seen[a] or homes[a] in seen[b] for a, b in close.tolist())
 
 
+def test_leaves_keep_their_size():
+    draw = np.random.default_rng(4)
+    for count in (2_000, 64_000):
+        own = np.unique(draw.integers(0, 1 << 63, count, dtype=np.uint64))
+        tree = simhash.plant(draw.permutation(own)[: count // 20], 16)
+        sizes = [int(home.sum()) for _, _, home in simhash.route(tree, own, 0)]
+        assert sum(sizes) == len(own) and max(sizes) < 1_000
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(60, 90)] + [(7, 7), (5, 4)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
