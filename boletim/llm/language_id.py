@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 GRAMS = (1, 2, 3)
+SHARED_IDS = 200_000
 
 # Language codes by family; a code that is not listed forms the family "other" with its like.
 FAMILIES = {
@@ -49,7 +50,7 @@ class Machines:
         return cls(names, np.array(found, np.float32))
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the class with most votes, then largest summed margin; and a confidence from 0.5 to 1."""
+        """Index of the class with most votes, then largest summed margin; and how sure its closest duel is, from 0 to 1."""
         votes = np.zeros((len(rows), len(self.names)))
         if len(self.names) > 1:
             margins = rows @ self.weights[:, :-1].T + self.weights[:, -1]
@@ -83,17 +84,24 @@ def family_of(lang: str) -> str:
 def fit(documents: DataFrame, sample_rows_per_language: int = 400) -> LanguageModel | None:
     """Fit on documents (doc_id, text, lang), at most so many rows of each language, chosen by hashed id.
 
-    Rows without text or language teach nothing.  None is returned if no row is left.
+    Rows without text or language teach nothing, and of rows that repeat an id
+    and language one is learned.  None is returned if no row is left.  Texts
+    are read in place: only the chosen ids travel, to all tasks where they are
+    at most SHARED_IDS and by a shuffle beyond.
     """
     known = documents.where("text is not null and lang is not null and doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         known.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
+        .withColumn("place", F.dense_rank().over(order))
         .where(F.col("place") <= sample_rows_per_language)
         .select("doc_id", "lang")
+        .distinct()
     )
-    sample = known.select("doc_id", "text").join(chosen, "doc_id")
+    if known.select("lang").distinct().count() * sample_rows_per_language <= SHARED_IDS:
+        chosen = F.broadcast(chosen)
+    sample = known.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi")
+    sample = sample.groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
 
     def start():
         return lambda texts: [{"vector": row.astype(np.float16).tobytes()} for row in _vectors(texts)]

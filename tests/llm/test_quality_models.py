@@ -3,6 +3,9 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
+
+import numpy as np
 
 from boletim.llm import byte_network, language_id, quality_rules
 
@@ -97,3 +100,48 @@ def test_languages_are_told_apart(spark, odd_documents, no_documents):
     odd = {row["doc_id"]: row["output"] for row in language_id.identify(odd_documents, model, "output").collect()}
     assert [odd[i]["lang"] for i in (0, 1, 2, 4)] == ["und"] * 4
     assert language_id.fit(no_documents) is None
+
+
+def test_repeated_ids_are_learned_once(spark):
+    rows = [(i % 3, prose(i, 9), "en" if i % 2 else "de") for i in range(600)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows_per_language=2)
+    assert model.families.names == ["germanic"] and model.languages["germanic"].names == ["de", "en"]
+
+
+def test_votes_match_plain_loops():
+    draw = np.random.default_rng(5)
+    names = ["a", "b", "c", "d"]
+    machines = language_id.Machines(names, draw.normal(size=(6, 9)).astype(np.float32))
+    rows = draw.normal(size=(300, 8)).astype(np.float32)
+    best, sure = machines.predict(rows)
+    for row, found, confidence in zip(rows, best, sure, strict=True):
+        wins, sums, duels = Counter(), Counter(), {}
+        for (a, b), weights in zip(combinations(range(4), 2), machines.weights, strict=True):
+            margin = float(row @ weights[:-1] + weights[-1])
+            wins[a if margin >= 0 else b] += 1
+            sums[a] += np.tanh(margin)
+            sums[b] -= np.tanh(margin)
+            duels[a, b], duels[b, a] = margin, -margin
+        assert found == max(range(4), key=lambda i: (wins[i], sums[i]))
+        assert np.isclose(confidence, min(1 / (1 + np.exp(-3 * duels[found, i])) for i in range(4) if i != found), atol=1e-4)
+
+
+def test_network_answers_match_plain_loops(spark):
+    draw = np.random.default_rng(6)
+    sizes = ((256, 12), (8, 12, 48), (48,), (48,))
+    network = byte_network.ByteNetwork(*(draw.normal(0, 0.3, size).astype(np.float32) for size in sizes), 0.2)
+    texts = [None, "", "é", prose(1, 40), prose(2, 700)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["quality"]["score"] for row in byte_network.score(documents, network).collect()}
+    for at, text in enumerate(texts):
+        raw, hidden, begin = (text or "").encode(), [], 0
+        while True:  # chunks of 1024 bytes; each begins where the last one's next window would
+            chunk = raw[begin : begin + 1024].ljust(1024, b"\0")
+            windows = [network.embedding[list(chunk[i : i + 8])] for i in range(0, 1017, 4)]
+            answers = [[float((w * network.filters[..., f]).sum()) for f in range(48)] for w in windows]
+            hidden.append([max(0, max(column) + offset) for column, offset in zip(zip(*answers), network.offsets)])
+            begin += 1020
+            if begin + 4 >= len(raw):
+                break
+        total = float(np.mean(hidden, axis=0) @ network.weights + network.bias)
+        assert np.isclose(found[at], 1 / (1 + np.exp(-total)), atol=1e-4)
