@@ -4,22 +4,27 @@ Every string of MATCH bytes that also starts anywhere else goes.  Equal
 strings contain the same short grams, so each string is filed under the
 smallest fingerprint of its grams.  Neighbouring strings mostly share it and
 travel as one slice of text; slices whose fingerprint occurs only once in the
-corpus cannot match and are not sent.
+corpus cannot match and are not sent.  Of equal slices that one task reads, it
+sends the first and marks all as repeated, so that copies of one text are sent
+once by each task and not once for each document.  Only the slices at the ends
+of a passage, which hold some of the text around it, go out for each document.
 
 The slices of one fingerprint meet in one task.  It keeps a logarithmic family
 of suffix arrays: each new batch of slices gets a suffix array, is scanned
 against the existing levels for matches, and levels of like size are merged,
 so every suffix is merged only a logarithmic number of times.  Suffixes are
-ordered by a 64-bit name of their first MATCH bytes, as only equality counts.
+ordered by a 64-bit name of their first MATCH bytes, as only equality counts;
+strings that share a name are compared byte for byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +38,7 @@ MATCH = 200
 GRAM = 32
 BLOCK = 1 << 20
 INDEX_BYTES = 8 << 20
+KNOWN_SLICES = 250_000
 FILTER_BITS = 28  # the filter of repeated fingerprints takes at most 32 MB
 
 ONE, TWO, THREE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(29)
@@ -92,71 +98,98 @@ def filed(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 class SuffixFamily:
-    """Suffix arrays in levels of growing size; `repeated` tells of each suffix whether it has met its equal."""
+    """Suffix arrays in levels of growing size over one text; `repeated` marks where a string begins that has met its equal.
+
+    Strings with the same name are compared byte for byte.  One that differs
+    takes a further name and is looked up again, so a name stands for one string.
+    """
 
     def __init__(self):
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.repeated = np.zeros(0, bool)
+        self.text, self.repeated = np.zeros(0, np.uint8), np.zeros(0, bool)
         self.size = 0
 
-    def add(self, own: np.ndarray) -> None:
-        order = np.argsort(own)
-        own, places = own[order], order + self.size
+    def add(self, text: bytes, begins: np.ndarray) -> None:
+        """Add a text and those of its strings that begin at the given places."""
+        own, base = np.frombuffer(text, np.uint8), self.size
         self.size += len(own)
-        if self.size > len(self.repeated):
-            self.repeated = np.append(self.repeated, np.zeros(max(self.size, 1024), bool))
-        same = np.flatnonzero(own[1:] == own[:-1])
-        self.repeated[places[same]] = self.repeated[places[same + 1]] = True
-        for level, there in self.levels:
-            at = np.minimum(np.searchsorted(level, own), len(level) - 1)
-            met = level[at] == own
-            self.repeated[places[met]] = self.repeated[there[at[met]]] = True
-        # one suffix of each kind is enough to recognise later ones
-        distinct = np.append(True, own[1:] != own[:-1])
-        for level, _ in self.levels:
-            distinct &= level[np.minimum(np.searchsorted(level, own), len(level) - 1)] != own
-        if distinct.any():
-            self.levels.append((own[distinct], places[distinct]))
+        if self.size > len(self.text):
+            room = max(self.size, 2 * len(self.text)) - len(self.text)
+            self.text, self.repeated = (np.append(a, np.zeros(room, a.dtype)) for a in (self.text, self.repeated))
+        self.text[base : self.size] = own
+        keys, places = names(own, MATCH)[begins], begins + base
+        while len(keys):
+            order = np.argsort(keys)
+            keys, places = keys[order], places[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            distinct, known, new = keys[first], places[first], np.ones(len(first), bool)
+            for level, there in self.levels:
+                at = np.minimum(np.searchsorted(level, distinct), len(level) - 1)
+                met = level[at] == distinct
+                known[met] = there[at[met]]
+                new &= ~met
+            if new.any():
+                self._add_level(distinct[new], known[new])
+            known = np.repeat(known, np.diff(np.append(first, len(keys))))
+            again = np.flatnonzero(known != places)
+            again = again[np.argsort(places[again])]
+            same = self._equal(places[again], known[again])
+            self.repeated[places[again[same]]] = self.repeated[known[again[same]]] = True
+            keys, places = keys[again[~same]] * ONE + TWO, places[again[~same]]
+
+    def _add_level(self, keys: np.ndarray, places: np.ndarray) -> None:
+        self.levels.append((keys, places))
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             (a, at_a), (b, at_b) = self.levels[-2:]
             merged = np.concatenate([a, b])
             order = np.argsort(merged, kind="stable")
             self.levels[-2:] = [(merged[order], np.concatenate([at_a, at_b])[order])]
 
+    def _equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the strings at `a` (in order) equal those at `b`."""
+        strings = np.lib.stride_tricks.sliding_window_view(self.text[: self.size], MATCH)
+
+        def compare(rows: np.ndarray) -> np.ndarray:
+            parts = [rows[at : at + 16_384] for at in range(0, len(rows), 16_384)]
+            return np.concatenate([np.zeros(0, bool), *((strings[a[p]] == strings[b[p]]).all(axis=1) for p in parts)])
+
+        # behind a pair of equal strings, the next pair is equal if its last bytes are
+        follows = np.append(False, (np.diff(a) == 1) & (np.diff(b) == 1))[: len(a)]
+        last = self.text[a + MATCH - 1] == self.text[b + MATCH - 1]
+        if last.all() and compare(np.flatnonzero(~follows)).all():
+            return last
+        return compare(np.arange(len(a)))
+
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, start, end) of the bytes in repeated strings, from slices (row, start, bytes)."""
-    family, rows, starts, counts = SuffixFamily(), [], [], []
+    """(row, start, end) of the bytes in repeated strings, from slices (row, start, end, bytes).
+
+    A slice without bytes is known to be repeated and passes through.
+    """
+    family, rows, starts, sizes = SuffixFamily(), [], [], []
     for batch in batches:
-        for part in slices(batch, "bytes", INDEX_BYTES):
+        sent = batch.column("bytes").is_valid()
+        yield batch.select(["row", "start", "end"]).filter(pc.invert(sent))
+        for part in slices(batch.filter(sent), "bytes", INDEX_BYTES):
             texts = part.column("bytes").to_pylist()
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            found = names(np.frombuffer(b"".join(texts), np.uint8), MATCH)
-            inside = np.ones(int(sizes.sum()), bool)
-            ends = np.cumsum(sizes)
-            own = sizes - MATCH + 1
-            for back in range(1, MATCH):  # no string may run into the next slice
-                inside[ends - back] = False
-            family.add(found[inside[: len(found)]])
+            sizes.append(np.fromiter(map(len, texts), np.int64, len(texts)))
             rows.append(part.column("row").to_numpy())
             starts.append(part.column("start").to_numpy())
-            counts.append(own)
+            inside = np.ones(int(sizes[-1].sum()), bool)
+            for back in range(1, MATCH):  # no string may run into the next slice
+                inside[np.cumsum(sizes[-1]) - back] = False
+            family.add(b"".join(texts), np.flatnonzero(inside))
     if not rows:
         return
-    row, start, count = map(np.concatenate, (rows, starts, counts))
-    ends = np.cumsum(count)
-    flags = np.zeros(family.size + 1, np.int8)
-    flags[:-1] = family.repeated[: family.size]
-    first = np.zeros(family.size + 1, bool)
-    first[ends - count] = True
-    last = np.append(first[1:], True)
-    opened = np.flatnonzero((flags == 1) & (first | (np.append(0, flags[:-1]) == 0)))
-    closed = np.flatnonzero((flags == 1) & (last | (np.append(flags[1:], 0) == 0)))
+    row, start, size = map(np.concatenate, (rows, starts, sizes))
+    ends = np.cumsum(size)
+    edges = np.flatnonzero(np.diff(family.repeated[: family.size], prepend=False, append=False))
+    opened, closed = edges[::2], edges[1::2]
     slice_of = np.searchsorted(ends, opened, side="right")
-    shift = start[slice_of] - (ends - count)[slice_of]
+    shift = start[slice_of] - (ends - size)[slice_of]
     for at in range(0, len(opened), 100_000):
         cut = slice(at, at + 100_000)
-        columns = [row[slice_of[cut]], opened[cut] + shift[cut], closed[cut] + shift[cut] + MATCH]
+        columns = [row[slice_of[cut]], opened[cut] + shift[cut], closed[cut] + shift[cut] + MATCH - 1]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "end"])
 
 
@@ -186,23 +219,34 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     known = known.ravel()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[bytes, tuple[int, int, int] | None] = {}  # by digest: a slice read once so far, None after its second
         for batch in batches:
             for part in slices(batch, "text"):
-                made: tuple[list, list, list, list] = ([], [], [], [])
+                made: list[tuple[int, int, int, int, bytes | None]] = []
+                if len(first) > KNOWN_SLICES:  # later equals are sent once more, which changes no result
+                    first.clear()
                 for row, text in zip(part.column("row").to_pylist(), texts_of(part, "text"), strict=True):
                     raw = text.encode("utf-8", "replace")
                     for key, start, count, _ in filed(raw):
                         at = key.view(np.uint64) >> np.uint64(shift)
                         may = known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
                         for k, s, n in zip(key[may].tolist(), start[may].tolist(), count[may].tolist(), strict=True):
-                            for column, value in zip(made, (k, row, s, raw[s : s + n + MATCH - 1]), strict=True):
-                                column.append(value)
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                columns = [pa.array(c, kind) for c, kind in zip(made, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "row", "start", "bytes"])
-
-    filed_text = texts.select("row", "text").mapInArrow(cut, "key long, row long, start long, bytes binary")
-    return filed_text.repartition("key").select("row", "start", "bytes").mapInArrow(_repeated_spans, "row long, start long, end long")
+                            own = (row, s, s + n + MATCH - 1)
+                            passage = raw[s : own[2]]
+                            digest = blake2b(passage, digest_size=16).digest()
+                            if digest not in first:
+                                first[digest] = own
+                                made.append((k, *own, passage))
+                                continue
+                            # known repeats need no meeting, so they are dealt out by their row
+                            made += [(again[0], *again, None) for again in (first[digest], own) if again]
+                            first[digest] = None
+                columns = zip(*made, strict=True) if made else [[]] * len(fields)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
+
+    fields = pa.schema([*((name, pa.int64()) for name in ("key", "row", "start", "end")), ("bytes", pa.binary())])
+    filed_text = texts.select("row", "text").mapInArrow(cut, "key long, row long, start long, end long, bytes binary")
+    return filed_text.repartition("key").drop("key").mapInArrow(_repeated_spans, "row long, start long, end long")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from boletim.llm import repeated_text
 
 from .conftest import prose
@@ -43,6 +45,41 @@ def test_remaining_bytes_match_brute_force(spark, monkeypatch):
         assert hashlib.sha256(row["kept"]).hexdigest() == row["kept_sha256"]
 
 
+def test_strings_that_share_a_name_are_compared(monkeypatch):
+    plain = repeated_text.names
+    monkeypatch.setattr(repeated_text, "names", lambda data, size: plain(data, size) % np.uint64(7))
+    texts = [prose(i % 9, 60)[:260].encode() for i in range(12)] + [b"z" * 230]
+    counts = Counter(t[i : i + SIZE] for t in texts for i in range(len(t) - SIZE + 1))
+    family, begin = repeated_text.SuffixFamily(), 0
+    for text in texts:
+        family.add(text, np.arange(len(text) - SIZE + 1))
+    for text in texts:
+        wanted = [counts[text[i : i + SIZE]] > 1 for i in range(len(text) - SIZE + 1)]
+        assert family.repeated[begin : begin + len(wanted)].tolist() == wanted
+        begin += len(text)
+
+
+def test_copies_are_sent_once_by_a_task(spark, monkeypatch):
+    received = spark.sparkContext.accumulator(0)
+    collect = repeated_text._repeated_spans
+
+    def counted(batches):
+        def look():
+            for batch in batches:
+                received.add(len(batch) - batch.column("bytes").null_count)
+                yield batch
+
+        return collect(look())
+
+    monkeypatch.setattr(repeated_text, "_repeated_spans", counted)
+    shared = prose(77, 300)
+    texts = spark.createDataFrame([(i, shared) for i in range(900)], "row long, text string").repartition(3)
+    spans = repeated_text.repeated_spans(texts).groupBy("row").agg({"start": "min", "end": "max"}).collect()
+    assert len(spans) == 900 and {tuple(row)[1:] for row in spans} in ({(0, len(shared))}, {(len(shared), 0)})
+    runs = sum(len(keys) for keys, *_ in repeated_text.filed(shared.encode()))
+    assert runs <= received.value <= 3 * runs
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert repeated_text.cut_repeats(odd_documents).count() == odd_documents.count()
     assert repeated_text.cut_repeats(no_documents).count() == 0
