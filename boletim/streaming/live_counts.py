@@ -7,6 +7,7 @@ one, so a batch writes a row for each school that it changes and for no other.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,30 +22,42 @@ from boletim.streaming.sources import run_available
 
 ship_with_tasks(__name__)
 
-STATE = "moment long, source_file string, co_escola string, codigo_municipio string, nota double"
+# A group of candidates of one year; each array holds one value of every candidate's latest delivery.
+STATE = "number array<string>, moment array<long>, source_file array<string>, co_escola array<string>, codigo_municipio array<string>, nota array<double>"
+DELIVERY = ("number", "moment", "source_file", "co_escola", "codigo_municipio", "nota")
 CHANGE = "co_escola string, ano int, codigo_municipio string, candidates long, scores long, total double"
 
+# Candidates of a year are dealt over so many groups, since a call for each single one costs far more than its work.
+GROUPS = 4096
 
-def follow_candidate(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a candidate's latest delivery; yield what it takes from one school and adds to another."""
-    before = state.get if state.exists else None
-    latest = before
+
+def follow_group(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the latest delivery of each candidate in a group; yield what they take from schools and add to others."""
+    latest = {number: row for number, *row in zip(*state.get, strict=True)} if state.exists else {}
+    before = {}
     for rows in deliveries:
-        # plain lists cost far less than data frame operations on a row or two; only NaN differs from itself
-        for _, _, *delivery in rows.to_numpy(dtype=object).tolist():
-            row = tuple(None if value != value else value for value in delivery)
-            if latest is None or row[:2] > latest[:2]:
-                latest = row
-    if latest == before:
+        # plain lists cost far less than data frame operations on a few rows
+        for number, *row in zip(*(rows[name].tolist() for name in DELIVERY), strict=True):
+            known = latest.get(number)
+            if known is None or row[:2] > known[:2]:
+                before.setdefault(number, known)
+                latest[number] = row
+    if not before:
         return
-    state.update(latest)
-    changes = [
-        (school, key[1], place, sign, sign * (score is not None), sign * (score or 0.0))
-        for sign, (_, _, school, place, score) in ((-1, before or (None,) * 5), (1, latest))
-        if school is not None and place is not None
-    ]
+    state.update(tuple(map(list, zip(*((number, *row) for number, row in latest.items()), strict=True))))
+    changes = defaultdict(lambda: [0, 0, 0.0])
+    for number, known in before.items():
+        for sign, row in ((-1, known), (1, latest[number])):
+            if row is None or row[2] is None or row[3] is None:
+                continue
+            change, score = changes[row[2], row[3]], row[4]
+            change[0] += sign
+            if score is not None and score == score:  # only NaN differs from itself
+                change[1] += sign
+                change[2] += sign * score
     if changes:
-        yield pd.DataFrame(changes, columns=["co_escola", "ano", "codigo_municipio", "candidates", "scores", "total"])
+        found = [(school, key[0], place, *change) for (school, place), change in changes.items()]
+        yield pd.DataFrame(found, columns=["co_escola", "ano", "codigo_municipio", "candidates", "scores", "total"])
 
 
 def follow_candidates(exam_stream: DataFrame, changes_path: str, checkpoint: str) -> None:
@@ -56,16 +69,18 @@ def follow_candidates(exam_stream: DataFrame, changes_path: str, checkpoint: str
     """
     moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingested_at").cast("timestamp_ntz"))
     deliveries = exam_stream.select(
-        "NU_INSCRICAO",
         "ano",
-        moment.alias("moment"),
-        "source_file",
+        F.pmod(F.xxhash64("NU_INSCRICAO"), F.lit(GROUPS)).alias("part"),
+        F.col("NU_INSCRICAO").alias("number"),
+        # a delivery without a moment or file is older than any other
+        F.coalesce(moment, F.lit(-(2**63))).alias("moment"),
+        F.coalesce("source_file", F.lit("")).alias("source_file"),
         F.col("CO_ESCOLA").alias("co_escola"),
         exam_municipality(exam_stream).alias("codigo_municipio"),
         clean_score("NU_NOTA_MT").alias("nota"),
     )
-    changes = deliveries.groupBy("NU_INSCRICAO", "ano").applyInPandasWithState(
-        follow_candidate, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout
+    changes = deliveries.groupBy("ano", "part").applyInPandasWithState(
+        follow_group, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,27 @@ def test_corrections_after_a_restart_touch_only_their_schools(spark):
         "S3": (2, 2, 1011.0),
         "S4": (2, 2, 1013.0),
     }
+
+
+class _State:
+    """Stands in for Spark's group state in a direct call."""
+
+    def __init__(self):
+        self.get, self.exists = None, False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_one_call_follows_many_candidates():
+    state = _State()
+
+    def changes(*rows):
+        frames = live_counts.follow_group((2022, 0), iter([pd.DataFrame(rows, columns=live_counts.DELIVERY)]), state)
+        return sorted(tuple(row) for frame in frames for row in frame.itertuples(index=False))
+
+    # Made-up deliveries: two candidates and one without a number; then an older row, a correction and a repeat.
+    first = [("1", 5, "a", "S1", "m", 500.0), ("2", 5, "a", "S1", "m", float("nan")), (None, 5, "a", "S2", "m", 300.0)]
+    assert changes(*first) == [("S1", 2022, "m", 2, 1, 500.0), ("S2", 2022, "m", 1, 1, 300.0)]
+    assert changes(("1", 4, "z", "S9", "m", 1.0), ("2", 5, "b", "S2", "m", 700.0), first[0]) == [("S1", 2022, "m", -1, 0, 0.0), ("S2", 2022, "m", 1, 1, 700.0)]
+    assert changes(*first) == []
