@@ -59,9 +59,14 @@ def exam_state(batch: DataFrame) -> DataFrame:
 
 
 def merge_exam_corrections(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of exam deliveries into the merge state (None for an empty target)."""
-    incoming = exam_state(batch)
-    union = incoming if target is None else target.unionByName(incoming)
+    """Upsert a batch of exam deliveries into the merge state (None for an empty target).
+
+    Few candidates are delivered more than once, so rows are brought together by
+    key as they come: combining them before the shuffle would sort them all on
+    disk and save next to nothing.
+    """
+    incoming = exam_state(batch if target is not None else batch.repartition(*EXAM_KEY))
+    union = incoming if target is None else target.unionByName(incoming).repartition(*EXAM_KEY)
     return _merge(union, EXAM_KEY)
 
 

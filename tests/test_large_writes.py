@@ -1,5 +1,7 @@
 """Large candidate tables are merged and written without sorting all their rows."""
 
+from boletim.operators import merge
+from boletim.sources import tables
 from boletim.sources.parquet_files import write_partitioned
 from boletim.sources.storage import run_folder
 
@@ -16,3 +18,9 @@ def test_unclustered_rows_are_written_unsorted(spark):
     plan = _last_plan(spark)
     assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
     assert spark.read.parquet(path).where("ano = id % 40").count() == 1000
+
+
+def test_deliveries_are_shuffled_before_they_are_combined(spark, sf001, capsys):
+    merge.merge_exam_corrections(None, tables.exam(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
