@@ -40,9 +40,9 @@ def refresh(spark: SparkSession, data_dir: str, salt_file: str | None = None) ->
     steps.append(("stage_landed_files", "ok", staged.count(), f"{folder}/staged_exam"))
 
     incoming = exam.unionByName(conform_staged(staged, landed, exam.schema))
-    state = merge.merge_exam_corrections(None, incoming).checkpoint()
-    current_exam = merge.exam_current(state, exam.columns).drop("delivery_count")
-    steps.append(("apply_corrections", "ok", current_exam.count(), "checkpoint"))
+    merge.merge_exam_corrections(None, incoming).write.parquet(f"{folder}/exam_state")
+    current_exam = merge.exam_current(spark.read.parquet(f"{folder}/exam_state"), exam.columns).drop("delivery_count")
+    steps.append(("apply_corrections", "ok", current_exam.count(), f"{folder}/exam_state"))
 
     current_census = marts.latest_release(census)
     report = gated_load(current_exam, current_census, folder)

@@ -1,6 +1,7 @@
 """Large candidate tables are merged and written without sorting all their rows."""
 
 from boletim.operators import merge
+from boletim.plans.refresh import refresh
 from boletim.sources import tables
 from boletim.sources.parquet_files import write_partitioned
 from boletim.sources.storage import run_folder
@@ -24,3 +25,8 @@ def test_deliveries_are_shuffled_before_they_are_combined(spark, sf001, capsys):
     merge.merge_exam_corrections(None, tables.exam(spark, sf001)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_refresh_keeps_corrected_rows_as_a_table(spark, sf001):
+    step = next(r for r in refresh(spark, sf001).collect() if r.step == "apply_corrections")
+    assert spark.read.parquet(step.path).count() == step.rows
