@@ -8,6 +8,8 @@ it passes the measured limits and its probability reaches a fixed threshold.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from boletim.functions.shipping import ship_with_tasks
 from boletim.llm.batches import add_struct, first_by_hash
-from boletim.llm.linear import character_vector, fit_calibration, fit_linear, sigmoid, word_vector
+from boletim.llm.linear import WIDTH, character_vector, fit_calibration, fit_linear, sigmoid, word_vector
 
 ship_with_tasks(__name__)
 
@@ -75,6 +77,15 @@ def _vector(text: str, words: list[bytes]) -> np.ndarray:
     return np.concatenate([character_vector(text, CHARACTER_GRAMS), word_vector(words, WORD_GRAMS)])
 
 
+def _unpacked(vectors: Iterable[bytes]) -> np.ndarray:
+    """The rows of compressed vectors, which take little memory until they are needed."""
+    vectors = list(vectors)
+    rows = np.empty((len(vectors), WIDTH * (len(CHARACTER_GRAMS) + len(WORD_GRAMS))), np.float32)
+    for row, vector in zip(rows, vectors, strict=True):
+        row[:] = np.frombuffer(zlib.decompress(vector), np.float16)
+    return rows
+
+
 def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel | None:
     """Fit and calibrate the classifier on documents (doc_id, text) and labels (doc_id, quality).
 
@@ -100,19 +111,18 @@ def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRu
 
     def start():
         return lambda texts: [
-            {"vector": _vector(text, text.encode("utf-8", "replace").split()).astype(np.float16).tobytes()} for text in texts
+            {"vector": zlib.compress(_vector(text, text.encode("utf-8", "replace").split()).astype(np.float16).tobytes(), 1)} for text in texts
         ]
 
     found = add_struct(sample, "text", "x", StructType.fromDDL("vector binary"), start).select("doc_id", "quality", "x.vector").toPandas()
     if found["quality"].nunique() < 2:
         return None
-    found = found.sort_values(["doc_id", "vector"])
-    rows = np.stack([np.frombuffer(v, np.float16) for v in found["vector"]]).astype(np.float32)
+    found = found.sort_values(["doc_id", "vector"], key=lambda column: column.map(zlib.decompress) if column.name == "vector" else column)
     good = found["quality"].to_numpy(np.float32)
-    aside = np.arange(len(rows)) % 4 == 3
-    weights = fit_linear(rows[~aside], 2 * good[~aside] - 1, hinge=False, penalty=1e-5, steps=250)
-    margins = rows @ weights[:-1] + weights[-1]
-    slope, intercept = fit_calibration(margins[aside], good[aside])
+    aside = np.arange(len(found)) % 4 == 3
+    weights = fit_linear(_unpacked(found["vector"][~aside]), 2 * good[~aside] - 1, hinge=False, penalty=1e-5, steps=250)
+    margins = _unpacked(found["vector"][aside]) @ weights[:-1] + weights[-1]
+    slope, intercept = fit_calibration(margins, good[aside])
     return QualityModel(weights, slope, intercept + float(np.log(counts[1] / drawn[1]) - np.log(counts[0] / drawn[0])))
 
 
