@@ -121,8 +121,8 @@ def fit(documents: DataFrame, labels: DataFrame, rules: QualityRules = QualityRu
     good = found["quality"].to_numpy(np.float32)
     aside = np.arange(len(found)) % 4 == 3
     weights = fit_linear(_unpacked(found["vector"][~aside]), 2 * good[~aside] - 1, hinge=False, penalty=1e-5, steps=250)
-    margins = _unpacked(found["vector"][aside]) @ weights[:-1] + weights[-1]
-    slope, intercept = fit_calibration(margins, good[aside])
+    margins = _unpacked(found["vector"]) @ weights[:-1] + weights[-1]
+    slope, intercept = fit_calibration(margins[aside], good[aside])
     return QualityModel(weights, slope, intercept + float(np.log(counts[1] / drawn[1]) - np.log(counts[0] / drawn[0])))
 
 
