@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +68,19 @@ def add_struct(
     return kept.mapInArrow(run, schema)
 
 
+def kept_in_worker(name: str, key: Any, make: Callable[[], Any]) -> Any:
+    """What `make` returned for `name` and `key` in an earlier task of this Python worker, or else returns now.
+
+    Variables of modules that are shipped with tasks begin anew in each task,
+    so such objects are held by a module that exists only in the worker.  One
+    object is kept for each name.
+    """
+    kept = vars(sys.modules.setdefault("boletim_kept_in_worker", ModuleType("boletim_kept_in_worker")))
+    if name not in kept or kept[name][0] != key:
+        kept[name] = key, make()
+    return kept[name][1]
+
+
 def in_fold(column: str, fold: int, folds: int):
     """True for rows whose CRC-32 of the id, written as text, leaves the remainder `fold`."""
     crc = F.crc32(F.col(column).cast("string").cast("binary"))

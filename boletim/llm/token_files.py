@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.functions.shipping import ship_with_tasks
-from boletim.llm.batches import add_struct, slices
+from boletim.llm.batches import add_struct, kept_in_worker, slices
 from boletim.sources.storage import run_folder
 
 ship_with_tasks(__name__)
@@ -36,7 +37,8 @@ LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 MARKS = r"!-&(-/:-@\[-`{-~"
 # byte-level vocabularies write bytes that do not print as the letters from U+0100 on
 UNPRINTED = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(UNPRINTED)}
+WRITTEN = np.arange(256, dtype="<u2")
+WRITTEN[UNPRINTED] = np.arange(256, 256 + len(UNPRINTED))
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -150,85 +152,114 @@ class LibraryEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
     A byte-level tokenizer never joins a word to the text before its space, so
-    a text is cut before each space between two other characters and put
-    together from the parts' ids.  Texts with other white space around a space
-    are encoded whole.  Beyond `known_parts` known parts, only those of the
-    texts at hand are kept.
-
-    The library's splitting costs more than its merges.  Parts of Latin
-    letters, punctuation and single line breaks are therefore split here, and
-    their pieces go straight to the library's merges, each distinct one once.
+    a text is cut before each space and put together from the words' ids.
+    Texts in which white space or nothing follows a space are cut into pieces
+    as a whole.  Beyond `known_parts` known words, only those of the texts at
+    hand are kept; beyond as many known pieces, none.
+
+    The library's splitting costs more than its merges.  Runs of Latin
+    letters, of digits and of punctuation and single line breaks are therefore
+    split here, and many distinct ones go to the library's merges in one call.
+    The library splits all other text itself.
     """
 
-    PIECE = re.compile(f"[{LETTERS}]+|[{MARKS}]+|\n")
-    NOT_SIMPLE = re.compile(f"[^{LETTERS}{MARKS}\n]|^\n|\n(?![{LETTERS}{MARKS}])")
+    PIECE = re.compile(
+        f" ?(?:[{LETTERS}]+(?![^{MARKS}0-9 \n'])|[0-9]+(?![^{LETTERS}{MARKS} \n'])|[{MARKS}]+(?![^{LETTERS}0-9 \n]))"
+        f"|\n(?=[{LETTERS}{MARKS}0-9'])|(?s:.+?)(?= \\S|\\Z)"
+    )
+    SIMPLE = re.compile(f" ?(?:[{LETTERS}]+|[0-9]+|[{MARKS}]+)|\n")
+    LOOSE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
+    MERGED_AT_ONCE = 500
 
-    def __init__(self, path: str, known_parts: int = 500_000):
+    def __init__(self, path: str, known_parts: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.library.no_truncation()
         self.library.no_padding()
+        self.merges = Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary = self.library.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.all_bytes = all(chr(letter) in vocabulary for letter in WRITTEN.tolist())
         self.known_parts = known_parts
-        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.odd: set[str] = set()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(row.ids, "<u4").tobytes() for row in found]
 
-    def _merged(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            if piece.isascii():  # here only a space and a line break do not print
-                written = piece.replace(" ", "\u0120").replace("\n", "\u010a")
+    def _merged(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of simple pieces; a token has one letter for each byte, so sizes tell where a piece ends."""
+        for start in range(0, len(pieces), self.MERGED_AT_ONCE):
+            group = [piece.encode() for piece in pieces[start : start + self.MERGED_AT_ONCE]]
+            written = WRITTEN[np.frombuffer(b"\0".join(group), np.uint8)]
+            ends = np.cumsum([len(piece) for piece in group])
+            written[ends[:-1] + np.arange(len(group) - 1)] = ord(" ")
+            row = self.merges.encode_batch_fast([written.tobytes().decode("utf-16-le")], add_special_tokens=False)[0]
+            ids = np.array(row.ids, "<u4")
+            stops = ((np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * 4).tolist()
+            joined = ids.tobytes()
+            yield from [joined[first:stop] for first, stop in zip([0, *stops[:-1]], stops, strict=True)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        unseen = list(pieces.difference(self.pieces))
+        others = [piece for piece in unseen if not self.SIMPLE.fullmatch(piece)] if self.all_bytes else unseen
+        simple = list(set(unseen).difference(others)) if others else unseen
+        self.pieces.update(zip(simple, self._merged(simple), strict=True))
+        found = self.library.encode_batch_fast(others, add_special_tokens=False)
+        self.pieces.update((piece, np.array(row.ids, "<u4").tobytes()) for piece, row in zip(others, found, strict=True))
+
+    def _texts(self, texts: list[str]) -> list[bytes]:
+        rows = [self.PIECE.findall(text) for text in texts]
+        self._learn(set().union(*rows))
+        return [b"".join(map(self.pieces.__getitem__, row)) for row in rows]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that each follow a space."""
+        pieces = self.PIECE.findall("".join([" " + word for word in words]))
+        self._learn(set(pieces))
+        found = []
+        for piece in pieces:
+            if piece[0] == " ":
+                found.append(self.pieces[piece])
             else:
-                written = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = array("I", [token.id for token in self.library.model.tokenize(written)])
-            self.pieces[piece] = ids.tobytes()
-        return self.pieces[piece]
-
-    def _simple(self, text: str) -> bytes | None:
-        """The ids of a simple text, which may follow a space; None for other texts."""
-        word = text.removeprefix(" ")
-        if word.isascii() and word.isalpha():
-            return self._merged(text)
-        if not word or self.NOT_SIMPLE.search(word):
-            return None
-        first, *rest = self.PIECE.findall(word)
-        return b"".join(map(self._merged, (text[: len(text) - len(word)] + first, *rest)))
-
-    def _all_ids(self, texts: list[str]) -> list[bytes]:
-        found = [self._simple(text) for text in texts]
-        others = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(others, self._ids([texts[number] for number in others]), strict=True):
-            found[number] = ids
+                found[-1] += self.pieces[piece]
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        rows = [text.split(" ") for text in texts]
-        heads = [parts.pop(0) for parts in rows]
-        present = set().union(*rows)
-        if len(self.parts) > self.known_parts:
-            self.parts = {part: self.parts[part] for part in present & self.parts.keys()}
-            self.pieces, self.odd = {}, self.odd & present
-        unseen = list(present.difference(self.parts))
-        self.odd.update(part for part in unseen if part != part.strip() or not part)
-        self.parts.update(zip(unseen, self._all_ids([" " + part for part in unseen]), strict=True))
-        for number, (head, parts) in enumerate(zip(heads, rows, strict=True)):
-            if parts and (not head or head[-1].isspace() or not self.odd.isdisjoint(parts)):
-                heads[number], rows[number] = texts[number], []
+        loose = pc.match_substring_regex(pa.array(texts, pa.string()), self.LOOSE_SPACE).to_pylist()
+        cut = [(text, "", "") if whole else text.partition(" ") for text, whole in zip(texts, loose, strict=True)]
+        rows = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cut], pa.string()), " ")
+        words = rows.flatten().dictionary_encode()
+        present = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) > self.known_parts:
+            self.words = {word: self.words[word] for word in present if word in self.words}
+        if len(self.pieces) > self.known_parts:
+            self.pieces = {}
+        ids = list(map(self.words.get, present))
+        unseen = [number for number, known in enumerate(ids) if known is None]
+        for number, found in zip(unseen, self._words([present[number] for number in unseen]), strict=True):
+            ids[number] = self.words[present[number]] = found
+        starts = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(starts.astype(np.int32), np.frombuffer(b"".join(ids), "<u4"))
+        taken = lists.take(words.indices)
+        ends = taken.offsets.to_numpy()[np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])]
+        rest = taken.flatten().to_numpy()
         return [
-            np.frombuffer(b"".join([head, *map(self.parts.__getitem__, parts)]), "<u4")
-            for head, parts in zip(self._all_ids(heads), rows, strict=True)
+            np.append(np.frombuffer(head, "<u4"), rest[start:end])
+            for head, start, end in zip(self._texts([head for head, _, _ in cut]), ends[:-1].tolist(), ends[1:].tolist(), strict=True)
         ]
 
 
 def library_encoder(path: str) -> Callable[[], Callable[[list[str]], list[np.ndarray]]]:
-    """What a task calls to get a function from texts to their ids, by the tokenizer file at `path`."""
-    return lambda: LibraryEncoder(path).encode
+    """What a task calls to get a function from texts to their ids, by the tokenizer file at `path`.
+
+    The encoder stays in its Python worker, so later tasks of the same job know
+    the words of earlier ones.  Each call of this function begins a new job.
+    """
+    job = uuid.uuid4().hex
+    return lambda: kept_in_worker("library encoder", job, lambda: LibraryEncoder(path)).encode
 
 
 def write_token_files(

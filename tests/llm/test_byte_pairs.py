@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -100,3 +101,13 @@ def test_split_parts_have_the_ids_of_whole_texts():
     for start in range(0, len(texts), 100):
         for text, ids in zip(texts[start : start + 100], encode(texts[start : start + 100]), strict=True):
             assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_later_tasks_know_the_words_of_earlier_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    shipped = cloudpickle.dumps(token_files.library_encoder(path))
+    first, second = (cloudpickle.loads(shipped)() for _ in range(2))
+    ids = first(["Some words"])
+    assert second.__self__ is first.__self__ and "words" in second.__self__.words
+    assert second(["Some words"])[0].tolist() == ids[0].tolist()
+    assert token_files.library_encoder(path)().__self__ is not first.__self__
