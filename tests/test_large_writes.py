@@ -1,6 +1,7 @@
 """Large candidate tables are merged and written without sorting all their rows."""
 
 from boletim.operators import merge
+from boletim.plans import publish
 from boletim.plans.refresh import refresh
 from boletim.sources import tables
 from boletim.sources.parquet_files import write_partitioned
@@ -21,6 +22,13 @@ def test_unclustered_rows_are_written_unsorted(spark):
     assert spark.read.parquet(path).where("ano = id % 40").count() == 1000
 
 
+def test_candidates_are_written_unsorted_before_old_years_are_dropped(spark, sf001):
+    kept = publish.apply_retention(spark, sf001)
+    plan = _last_plan(spark)
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert kept.count() == tables.exam(spark, sf001).where("ano > 2018").count() > 0
+
+
 def test_deliveries_are_shuffled_before_they_are_combined(spark, sf001, capsys):
     merge.merge_exam_corrections(None, tables.exam(spark, sf001)).explain()
     plan = capsys.readouterr().out
